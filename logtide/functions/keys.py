@@ -15,19 +15,25 @@ Key shapes (Y, M, D, h are 4, 2, 2, 2 digits that must form a real date and hour
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.functions.parsing import base_name
-from logtide.functions.partitions import valid_hour_parts
-
-# (?s) lets the free-text parts of a key span any character.
-CDN_KEY = r"(?s)^cloudfronts/([^.]*)\.([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})\.(.*)$"
-ACCESS_KEY = r"(?s)^s3buckets/([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})-(.*)$"
-AUDIT_KEY = (r"(?s)^cloudtrail/AWSLogs/([^/]*)/CloudTrail/([^/]*)/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
-             r"(.*[0-9]{8}T([0-9]{2}).*)$")
-DIGEST_KEY = (r"(?s)^cloudtrail/AWSLogs/([^/]*)/CloudTrail-Digest/([^/]*)/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
-              r"(.*[0-9]{8}T([0-9]{2}).*)$")
+from logtide.functions.partitions import hour_start_col
+
+# One pattern per family. Each captures a literal marker naming the family,
+# then year, month, day and hour. The families' literal prefixes exclude one
+# another, so at most one pattern matches a key. (?s) lets free text span
+# any character.
+_FAMILY_PATTERNS = {
+    "cloudfront": r"(cloudfronts/)[^.]*\.([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})\..*",
+    "s3access": r"(s3buckets/)([0-9]{4})-([0-9]{2})-([0-9]{2})-([0-9]{2})-.*",
+    "cloudtrail": r"cloudtrail/AWSLogs/[^/]*/(CloudTrail/)[^/]*/([0-9]{4})/([0-9]{2})/([0-9]{2})/.*[0-9]{8}T([0-9]{2}).*",
+    "digest": (r"cloudtrail/AWSLogs/[^/]*/(CloudTrail-Digest/)[^/]*/([0-9]{4})/([0-9]{2})/([0-9]{2})/"
+               r".*[0-9]{8}T([0-9]{2}).*"),
+}
+_MARKERS = {"cloudfronts/": "cloudfront", "s3buckets/": "s3access", "CloudTrail/": "cloudtrail",
+            "CloudTrail-Digest/": "digest"}
 
 FAMILIES = ("cloudfront", "s3access", "cloudtrail", "digest")
 UNRECOGNIZED = "unrecognized"
@@ -40,49 +46,103 @@ RAW_PREFIX = {
     "digest": "cloudtrail/digest",
 }
 
-# Groups holding year, month, day, hour in each pattern.
-_HOUR_GROUPS = {
-    "cloudfront": (CDN_KEY, (2, 3, 4, 5)),
-    "s3access": (ACCESS_KEY, (1, 2, 3, 4)),
-    "cloudtrail": (AUDIT_KEY, (3, 4, 5, 7)),
-    "digest": (DIGEST_KEY, (3, 4, 5, 7)),
-}
+_SEP = "\u0000"
+
+
+def _escape(key: Column) -> Column:
+    # NUL and U+0001 become two-character sequences the patterns treat like
+    # any other non-digit, non-separator character, so matching is unchanged.
+    special = F.coalesce((F.instr(key, _SEP) > 0) | (F.instr(key, "\u0001") > 0), F.lit(False))
+    escaped = F.replace(F.replace(key, F.lit("\u0001"), F.lit("\u0001\u0003")), F.lit(_SEP),
+                        F.lit("\u0001\u0002"))
+    return F.when(special, escaped).otherwise(key)
+
+
+def _packed_parts(key: Column, families: tuple[str, ...]) -> Column:
+    """Array [marker, year, month, day, hour] of the matching family, or NULL.
+
+    One regex evaluation per key: the alternation of the families' patterns
+    is rewritten into a NUL-separated record and split.
+    """
+    branches = [_FAMILY_PATTERNS[f] for f in families]
+    pattern = "(?s)^(?:" + "|".join(branches) + r")\z"
+    groups = [[1 + 5 * i + j for i in range(len(families))] for j in range(5)]
+    replacement = _SEP.join("".join(f"${g}" for g in part) for part in groups)
+    packed = F.regexp_replace(_escape(key), pattern, replacement)
+    return F.when(F.coalesce(packed.contains(_SEP), F.lit(False)), F.split(packed, _SEP, -1))
+
+
+def key_parts(key: Column, families: tuple[str, ...] = FAMILIES) -> Column:
+    """Array [marker, year, month, day, hour] when the key has one of the families' shapes, else NULL.
+
+    Store it as a column and derive the family and hour from that column
+    (``with_key_hour``), so the regex runs once per key.
+    """
+    return _packed_parts(key, families)
 
 
-def _parts(key: Column, family: str) -> tuple[Column, Column, Column, Column]:
-    pattern, groups = _HOUR_GROUPS[family]
-    return tuple(F.regexp_extract(key, pattern, g) for g in groups)  # type: ignore[return-value]
+def parts_hour(parts: Column) -> Column:
+    """Struct(family, year, month, day, hour) from a ``key_parts`` column.
+
+    Keys that match no family, or whose parts are not a real date and hour,
+    get family ``unrecognized`` and NULL hour parts.
+    """
+    marker_map = F.create_map(*[x for k, v in _MARKERS.items() for x in (F.lit(k), F.lit(v))])
+    y, m, d, h = (F.get(parts, i) for i in (1, 2, 3, 4))
+    real = parts.isNotNull() & hour_start_col(y, m, d, h).isNotNull()
+    null = F.lit(None).cast("string")
+    return F.struct(
+        F.when(real, F.element_at(marker_map, F.get(parts, 0))).otherwise(F.lit(UNRECOGNIZED)).alias("family"),
+        F.when(real, y).otherwise(null).alias("year"), F.when(real, m).otherwise(null).alias("month"),
+        F.when(real, d).otherwise(null).alias("day"), F.when(real, h).otherwise(null).alias("hour"))
+
+
+def with_key_hour(df: DataFrame, key: str | Column, families: tuple[str, ...] = FAMILIES,
+                  keep_unrecognized: bool = True) -> DataFrame:
+    """Add ``family``, ``year``, ``month``, ``day``, ``hour`` classified from a key column.
+
+    With ``keep_unrecognized`` False, rows whose key matches none of the
+    families (or names no real hour) are dropped.
+    """
+    key_col = F.col(key) if isinstance(key, str) else key
+    # Each step is its own projection referencing the previous step's columns
+    # several times, so the optimizer keeps the regex and the date check
+    # evaluated once per row instead of inlining them into every field.
+    marker_map = F.create_map(*[x for k, v in _MARKERS.items() for x in (F.lit(k), F.lit(v))])
+    parts = F.col("__kp")
+    staged = df.select("*", key_parts(key_col, families).alias("__kp"))
+    y, m, d, h = (F.get(parts, i) for i in (1, 2, 3, 4))
+    staged = staged.select("*", (parts.isNotNull() & hour_start_col(y, m, d, h).isNotNull()).alias("__ok"))
+    ok = F.col("__ok")
+    null = F.lit(None).cast("string")
+    out = staged.select(
+        *df.columns,
+        F.when(ok, F.element_at(marker_map, F.get(parts, 0))).otherwise(F.lit(UNRECOGNIZED)).alias("family"),
+        *[F.when(ok, F.get(parts, i)).otherwise(null).alias(c)
+          for i, c in zip((1, 2, 3, 4), ("year", "month", "day", "hour"))])
+    if not keep_unrecognized:
+        out = out.where(F.col("family") != F.lit(UNRECOGNIZED))
+    return out
 
 
 def family_match(key: Column, family: str) -> Column:
     """True when the key has the family's shape and names a real hour."""
-    pattern, _ = _HOUR_GROUPS[family]
-    return F.coalesce(key.rlike(pattern) & valid_hour_parts(*_parts(key, family)), F.lit(False))
+    return parts_hour(key_parts(key, (family,)))["family"] == F.lit(family)
 
 
 def key_hour(key: Column, family: str) -> Column:
-    """Struct(year, month, day, hour) of a key of the given family, NULL if it does not match."""
-    y, m, d, h = _parts(key, family)
-    return F.when(family_match(key, family),
-                  F.struct(y.alias("year"), m.alias("month"), d.alias("day"), h.alias("hour")))
+    """Struct(year, month, day, hour) of a key of the given family, NULL if it does not match.
 
+    Convenient for small inputs; on large ones prefer ``with_key_hour``.
+    """
+    c = parts_hour(key_parts(key, (family,)))
+    return F.when(c["family"] == F.lit(family), F.struct(c["year"].alias("year"), c["month"].alias("month"),
+                                                          c["day"].alias("day"), c["hour"].alias("hour")))
 
-def classify_key(key: Column) -> Column:
-    """Struct(family, year, month, day, hour) by the first family whose shape matches.
 
-    Keys matching no family get family ``unrecognized`` and NULL hour parts.
-    """
-    null = F.lit(None).cast("string")
-    branch = None
-    for family in FAMILIES:
-        y, m, d, h = _parts(key, family)
-        value = F.struct(F.lit(family).alias("family"), y.alias("year"), m.alias("month"),
-                         d.alias("day"), h.alias("hour"))
-        cond = family_match(key, family)
-        branch = F.when(cond, value) if branch is None else branch.when(cond, value)
-    fallback = F.struct(F.lit(UNRECOGNIZED).alias("family"), null.alias("year"), null.alias("month"),
-                        null.alias("day"), null.alias("hour"))
-    return branch.otherwise(fallback)
+def classify_key(key: Column) -> Column:
+    """Struct(family, year, month, day, hour) of the family whose shape the key matches."""
+    return parts_hour(key_parts(key, FAMILIES))
 
 
 def target_key(family: Column, key: Column, year: Column, month: Column, day: Column, hour: Column,

@@ -15,8 +15,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.functions.keys import key_hour
+from logtide.functions.keys import with_key_hour
+from logtide.schemas import HOUR_COLUMNS
 from logtide.functions.partitions import hour_start
+from logtide.operators import audit as audit_ops
+from logtide.operators import cdn as cdn_ops
+from logtide.operators import lake as lake_ops
+from logtide.operators import landing as landing_ops
+from logtide.operators import rollups
+from logtide.operators import storage as storage_ops
+from logtide.sources.access import read_lake_access_lines, unparsed_access_lines
+from logtide.sources.audit import corrupt_audit_files
 from logtide.plans import refresh
 from logtide.plans.families import LakeRoots
 from logtide.session import new_work_folder
@@ -100,8 +109,8 @@ def latest_input_hour_end(spark: SparkSession, source_dir: str) -> dt.datetime:
     """End of the latest hour present in the delivered inputs: the job's notion of "now"."""
     latest = []
     for family, source in raw_sources(spark, source_dir).items():
-        h = key_hour(F.col("file_key"), family)
-        latest.append(source.select(F.max(F.concat_ws("-", h.year, h.month, h.day, h.hour)).alias("h")))
+        hours = with_key_hour(source.select("file_key"), "file_key", (family,), keep_unrecognized=False)
+        latest.append(hours.select(F.max(F.concat_ws("-", *HOUR_COLUMNS)).alias("h")))
     value = latest[0].unionByName(latest[1]).unionByName(latest[2]).agg(F.max("h")).first()[0]
     if value is None:
         return dt.datetime.now(dt.timezone.utc)
@@ -117,3 +126,287 @@ def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     roots = fresh_lake(spark)
     as_of = latest_input_hour_end(spark, source_dir)
     return refresh.hourly_refresh(spark, raw_sources(spark, source_dir), roots, None, as_of)
+
+
+# ---------------------------------------------------------------------------
+# Reports over parsed rows. The delivered inputs are parsed on the fly (the
+# same parsing the search tier stores), so every report reads whole tables.
+# ---------------------------------------------------------------------------
+
+
+
+def cdn_status_class_hourly(spark, source_dir):
+    return cdn_ops.status_class_hourly(cdn_rows(spark, source_dir))
+
+
+def cdn_top_uris(spark, source_dir):
+    return cdn_ops.top_uris(cdn_rows(spark, source_dir))
+
+
+def cdn_cache_hit_ratio(spark, source_dir):
+    return cdn_ops.cache_hit_ratio(cdn_rows(spark, source_dir))
+
+
+def cdn_edge_error_rate(spark, source_dir):
+    return cdn_ops.edge_error_rate(cdn_rows(spark, source_dir))
+
+
+def cdn_daily_rollup(spark, source_dir):
+    return rollups.cdn_daily_rollup(cdn_rows(spark, source_dir))
+
+
+def cdn_latency_percentiles(spark, source_dir):
+    return cdn_ops.latency_percentiles(cdn_rows(spark, source_dir))
+
+
+def cdn_distinct_clients(spark, source_dir):
+    return cdn_ops.distinct_clients(cdn_rows(spark, source_dir))
+
+
+def cdn_exact_distinct_clients(spark, source_dir):
+    return cdn_ops.exact_distinct_clients(cdn_rows(spark, source_dir))
+
+
+def cdn_top_clients(spark, source_dir):
+    return cdn_ops.top_clients(cdn_rows(spark, source_dir))
+
+
+def cdn_client_sessions(spark, source_dir):
+    return cdn_ops.client_sessions(cdn_rows(spark, source_dir))
+
+
+def cdn_sliding_request_rate(spark, source_dir):
+    return cdn_ops.sliding_request_rate(cdn_rows(spark, source_dir))
+
+
+def cdn_traffic_anomalies(spark, source_dir):
+    return cdn_ops.traffic_anomalies(cdn_rows(spark, source_dir))
+
+
+def cdn_hourly_trend_fit(spark, source_dir):
+    return cdn_ops.hourly_trend_fit(cdn_rows(spark, source_dir))
+
+
+def cdn_referrer_domains(spark, source_dir):
+    return cdn_ops.referrer_domains(cdn_rows(spark, source_dir))
+
+
+def cdn_query_parameter_usage(spark, source_dir):
+    return cdn_ops.query_parameter_usage(cdn_rows(spark, source_dir))
+
+
+def cdn_protocol_mix(spark, source_dir):
+    return cdn_ops.protocol_mix(cdn_rows(spark, source_dir))
+
+
+def cdn_late_rows(spark, source_dir):
+    return cdn_ops.late_rows(cdn_rows(spark, source_dir))
+
+
+def cdn_duplicate_request_ids(spark, source_dir):
+    return cdn_ops.duplicate_request_ids(cdn_rows(spark, source_dir))
+
+
+def cdn_status_cube(spark, source_dir):
+    return cdn_ops.status_cube(cdn_rows(spark, source_dir))
+
+
+def cdn_sample_requests(spark, source_dir):
+    return cdn_ops.sample_requests(cdn_rows(spark, source_dir))
+
+
+def audit_calls_by_principal(spark, source_dir):
+    return audit_ops.calls_by_principal(audit_rows(spark, source_dir))
+
+
+def audit_failed_calls(spark, source_dir):
+    return audit_ops.failed_calls(audit_rows(spark, source_dir))
+
+
+def audit_root_activity(spark, source_dir):
+    return audit_ops.root_activity(audit_rows(spark, source_dir))
+
+
+def audit_write_events(spark, source_dir):
+    return audit_ops.write_events(audit_rows(spark, source_dir))
+
+
+def audit_resource_access(spark, source_dir):
+    return audit_ops.resource_access(audit_rows(spark, source_dir))
+
+
+def audit_role_sessions(spark, source_dir):
+    return audit_ops.role_sessions(audit_rows(spark, source_dir))
+
+
+def audit_duplicate_events(spark, source_dir):
+    return audit_ops.duplicate_events(audit_rows(spark, source_dir))
+
+
+def audit_request_parameter_keys(spark, source_dir):
+    return audit_ops.request_parameter_keys(audit_rows(spark, source_dir))
+
+
+def audit_principal_source_ips(spark, source_dir):
+    return audit_ops.principal_source_ips(audit_rows(spark, source_dir))
+
+
+def audit_first_seen_calls(spark, source_dir):
+    return audit_ops.first_seen_calls(audit_rows(spark, source_dir))
+
+
+def audit_console_logins(spark, source_dir):
+    return audit_ops.console_logins(audit_rows(spark, source_dir))
+
+
+def audit_writes_without_mfa(spark, source_dir):
+    return audit_ops.writes_without_mfa(audit_rows(spark, source_dir))
+
+
+def audit_role_assumption_reach(spark, source_dir):
+    return audit_ops.role_assumption_reach(audit_rows(spark, source_dir), new_work_folder(spark, "role-reach"))
+
+
+def audit_access_key_usage(spark, source_dir):
+    return audit_ops.access_key_usage(audit_rows(spark, source_dir))
+
+
+def audit_delivery_lag(spark, source_dir):
+    return audit_ops.delivery_lag(audit_rows(spark, source_dir))
+
+
+def audit_region_activity_daily(spark, source_dir):
+    return audit_ops.region_activity_daily(audit_rows(spark, source_dir))
+
+
+def audit_new_principals_daily(spark, source_dir):
+    return audit_ops.new_principals_daily(audit_rows(spark, source_dir))
+
+
+def audit_distinct_actions_approx(spark, source_dir):
+    return audit_ops.distinct_actions_approx(audit_rows(spark, source_dir))
+
+
+def audit_corrupt_files(spark, source_dir):
+    """Report undecodable audit files and copy them to a quarantine table; return the report."""
+    files = read_audit_files(spark, source_dir)
+    report = corrupt_audit_files(files)
+    folder = new_work_folder(spark, "audit-quarantine")
+    (files.join(report.select("file_key", "reason"), "file_key")
+     .write.mode("overwrite").parquet(f"{folder}/cloudtrail_corrupt"))
+    return report
+
+
+def storage_requests_by_operation(spark, source_dir):
+    return storage_ops.requests_by_operation(access_rows(spark, source_dir))
+
+
+def storage_error_codes(spark, source_dir):
+    return storage_ops.error_codes(access_rows(spark, source_dir))
+
+
+def storage_requester_traffic(spark, source_dir):
+    return storage_ops.requester_traffic(access_rows(spark, source_dir))
+
+
+def storage_top_keys(spark, source_dir):
+    return storage_ops.top_keys(access_rows(spark, source_dir))
+
+
+def storage_latency_stats(spark, source_dir):
+    return storage_ops.latency_stats(access_rows(spark, source_dir))
+
+
+def storage_anonymous_access(spark, source_dir):
+    return storage_ops.anonymous_access(access_rows(spark, source_dir))
+
+
+def storage_tls_posture(spark, source_dir):
+    return storage_ops.tls_posture(access_rows(spark, source_dir))
+
+
+def storage_requester_daily_activity(spark, source_dir):
+    return storage_ops.requester_daily_activity(access_rows(spark, source_dir))
+
+
+def storage_audit_request_match(spark, source_dir):
+    return storage_ops.audit_request_match(access_rows(spark, source_dir), audit_rows(spark, source_dir))
+
+
+def storage_unparsed_lines(spark, source_dir):
+    """Write lines that do not follow the access log grammar to a quarantine table; return it."""
+    folder = new_work_folder(spark, "access-quarantine")
+    path = f"{folder}/s3buckets_unparsed"
+    unparsed_access_lines(read_access_lines(spark, source_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("file_key", "line_no", "line")
+
+
+def lake_access_read(spark, source_dir):
+    from logtide.sources.access import parse_access_lines
+    return parse_access_lines(read_lake_access_lines(spark, source_dir), with_hour=False)
+
+
+def lake_self_access_summary(spark, source_dir):
+    return storage_ops.self_access_summary(lake_access_read(spark, source_dir))
+
+
+def register_partitions(spark, source_dir):
+    return lake_ops.register_partitions_plan(lake_ops.read_lake_objects(spark, source_dir))
+
+
+def lake_small_files(spark, source_dir):
+    return lake_ops.small_files(lake_ops.read_lake_objects(spark, source_dir))
+
+
+def lake_orphan_objects(spark, source_dir):
+    return lake_ops.orphan_objects(lake_ops.read_lake_objects(spark, source_dir))
+
+
+def lake_partition_gaps(spark, source_dir):
+    return lake_ops.partition_gaps(lake_ops.read_lake_objects(spark, source_dir))
+
+
+def lake_storage_by_tier(spark, source_dir):
+    return lake_ops.storage_by_tier(lake_ops.read_lake_objects(spark, source_dir))
+
+
+def listing_as_of(objects) -> dt.datetime:
+    """The newest modification time in a listing: "now" for a daily job over that listing."""
+    value = objects.agg(F.max("last_modified")).first()[0]
+    if value is None:
+        return dt.datetime.now(dt.timezone.utc)
+    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+
+
+def plan_retention(spark, source_dir):
+    """Objects the daily retention run expires, as of the newest object in the listing."""
+    objects = lake_ops.read_lake_objects(spark, source_dir)
+    return lake_ops.plan_retention(objects, listing_as_of(objects))
+
+
+def route_landing_objects(spark, source_dir):
+    """Route every notification record and write the move plan table; return the table."""
+    plan = landing_ops.move_plan(landing_ops.read_notifications(spark, source_dir))
+    path = f"{new_work_folder(spark, 'landing')}/move_plan"
+    plan.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def landing_duplicate_keys(spark, source_dir):
+    return landing_ops.duplicate_keys(landing_ops.object_records(landing_ops.read_notifications(spark, source_dir)))
+
+
+def _routed(spark, source_dir):
+    return landing_ops.route(landing_ops.object_records(landing_ops.read_notifications(spark, source_dir)))
+
+
+def landing_files_per_hour(spark, source_dir):
+    return landing_ops.files_per_hour(_routed(spark, source_dir))
+
+
+def landing_arrival_lag(spark, source_dir):
+    return landing_ops.arrival_lag(_routed(spark, source_dir))
+
+
+def late_file_hours(spark, source_dir):
+    return landing_ops.late_file_hours(_routed(spark, source_dir))

@@ -7,9 +7,11 @@ digits as bigint, everything else stays verbatim text: the user agent keeps
 its quotes and ``-`` stays ``-``.
 
 Instead of 26 separate regex extractions per line, the pattern is applied
-once with ``regexp_replace`` into a NUL-separated record and split. A line
-that itself contains NUL (never seen in real logs) falls back to per-group
-extraction, so the result is the same for every input.
+once with ``regexp_replace`` into a NUL-separated record that is split
+into fields. So that a line containing NUL itself still parses exactly,
+NUL and U+0001 are first escaped to two-character sequences that the
+grammar treats like any other non-space character, and the fields are
+unescaped after the split.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import parsing
-from logtide.functions.keys import key_hour
+from logtide.functions.keys import with_key_hour
 from logtide.schemas import ACCESS_COLUMNS, HOUR_COLUMNS
 from logtide.sources.files import read_raw_text
 
@@ -47,25 +49,29 @@ _PACKED = _SEP.join([f"${i}" for i in range(1, 21)] + [f"${i}" for i in range(22
 _NUMERIC = {"bytessent", "objectsize"}
 
 
+def _escape(line: Column) -> Column:
+    return F.replace(F.replace(line, F.lit("\u0001"), F.lit("\u0001\u0003")), F.lit(_SEP), F.lit("\u0001\u0002"))
+
+
+def _unescape(field: Column) -> Column:
+    return F.replace(F.replace(field, F.lit("\u0001\u0002"), F.lit(_SEP)), F.lit("\u0001\u0003"), F.lit("\u0001"))
+
+
 def access_fields(line: Column) -> list[Column]:
     """The 26 columns of one access log line; all NULL when it does not match."""
-    plain = F.coalesce(F.instr(line, _SEP) == 0, F.lit(False))
-    packed = F.regexp_replace(line, _TAIL_AWARE, _PACKED)
-    # A matched line is replaced by a record containing separators; an unmatched one is unchanged.
+    special = F.coalesce((F.instr(line, _SEP) > 0) | (F.instr(line, "\u0001") > 0), F.lit(False))
+    escaped = F.when(special, _escape(line)).otherwise(line)
+    packed = F.regexp_replace(escaped, _TAIL_AWARE, _PACKED)
+    # A matched line becomes a record with separators; an unmatched one is returned unchanged.
+    matched = F.coalesce(packed.contains(_SEP), F.lit(False))
     parts = F.split(packed, _SEP, -1)
-    fast_match = plain & F.coalesce(packed.contains(_SEP), F.lit(False))
     tail_present = F.get(parts, 26) != F.lit("")
-    slow_match = ~plain & F.coalesce(line.rlike(_FULL), F.lit(False))
-    slow_tail = F.regexp_extract(line, _TAIL_AWARE, 21) != F.lit("")
     out = []
     for i, (name, _) in enumerate(ACCESS_COLUMNS):
-        fast = F.get(parts, i)
-        group = i + 1 if i < 20 else i + 2
-        slow = F.regexp_extract(line, _TAIL_AWARE, group)
-        if i >= 20:
-            fast = F.when(tail_present, fast)
-            slow = F.when(slow_tail, slow)
-        value = F.when(fast_match, fast).when(slow_match, slow)
+        field = F.get(parts, i)
+        field = F.when(special, _unescape(field)).otherwise(field)
+        cond = matched & tail_present if i >= 20 else matched
+        value = F.when(cond, field)
         if name in _NUMERIC:
             value = parsing.digits(value, "bigint")
         out.append(value.alias(name))
@@ -86,11 +92,10 @@ def parse_access_lines(lines: DataFrame, with_hour: bool = True) -> DataFrame:
     if not with_hour:
         return lines.select(*access_fields(F.col("line")))
     if "hour" in lines.columns:
-        hour = F.struct(*[F.col(c) for c in HOUR_COLUMNS])
+        rows = lines.select("line", *HOUR_COLUMNS).where(F.col("hour").isNotNull())
     else:
-        hour = key_hour(F.col("file_key"), "s3access")
-    rows = lines.select(F.col("line"), hour.alias("__h")).where(F.col("__h").isNotNull())
-    return rows.select(*access_fields(F.col("line")), *[F.col("__h")[c].alias(c) for c in HOUR_COLUMNS])
+        rows = with_key_hour(lines.select("file_key", "line"), "file_key", ("s3access",), keep_unrecognized=False)
+    return rows.select(*access_fields(F.col("line")), *HOUR_COLUMNS)
 
 
 def unparsed_access_lines(lines: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logtide.functions.keys import key_hour
+from logtide.functions.keys import with_key_hour
 from logtide.schemas import AUDIT_SCHEMA, HOUR_COLUMNS, WIRE_AUDIT_DOCUMENT
 from logtide.sources.files import read_raw_text
 
@@ -40,21 +40,15 @@ def audit_events(files: DataFrame, with_hour: bool = True) -> DataFrame:
     the last ``yyyyMMddTHH`` stamp of its name. Files whose key names no
     hour are skipped.
     """
-    cols = [audit_document(F.col("body")).alias("__doc")]
-    if with_hour and "hour" in files.columns:
-        cols.append(F.struct(*[F.col(c) for c in HOUR_COLUMNS]).alias("__h"))
-    elif with_hour:
-        cols.append(key_hour(F.col("file_key"), "cloudtrail").alias("__h"))
-    docs = files.select(*cols)
+    if with_hour and "hour" not in files.columns:
+        files = with_key_hour(files.select("file_key", "body"), "file_key", ("cloudtrail",),
+                              keep_unrecognized=False)
     if with_hour:
-        docs = docs.where(F.col("__h").isNotNull())
-    extra = [F.col("__h")] if with_hour else []
-    events = docs.select(F.explode(F.col("__doc.Records")).alias("__e"), *extra)
+        files = files.where(F.col("hour").isNotNull())
+    extra = [F.col(c) for c in HOUR_COLUMNS] if with_hour else []
+    events = files.select(F.explode(audit_document(F.col("body"))["Records"]).alias("__e"), *extra)
     lake = F.col("__e").cast(AUDIT_SCHEMA)
-    out = [lake[f.name].alias(f.name) for f in AUDIT_SCHEMA.fields]
-    if with_hour:
-        out += [F.col("__h")[c].alias(c) for c in HOUR_COLUMNS]
-    return events.select(*out)
+    return events.select(*[lake[f.name].alias(f.name) for f in AUDIT_SCHEMA.fields], *extra)
 
 
 def corrupt_audit_files(files: DataFrame) -> DataFrame:

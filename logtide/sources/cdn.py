@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions import parsing
-from logtide.functions.keys import key_hour
+from logtide.functions.keys import with_key_hour
 from logtide.sources.files import read_raw_text
 from logtide.schemas import CDN_COLUMNS, CDN_SEARCH_SCHEMA, HOUR_COLUMNS
 
@@ -46,16 +46,13 @@ def parse_cdn_lines(lines: DataFrame) -> DataFrame:
     already carry ``year``, ``month``, ``day``, ``hour`` (read from the raw
     tier's directories) keep that hour.
     """
+    records = lines.where(~F.col("line").startswith("#"))
     if "hour" in lines.columns:
-        hour = F.struct(*[F.col(c) for c in HOUR_COLUMNS])
+        rows = records.select("line", *HOUR_COLUMNS).where(F.col("hour").isNotNull())
     else:
-        hour = key_hour(F.col("file_key"), "cloudfront")
-    rows = (
-        lines.where(~F.col("line").startswith("#"))
-        .select(F.col("line"), hour.alias("__h"))
-        .where(F.col("__h").isNotNull())
-    )
-    return rows.select(*cdn_fields(F.col("line")), *[F.col("__h")[c].alias(c) for c in HOUR_COLUMNS])
+        rows = with_key_hour(records.select("file_key", "line"), "file_key", ("cloudfront",),
+                             keep_unrecognized=False)
+    return rows.select(*cdn_fields(F.col("line")), *HOUR_COLUMNS)
 
 
 def read_cdn_lines(spark: SparkSession, source_dir: str) -> DataFrame:
