@@ -114,7 +114,7 @@ def latest_input_hour_end(spark: SparkSession, source_dir: str) -> dt.datetime:
     value = latest[0].unionByName(latest[1]).unionByName(latest[2]).agg(F.max("h")).first()[0]
     if value is None:
         return dt.datetime.now(dt.timezone.utc)
-    return hour_start(tuple(value.split("-"))) + dt.timedelta(hours=1)  # type: ignore[arg-type]
+    return hour_start(tuple(value.split("-"))) + dt.timedelta(hours=1)
 
 
 def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
