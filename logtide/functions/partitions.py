@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,22 +94,16 @@ def valid_hour_parts(year: Column, month: Column, day: Column, hour: Column) ->
 
 
 def hours_predicate(hours: Iterable[Hour]) -> Column | None:
-    """Predicate selecting the given hours using the partition columns alone.
+    """Predicate selecting the given hours; ``None`` for an empty set.
 
-    Hours are grouped by day so the expression stays small for long ranges:
-    ``(year, month, day) = ... AND hour IN (...)`` per day, OR-ed together.
-    Returns None for an empty set.
+    It references each partition column once (a set lookup on the joined
+    hour text), so it stays small for long ranges. Spark evaluates such a
+    predicate on partition values alone, so directories are still pruned.
     """
-    by_day: dict[tuple[str, str, str], set[str]] = {}
-    for y, m, d, h in hours:
-        by_day.setdefault((y, m, d), set()).add(h)
-    terms = [
-        (F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d) & F.col("hour").isin(sorted(hs))
-        for (y, m, d), hs in sorted(by_day.items())
-    ]
-    if not terms:
+    keys = sorted({"-".join(h) for h in hours})
+    if not keys:
         return None
-    return reduce(lambda a, b: a | b, terms)
+    return F.concat_ws("-", *[F.col(c) for c in HOUR_COLUMNS]).isin(keys)
 
 
 def filter_hours(df: DataFrame, hours: Iterable[Hour] | None) -> DataFrame:

@@ -27,6 +27,8 @@ from logtide.operators import storage as storage_ops
 from logtide.sources.access import read_lake_access_lines, unparsed_access_lines
 from logtide.sources.audit import corrupt_audit_files
 from logtide.plans import refresh
+from logtide.streaming import alerts, ingest
+from logtide.streaming import refresh as stream_refresh
 from logtide.plans.families import LakeRoots
 from logtide.session import new_work_folder
 from logtide.sources.access import parse_access_lines, read_access_lines
@@ -410,3 +412,47 @@ def landing_arrival_lag(spark, source_dir):
 
 def late_file_hours(spark, source_dir):
     return landing_ops.late_file_hours(_routed(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Streaming jobs. Each reads a delivered table as a file stream, processes
+# what has arrived (trigger available-now) with its checkpoint and state in
+# a fresh folder under the shared folder, and returns its sink table.
+# ---------------------------------------------------------------------------
+
+
+def _table(source_dir: str, name: str) -> str:
+    return f"{source_dir}/{name}.parquet"
+
+
+def ingest_landing_stream(spark, source_dir):
+    """Route notifications as they arrive into the move plan table."""
+    folder = new_work_folder(spark, "ingest")
+    return ingest.run_ingest(spark, _table(source_dir, "landing_notifications"), f"{folder}/move_plan",
+                             f"{folder}/checkpoint")
+
+
+def rollup_refresh_stream(spark, source_dir):
+    """Recompute the search and rollup tiers of every hour a landed file touches."""
+    folder = new_work_folder(spark, "refresh")
+    roots = LakeRoots.under(f"{folder}/lake")
+    sources = raw_sources(spark, source_dir)
+    readers = {family: (lambda hours, df=df: df) for family, df in sources.items()}
+    query = stream_refresh.refresh_stream(spark, _table(source_dir, "landing_notifications"), readers, roots,
+                                          f"{folder}/refresh_log", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return stream_refresh.current_state(spark, f"{folder}/refresh_log")
+
+
+def cdn_error_alert_stream(spark, source_dir):
+    """Alert on CDN hosts with many requests and a high server-error share per five minutes."""
+    folder = new_work_folder(spark, "cdn-alerts")
+    return alerts.run_cdn_error_alerts(spark, _table(source_dir, "cdn_log_lines"), f"{folder}/window_state",
+                                       f"{folder}/checkpoint", f"{folder}/alerts")
+
+
+def audit_burst_stream(spark, source_dir):
+    """Flag identities with at least 50 API calls in a ten-minute window."""
+    folder = new_work_folder(spark, "audit-bursts")
+    return alerts.run_audit_bursts(spark, _table(source_dir, "audit_log_files"), f"{folder}/window_state",
+                                   f"{folder}/checkpoint", f"{folder}/bursts")

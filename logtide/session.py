@@ -41,6 +41,9 @@ def build_session(master: str = "local[*]", app_name: str = "logtide", **extra:
     conf = dict(SESSION_SETTINGS)
     conf.setdefault("spark.ui.enabled", "false")
     conf.setdefault("spark.sql.shuffle.partitions", "8")
+    if master.startswith("local"):
+        # In local mode the driver is the only JVM; give it room for the whole job.
+        conf.setdefault("spark.driver.memory", "8g")
     conf.update(extra)
     for key, value in conf.items():
         builder = builder.config(key, value)

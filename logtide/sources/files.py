@@ -30,6 +30,11 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return bool(self._fs(path).exists(self._path(path)))
 
+    def is_dir(self, path: str) -> bool:
+        p = self._path(path)
+        fs = self._fs(path)
+        return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
     def delete(self, path: str, recursive: bool = True) -> bool:
         """Delete a path; a missing path is not an error."""
         p = self._path(path)
@@ -102,3 +107,18 @@ def read_raw_text(spark: SparkSession, root: str, hours: Iterable[Hour] | None =
           for i, c in enumerate(("year", "month", "day", "hour"))],
         F.col("value").alias("line"),
     )
+
+
+def parquet_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over Parquet files: a folder of arriving files, or one file given by its path.
+
+    A file stream watches a folder, so a single-file table is read through
+    its folder with a file-name filter.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if FileSystem(spark).is_dir(path):
+        return reader.parquet(path)
+    folder, name = path.rstrip("/").rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder)
