@@ -115,14 +115,17 @@ def with_key_hour(df: DataFrame, key: str | Column, families: tuple[str, ...] =
     staged = staged.select("*", (parts.isNotNull() & hour_start_col(y, m, d, h).isNotNull()).alias("__ok"))
     ok = F.col("__ok")
     null = F.lit(None).cast("string")
-    out = staged.select(
-        *df.columns,
-        F.when(ok, F.element_at(marker_map, F.get(parts, 0))).otherwise(F.lit(UNRECOGNIZED)).alias("family"),
-        *[F.when(ok, F.get(parts, i)).otherwise(null).alias(c)
-          for i, c in zip((1, 2, 3, 4), ("year", "month", "day", "hour"))])
-    if not keep_unrecognized:
-        out = out.where(F.col("family") != F.lit(UNRECOGNIZED))
-    return out
+    fields = [F.when(ok, F.element_at(marker_map, F.get(parts, 0))).otherwise(F.lit(UNRECOGNIZED)).alias("family"),
+              *[F.when(ok, F.get(parts, i)).otherwise(null).alias(c)
+                for i, c in zip((1, 2, 3, 4), ("year", "month", "day", "hour"))]]
+    if keep_unrecognized:
+        return staged.select(*df.columns, *fields)
+    # Dropping unrecognized keys through an explode of a zero-or-one element
+    # array keeps the classification in one place: a row filter here would be
+    # pushed below the projections and evaluate the regex once per reference.
+    kept = staged.select(*df.columns, F.explode(F.when(ok, F.array(F.struct(*fields)))).alias("__kh"))
+    return kept.select(*df.columns, *[F.col(f"__kh.{c}").alias(c) for c in ("family", "year", "month", "day",
+                                                                             "hour")])
 
 
 def family_match(key: Column, family: str) -> Column:

@@ -75,8 +75,13 @@ def partition_path_col(prefix: str = "") -> Column:
 
 
 def hour_start_col(year: Column, month: Column, day: Column, hour: Column) -> Column:
-    """Start of an hour given as padded strings, NULL unless they form a real UTC date and hour."""
-    return F.try_to_timestamp(F.concat_ws("-", year, month, day, hour), F.lit("yyyy-MM-dd-HH"))
+    """Start of an hour given as digit strings, NULL unless they form a real UTC date and hour.
+
+    Built from integer parts rather than by parsing text, which is several
+    times cheaper per row.
+    """
+    parts = [c.try_cast("int") for c in (year, month, day, hour)]
+    return F.try_make_timestamp(*parts, F.lit(0), F.lit(0), F.lit("UTC"))
 
 
 def partition_hour_start() -> Column:

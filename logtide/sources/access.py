@@ -57,27 +57,40 @@ def _unescape(field: Column) -> Column:
     return F.replace(F.replace(field, F.lit("\u0001\u0002"), F.lit(_SEP)), F.lit("\u0001\u0003"), F.lit("\u0001"))
 
 
-def access_fields(line: Column) -> list[Column]:
-    """The 26 columns of one access log line; all NULL when it does not match."""
+def access_parts(line: Column) -> Column:
+    """The line rewritten by the grammar and split: 26 fields plus the tail flag, or NULL if it does not match.
+
+    Keep it as a column of its own (``with_access_fields``) so the regex runs
+    once per line rather than once per field.
+    """
     special = F.coalesce((F.instr(line, _SEP) > 0) | (F.instr(line, "\u0001") > 0), F.lit(False))
     escaped = F.when(special, _escape(line)).otherwise(line)
     packed = F.regexp_replace(escaped, _TAIL_AWARE, _PACKED)
     # A matched line becomes a record with separators; an unmatched one is returned unchanged.
-    matched = F.coalesce(packed.contains(_SEP), F.lit(False))
     parts = F.split(packed, _SEP, -1)
+    return F.when(F.coalesce(packed.contains(_SEP), F.lit(False)),
+                  F.when(special, F.transform(parts, _unescape)).otherwise(parts))
+
+
+def fields_from_parts(parts: Column) -> list[Column]:
+    """The 26 typed columns from an ``access_parts`` column; all NULL when the line did not match."""
     tail_present = F.get(parts, 26) != F.lit("")
     out = []
     for i, (name, _) in enumerate(ACCESS_COLUMNS):
-        field = F.get(parts, i)
-        field = F.when(special, _unescape(field)).otherwise(field)
-        cond = matched & tail_present if i >= 20 else matched
-        value = F.when(cond, field)
+        value = F.get(parts, i)
+        if i >= 20:
+            value = F.when(tail_present, value)
         if name in _NUMERIC:
             value = parsing.digits(value, "bigint")
         out.append(value.alias(name))
     return out
 
 
+def access_fields(line: Column) -> list[Column]:
+    """The 26 columns of one access log line (single expression form, for small inputs)."""
+    return fields_from_parts(access_parts(line))
+
+
 def line_matches(line: Column) -> Column:
     """True when the whole line follows the access log grammar."""
     return F.coalesce(line.rlike(_FULL), F.lit(False))
@@ -90,12 +103,14 @@ def parse_access_lines(lines: DataFrame, with_hour: bool = True) -> DataFrame:
     ``s3buckets/YYYY-MM-DD-HH-...`` and lines of other files are skipped.
     """
     if not with_hour:
-        return lines.select(*access_fields(F.col("line")))
+        staged = lines.select(access_parts(F.col("line")).alias("__parts"))
+        return staged.select(*fields_from_parts(F.col("__parts")))
     if "hour" in lines.columns:
         rows = lines.select("line", *HOUR_COLUMNS).where(F.col("hour").isNotNull())
     else:
         rows = with_key_hour(lines.select("file_key", "line"), "file_key", ("s3access",), keep_unrecognized=False)
-    return rows.select(*access_fields(F.col("line")), *HOUR_COLUMNS)
+    staged = rows.select(access_parts(F.col("line")).alias("__parts"), *HOUR_COLUMNS)
+    return staged.select(*fields_from_parts(F.col("__parts")), *HOUR_COLUMNS)
 
 
 def unparsed_access_lines(lines: DataFrame) -> DataFrame:

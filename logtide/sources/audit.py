@@ -43,7 +43,7 @@ def audit_events(files: DataFrame, with_hour: bool = True) -> DataFrame:
     if with_hour and "hour" not in files.columns:
         files = with_key_hour(files.select("file_key", "body"), "file_key", ("cloudtrail",),
                               keep_unrecognized=False)
-    if with_hour:
+    elif with_hour:
         files = files.where(F.col("hour").isNotNull())
     extra = [F.col(c) for c in HOUR_COLUMNS] if with_hour else []
     events = files.select(F.explode(audit_document(F.col("body"))["Records"]).alias("__e"), *extra)

@@ -28,8 +28,12 @@ _TYPED = {
 
 
 def cdn_fields(line: Column) -> list[Column]:
-    """The 26 typed columns of one log line."""
-    fields = F.split(line, "\t", -1)
+    """The 26 typed columns of one log line (single expression form)."""
+    return fields_from_split(F.split(line, "\t", -1))
+
+
+def fields_from_split(fields: Column) -> list[Column]:
+    """The 26 typed columns from the line split on tabs."""
     out = []
     for i, (name, _) in enumerate(CDN_COLUMNS):
         raw = F.get(fields, i)
@@ -52,7 +56,9 @@ def parse_cdn_lines(lines: DataFrame) -> DataFrame:
     else:
         rows = with_key_hour(records.select("file_key", "line"), "file_key", ("cloudfront",),
                              keep_unrecognized=False)
-    return rows.select(*cdn_fields(F.col("line")), *HOUR_COLUMNS)
+    # The split is its own column so each line is split once, not once per field.
+    staged = rows.select(F.split(F.col("line"), "\t", -1).alias("__f"), *HOUR_COLUMNS)
+    return staged.select(*fields_from_split(F.col("__f")), *HOUR_COLUMNS)
 
 
 def read_cdn_lines(spark: SparkSession, source_dir: str) -> DataFrame:
