@@ -30,7 +30,7 @@ from logtide.sources.audit import corrupt_audit_files
 from logtide.plans import refresh
 from logtide.streaming import alerts, ingest
 from logtide.streaming import refresh as stream_refresh
-from logtide.plans.families import LakeRoots
+from logtide.plans.families import FAMILIES, LakeRoots
 from logtide.session import new_work_folder
 from logtide.sources.access import parse_access_lines, read_access_lines
 from logtide.sources.audit import audit_events, read_audit_files
@@ -65,10 +65,22 @@ def raw_sources(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
     }
 
 
+def lake_catalog(spark: SparkSession, roots: LakeRoots) -> str:
+    """Create the lake's tables over ``roots`` in a new database of the session catalog; returns its name."""
+    import uuid
+
+    from logtide.plans.tables import create_log_tables as create_tables
+    database = f"lake_{uuid.uuid4().hex[:10]}"
+    create_tables(spark, database, roots.partitioned, roots.optimized, f"{roots.partitioned}/analytics-access-logs")
+    return database
+
+
 def _convert(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
     roots = fresh_lake(spark)
-    refresh.convert_hours(spark, family, raw_sources(spark, source_dir)[family], roots)
-    return refresh.read_search(spark, roots, family)
+    database = lake_catalog(spark, roots)
+    table = f"{database}.{FAMILIES[family].search_table}"
+    refresh.convert_hours(spark, family, raw_sources(spark, source_dir)[family], roots, table=table)
+    return spark.table(table)
 
 
 def cdn_convert_hours(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -88,9 +100,12 @@ def audit_convert_hours(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _rollup(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
     roots = fresh_lake(spark)
-    written = refresh.convert_hours(spark, family, raw_sources(spark, source_dir)[family], roots)
-    refresh.materialize_rollup(spark, family, roots, written)
-    return refresh.read_rollup(spark, roots, family)
+    database = lake_catalog(spark, roots)
+    fam = FAMILIES[family]
+    written = refresh.convert_hours(spark, family, raw_sources(spark, source_dir)[family], roots,
+                                    table=f"{database}.{fam.search_table}")
+    refresh.materialize_rollup(spark, family, roots, written, table=f"{database}.{fam.rollup_table}")
+    return spark.table(f"{database}.{fam.rollup_table}")
 
 
 def cdn_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,8 +142,9 @@ def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     the retention window relative to the newest data are skipped.
     """
     roots = fresh_lake(spark)
+    database = lake_catalog(spark, roots)
     as_of = latest_input_hour_end(spark, source_dir)
-    return refresh.hourly_refresh(spark, raw_sources(spark, source_dir), roots, None, as_of)
+    return refresh.hourly_refresh(spark, raw_sources(spark, source_dir), roots, None, as_of, database=database)
 
 
 # ---------------------------------------------------------------------------
@@ -354,7 +370,20 @@ def lake_self_access_summary(spark, source_dir):
 
 
 def register_partitions(spark, source_dir):
-    return lake_ops.register_partitions_plan(lake_ops.read_lake_objects(spark, source_dir))
+    """Plan the partitions each table must register, register them in a lake catalog, return the plan.
+
+    The listing describes buckets elsewhere; the tables are created over a
+    fresh folder standing for those buckets and the planned partitions are
+    added with their locations there.
+    """
+    plan_path = f"{new_work_folder(spark, 'partitions')}/plan"
+    lake_ops.register_partitions_plan(lake_ops.read_lake_objects(spark, source_dir)).write.parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    roots = fresh_lake(spark)
+    database = lake_catalog(spark, roots)
+    from logtide.plans.tables import apply_partition_plan
+    apply_partition_plan(spark, plan, database, {"partitioned": roots.partitioned, "optimized": roots.optimized})
+    return plan
 
 
 def lake_small_files(spark, source_dir):
