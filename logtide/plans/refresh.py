@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,20 +114,26 @@ def hourly_refresh(spark: SparkSession, sources: Mapping[str, DataFrame], roots:
     hour_list = None if hours is None else sorted(set(hours))
     errors: dict[str, BaseException] = {}
     touched: dict[str, list[Hour]] = {}
-    for family in FAMILY_ORDER:
-        if family not in sources:
-            continue
+
+    def run_family(family: str) -> list[Hour]:
         fam = FAMILIES[family]
-        try:
-            search_table = f"{database}.{fam.search_table}" if database else None
-            rollup_table = f"{database}.{fam.rollup_table}" if database else None
-            written = convert_hours(spark, family, sources[family], roots, hour_list, search_table, as_of, force)
-            # Roll up what was requested (clearing emptied hours) or, for "all hours", what was written.
-            rollup_hours = written if hour_list is None else _kept(hour_list, as_of, force)
-            materialize_rollup(spark, family, roots, rollup_hours, rollup_table)
-            touched[family] = rollup_hours
-        except Exception as exc:  # every family is attempted before failing
-            errors[family] = exc
+        search_table = f"{database}.{fam.search_table}" if database else None
+        rollup_table = f"{database}.{fam.rollup_table}" if database else None
+        written = convert_hours(spark, family, sources[family], roots, hour_list, search_table, as_of, force)
+        # Roll up what was requested (clearing emptied hours) or, for "all hours", what was written.
+        rollup_hours = written if hour_list is None else _kept(hour_list, as_of, force)
+        materialize_rollup(spark, family, roots, rollup_hours, rollup_table)
+        return rollup_hours
+
+    # Families are independent: their jobs run concurrently on the cluster, each converting before rolling up.
+    families = [f for f in FAMILY_ORDER if f in sources]
+    with ThreadPoolExecutor(max_workers=max(1, len(families))) as pool:
+        futures = {family: pool.submit(run_family, family) for family in families}
+        for family, future in futures.items():
+            try:
+                touched[family] = future.result()
+            except Exception as exc:  # every family is attempted before failing
+                errors[family] = exc
     if errors:
         raise RuntimeError(f"hourly refresh failed for {sorted(errors)}: {errors}")
     reports = [refresh_report(spark, roots, fam, touched[fam]) for fam in FAMILY_ORDER if fam in touched]
