@@ -33,13 +33,12 @@ def object_records(messages: DataFrame) -> DataFrame:
     """
     body = F.from_json(F.col("body"), NOTIFICATION_BODY)
     recs = messages.select("message_id", "received_at", F.explode(body["Records"]).alias("r"))
-    raw_key = F.col("r.s3.object.key")
-    return recs.select(
-        "message_id", "received_at",
-        F.col("r.s3.bucket.name").alias("bucket"),
-        percent_decode(raw_key, plus_is_space=True).alias("key"),
-        F.col("r.s3.object.size").alias("size"),
-    )
+    staged = recs.select("message_id", "received_at", F.col("r.s3.bucket.name").alias("bucket"),
+                         F.col("r.s3.object.key").alias("__raw"), F.col("r.s3.object.size").alias("size"))
+    # The decoded key is computed once here; an explode below keeps the optimizer
+    # from inlining the decoding into each of the many expressions that use the key.
+    decoded = staged.select("*", F.explode(F.array(percent_decode(F.col("__raw"), plus_is_space=True))).alias("key"))
+    return decoded.select("message_id", "received_at", "bucket", "key", "size")
 
 
 def route(records: DataFrame) -> DataFrame:
