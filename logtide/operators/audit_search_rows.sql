@@ -8,7 +8,7 @@ WITH files AS (
 ), events AS (
     SELECT k.y AS year, k.m AS month, k.d AS day, k.h AS hour,
            unnest(from_json(body, '{"Records":[{"eventTime":"VARCHAR","eventSource":"VARCHAR","eventName":"VARCHAR",
-               "awsRegion":"VARCHAR","sourceIPAddress":"VARCHAR","errorCode":"VARCHAR","requestID":"VARCHAR",
+               "awsRegion":"VARCHAR","sourceIPAddress":"VARCHAR","userAgent":"VARCHAR","errorCode":"VARCHAR","requestID":"VARCHAR",
                "eventID":"VARCHAR","readOnly":"VARCHAR","recipientAccountId":"VARCHAR","requestParameters":"JSON",
                "responseElements":"JSON","additionalEventData":"JSON",
                "userIdentity":{"type":"VARCHAR","arn":"VARCHAR","accountId":"VARCHAR","accessKeyId":"VARCHAR",
@@ -20,7 +20,7 @@ WITH files AS (
 SELECT year, month, day, hour,
        e.eventTime AS eventtime, try_strptime(e.eventTime, ['%Y-%m-%dT%H:%M:%SZ', '%Y-%m-%dT%H:%M:%S.%fZ']) AS ts,
        e.eventSource AS eventsource, e.eventName AS eventname, e.awsRegion AS awsregion,
-       e.sourceIPAddress AS sourceipaddress, e.errorCode AS errorcode, e.requestID AS requestid, e.eventID AS eventid,
+       e.sourceIPAddress AS sourceipaddress, e.userAgent AS useragent, e.errorCode AS errorcode, e.requestID AS requestid, e.eventID AS eventid,
        e.readOnly AS readonly, e.recipientAccountId AS recipientaccountid, e.requestParameters AS requestparameters,
        e.responseElements AS responseelements, e.additionalEventData AS additionaleventdata,
        e.userIdentity.type AS identity_type, e.userIdentity.arn AS principal, e.userIdentity.accountId AS accountid,

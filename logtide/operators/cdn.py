@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.parsing import date_and_clock, percent_decode
 from logtide.functions.partitions import partition_hour_start
+from logtide.operators.quantiles import quantiles
 from logtide.schemas import DAY_COLUMNS, HOUR_COLUMNS
 
 # Time origin of the hourly trend fit.
@@ -91,17 +92,13 @@ def edge_error_rate(rows: DataFrame) -> DataFrame:
 def latency_percentiles(rows: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, p95 and p99 of ``timetaken`` per host and day.
 
-    The sketch returns values present in the data with rank error at most
-    ``1 / accuracy`` of the group size, and merges partial sketches, so a
-    hot host does not need all its rows in one place.
+    Each value is an input value of the group whose rank is within 1% of
+    the group size of the requested one, ties included (see ``quantiles``);
+    sketches merge across tasks, so a hot host does not need all its rows in
+    one place.
     """
-    t = F.col("timetaken").cast("double")
-    out = rows.where(F.col("timetaken").isNotNull()).groupBy("host", *DAY_COLUMNS).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.percentile_approx(t, [0.5, 0.95, 0.99], accuracy).alias("__p"),
-    )
-    return out.select("host", *DAY_COLUMNS, "samples", F.col("__p")[0].alias("p50"),
-                      F.col("__p")[1].alias("p95"), F.col("__p")[2].alias("p99"))
+    rows = rows.select("host", *DAY_COLUMNS, F.col("timetaken").cast("double").alias("t"))
+    return quantiles(rows, ["host", *DAY_COLUMNS], "t", [0.5, 0.95, 0.99], ["p50", "p95", "p99"], accuracy)
 
 
 def distinct_clients(rows: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logtide.functions.keys import target_key, with_key_hour
 from logtide.functions.parsing import percent_decode
 from logtide.functions.partitions import partition_hour_start
+from logtide.operators.quantiles import quantiles
 from logtide.schemas import HOUR_COLUMNS, NOTIFICATION_BODY
 
 LOG_FAMILIES = ("cloudfront", "s3access", "cloudtrail")
@@ -90,12 +91,11 @@ def arrival_lag(plan: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles and exact maximum of seconds from hour end to arrival, per family."""
     lag = F.unix_seconds("received_at") - F.unix_seconds("hour_end")
     base = plan.select("family", lag.alias("lag"))
-    out = base.groupBy("family").agg(
-        F.count(F.lit(1)).alias("records"), F.max("lag").alias("max_lag"),
-        F.percentile_approx("lag", [0.5, 0.95, 0.99], accuracy).alias("__p"))
-    return out.where(F.col("family").isin(*LOG_FAMILIES)).select("family", "records", F.col("max_lag").cast("bigint"),
-                      F.col("__p")[0].cast("bigint").alias("p50"), F.col("__p")[1].cast("bigint").alias("p95"),
-                      F.col("__p")[2].cast("bigint").alias("p99"))
+    q = quantiles(base, ["family"], "lag", [0.5, 0.95, 0.99], ["p50", "p95", "p99"], accuracy)
+    top = base.groupBy("family").agg(F.max("lag").alias("max_lag"))
+    out = q.join(top, "family").where(F.col("family").isin(*LOG_FAMILIES))
+    return out.select("family", F.col("samples").alias("records"), F.col("max_lag").cast("bigint"),
+                      *[F.col(c).cast("bigint").alias(c) for c in ("p50", "p95", "p99")])
 
 
 def late_file_hours(plan: DataFrame, grace_minutes: int = 20) -> DataFrame:
