@@ -146,3 +146,28 @@ def test_arrival_lag_rank_error(spark, source):
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):
             assert v in vals
             assert rank_error(vals, v, q) <= max(0.01 * len(vals) + 1, best_rank_error(vals, q))
+
+
+JSON_COLUMNS = ("requestparameters", "responseelements", "additionaleventdata", "serviceeventdetails")
+
+
+def _as_json(text):
+    if text is None:
+        return None
+    try:
+        return json.dumps(json.loads(text), sort_keys=True)
+    except ValueError:
+        return text
+
+
+def test_duplicate_events_match_python(spark, source):
+    rows = jobs.audit_rows(spark, source).where(F.col("eventid").isNotNull())
+    data_cols = [c for c in rows.columns if c not in ("year", "month", "day", "hour")]
+    copies = defaultdict(list)
+    for r in rows.collect():
+        d = r.asDict(recursive=True)
+        key = tuple(_as_json(d[c]) if c in JSON_COLUMNS else repr(d[c]) for c in data_cols)
+        copies[d["eventid"]].append((key, (d["year"], d["month"], d["day"], d["hour"])))
+    want = {e: (len(v), len({h for _, h in v}), len({k for k, _ in v}) == 1) for e, v in copies.items() if len(v) > 1}
+    got = {r.eventid: (r.copies, r.hours, r.identical) for r in audit_ops.duplicate_events(rows).collect()}
+    assert got == want
