@@ -11,6 +11,7 @@ session's shared checkpoint folder and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,12 +32,21 @@ from logtide.plans import refresh
 from logtide.streaming import alerts, ingest
 from logtide.streaming import refresh as stream_refresh
 from logtide.plans.families import FAMILIES, LakeRoots
-from logtide.session import new_work_folder
+from logtide.session import new_work_folder, require_settings
 from logtide.sources.access import parse_access_lines, read_access_lines
 from logtide.sources.audit import audit_events, read_audit_files
 from logtide.sources.cdn import parse_cdn_lines, read_cdn_lines
 
 
+def job(fn):
+    """Mark a runnable job: it runs with UTC session time, which every hour and day relies on."""
+    @functools.wraps(fn)
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        require_settings(spark)
+        return fn(spark, source_dir)
+    return run
+
+
 def fresh_lake(spark: SparkSession) -> LakeRoots:
     """Roots of a new, empty lake under the shared folder."""
     return LakeRoots.under(new_work_folder(spark, "lake"))
@@ -83,16 +93,19 @@ def _convert(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
     return spark.table(table)
 
 
+@job
 def cdn_convert_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert every hour of delivered CDN lines into the search tier; return the table."""
     return _convert(spark, source_dir, "cloudfront")
 
 
+@job
 def storage_convert_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert every hour of delivered storage access lines into the search tier."""
     return _convert(spark, source_dir, "s3access")
 
 
+@job
 def audit_convert_hours(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert every hour of delivered audit documents into the search tier."""
     return _convert(spark, source_dir, "cloudtrail")
@@ -108,16 +121,19 @@ def _rollup(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
     return spark.table(f"{database}.{fam.rollup_table}")
 
 
+@job
 def cdn_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert, then roll CDN traffic up per hour, host, URI and status."""
     return _rollup(spark, source_dir, "cloudfront")
 
 
+@job
 def storage_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert, then roll storage requests up per hour, bucket and status."""
     return _rollup(spark, source_dir, "s3access")
 
 
+@job
 def audit_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert, then roll audit events up per hour, service and region."""
     return _rollup(spark, source_dir, "cloudtrail")
@@ -135,6 +151,7 @@ def latest_input_hour_end(spark: SparkSession, source_dir: str) -> dt.datetime:
     return hour_start(tuple(value.split("-"))) + dt.timedelta(hours=1)
 
 
+@job
 def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the hourly job over every hour of the three families' inputs.
 
@@ -154,158 +171,197 @@ def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+@job
 def cdn_status_class_hourly(spark, source_dir):
     return cdn_ops.status_class_hourly(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_top_uris(spark, source_dir):
     return cdn_ops.top_uris(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_cache_hit_ratio(spark, source_dir):
     return cdn_ops.cache_hit_ratio(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_edge_error_rate(spark, source_dir):
     return cdn_ops.edge_error_rate(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_daily_rollup(spark, source_dir):
     return rollups.cdn_daily_rollup(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_latency_percentiles(spark, source_dir):
     return cdn_ops.latency_percentiles(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_distinct_clients(spark, source_dir):
     return cdn_ops.distinct_clients(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_exact_distinct_clients(spark, source_dir):
     return cdn_ops.exact_distinct_clients(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_top_clients(spark, source_dir):
     return cdn_ops.top_clients(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_client_sessions(spark, source_dir):
     return cdn_ops.client_sessions(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_sliding_request_rate(spark, source_dir):
     return cdn_ops.sliding_request_rate(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_traffic_anomalies(spark, source_dir):
     return cdn_ops.traffic_anomalies(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_hourly_trend_fit(spark, source_dir):
     return cdn_ops.hourly_trend_fit(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_referrer_domains(spark, source_dir):
     return cdn_ops.referrer_domains(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_query_parameter_usage(spark, source_dir):
     return cdn_ops.query_parameter_usage(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_protocol_mix(spark, source_dir):
     return cdn_ops.protocol_mix(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_late_rows(spark, source_dir):
     return cdn_ops.late_rows(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_duplicate_request_ids(spark, source_dir):
     return cdn_ops.duplicate_request_ids(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_status_cube(spark, source_dir):
     return cdn_ops.status_cube(cdn_rows(spark, source_dir))
 
 
+@job
 def cdn_sample_requests(spark, source_dir):
     return cdn_ops.sample_requests(cdn_rows(spark, source_dir))
 
 
+@job
 def audit_calls_by_principal(spark, source_dir):
     return audit_ops.calls_by_principal(audit_rows(spark, source_dir))
 
 
+@job
 def audit_failed_calls(spark, source_dir):
     return audit_ops.failed_calls(audit_rows(spark, source_dir))
 
 
+@job
 def audit_root_activity(spark, source_dir):
     return audit_ops.root_activity(audit_rows(spark, source_dir))
 
 
+@job
 def audit_write_events(spark, source_dir):
     return audit_ops.write_events(audit_rows(spark, source_dir))
 
 
+@job
 def audit_resource_access(spark, source_dir):
     return audit_ops.resource_access(audit_rows(spark, source_dir))
 
 
+@job
 def audit_role_sessions(spark, source_dir):
     return audit_ops.role_sessions(audit_rows(spark, source_dir))
 
 
+@job
 def audit_duplicate_events(spark, source_dir):
     return audit_ops.duplicate_events(audit_rows(spark, source_dir))
 
 
+@job
 def audit_request_parameter_keys(spark, source_dir):
     return audit_ops.request_parameter_keys(audit_rows(spark, source_dir))
 
 
+@job
 def audit_principal_source_ips(spark, source_dir):
     return audit_ops.principal_source_ips(audit_rows(spark, source_dir))
 
 
+@job
 def audit_first_seen_calls(spark, source_dir):
     return audit_ops.first_seen_calls(audit_rows(spark, source_dir))
 
 
+@job
 def audit_console_logins(spark, source_dir):
     return audit_ops.console_logins(audit_rows(spark, source_dir))
 
 
+@job
 def audit_writes_without_mfa(spark, source_dir):
     return audit_ops.writes_without_mfa(audit_rows(spark, source_dir))
 
 
+@job
 def audit_role_assumption_reach(spark, source_dir):
     return audit_ops.role_assumption_reach(audit_rows(spark, source_dir), new_work_folder(spark, "role-reach"))
 
 
+@job
 def audit_access_key_usage(spark, source_dir):
     return audit_ops.access_key_usage(audit_rows(spark, source_dir))
 
 
+@job
 def audit_delivery_lag(spark, source_dir):
     return audit_ops.delivery_lag(audit_rows(spark, source_dir))
 
 
+@job
 def audit_region_activity_daily(spark, source_dir):
     return audit_ops.region_activity_daily(audit_rows(spark, source_dir))
 
 
+@job
 def audit_new_principals_daily(spark, source_dir):
     return audit_ops.new_principals_daily(audit_rows(spark, source_dir))
 
 
+@job
 def audit_distinct_actions_approx(spark, source_dir):
     return audit_ops.distinct_actions_approx(audit_rows(spark, source_dir))
 
 
+@job
 def audit_corrupt_files(spark, source_dir):
     """Report undecodable audit files and copy them to a quarantine table; return the report."""
     files = read_audit_files(spark, source_dir)
@@ -316,42 +372,52 @@ def audit_corrupt_files(spark, source_dir):
     return report
 
 
+@job
 def storage_requests_by_operation(spark, source_dir):
     return storage_ops.requests_by_operation(access_rows(spark, source_dir))
 
 
+@job
 def storage_error_codes(spark, source_dir):
     return storage_ops.error_codes(access_rows(spark, source_dir))
 
 
+@job
 def storage_requester_traffic(spark, source_dir):
     return storage_ops.requester_traffic(access_rows(spark, source_dir))
 
 
+@job
 def storage_top_keys(spark, source_dir):
     return storage_ops.top_keys(access_rows(spark, source_dir))
 
 
+@job
 def storage_latency_stats(spark, source_dir):
     return storage_ops.latency_stats(access_rows(spark, source_dir))
 
 
+@job
 def storage_anonymous_access(spark, source_dir):
     return storage_ops.anonymous_access(access_rows(spark, source_dir))
 
 
+@job
 def storage_tls_posture(spark, source_dir):
     return storage_ops.tls_posture(access_rows(spark, source_dir))
 
 
+@job
 def storage_requester_daily_activity(spark, source_dir):
     return storage_ops.requester_daily_activity(access_rows(spark, source_dir))
 
 
+@job
 def storage_audit_request_match(spark, source_dir):
     return storage_ops.audit_request_match(access_rows(spark, source_dir), audit_rows(spark, source_dir))
 
 
+@job
 def storage_unparsed_lines(spark, source_dir):
     """Write lines that do not follow the access log grammar to a quarantine table; return it."""
     folder = new_work_folder(spark, "access-quarantine")
@@ -360,15 +426,18 @@ def storage_unparsed_lines(spark, source_dir):
     return spark.read.parquet(path).select("file_key", "line_no", "line")
 
 
+@job
 def lake_access_read(spark, source_dir):
     from logtide.sources.access import parse_access_lines
     return parse_access_lines(read_lake_access_lines(spark, source_dir), with_hour=False)
 
 
+@job
 def lake_self_access_summary(spark, source_dir):
     return storage_ops.self_access_summary(lake_access_read(spark, source_dir))
 
 
+@job
 def register_partitions(spark, source_dir):
     """Plan the partitions each table must register, register them in a lake catalog, return the plan.
 
@@ -386,18 +455,22 @@ def register_partitions(spark, source_dir):
     return plan
 
 
+@job
 def lake_small_files(spark, source_dir):
     return lake_ops.small_files(lake_ops.read_lake_objects(spark, source_dir))
 
 
+@job
 def lake_orphan_objects(spark, source_dir):
     return lake_ops.orphan_objects(lake_ops.read_lake_objects(spark, source_dir))
 
 
+@job
 def lake_partition_gaps(spark, source_dir):
     return lake_ops.partition_gaps(lake_ops.read_lake_objects(spark, source_dir))
 
 
+@job
 def lake_storage_by_tier(spark, source_dir):
     return lake_ops.storage_by_tier(lake_ops.read_lake_objects(spark, source_dir))
 
@@ -410,12 +483,14 @@ def listing_as_of(objects) -> dt.datetime:
     return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
 
 
+@job
 def plan_retention(spark, source_dir):
     """Objects the daily retention run expires, as of the newest object in the listing."""
     objects = lake_ops.read_lake_objects(spark, source_dir)
     return lake_ops.plan_retention(objects, listing_as_of(objects))
 
 
+@job
 def route_landing_objects(spark, source_dir):
     """Route every notification record and write the move plan table; return the table."""
     plan = landing_ops.move_plan(landing_ops.read_notifications(spark, source_dir))
@@ -424,6 +499,7 @@ def route_landing_objects(spark, source_dir):
     return spark.read.parquet(path)
 
 
+@job
 def landing_duplicate_keys(spark, source_dir):
     return landing_ops.duplicate_keys(landing_ops.object_records(landing_ops.read_notifications(spark, source_dir)))
 
@@ -432,14 +508,17 @@ def _routed(spark, source_dir):
     return landing_ops.route(landing_ops.object_records(landing_ops.read_notifications(spark, source_dir)))
 
 
+@job
 def landing_files_per_hour(spark, source_dir):
     return landing_ops.files_per_hour(_routed(spark, source_dir))
 
 
+@job
 def landing_arrival_lag(spark, source_dir):
     return landing_ops.arrival_lag(_routed(spark, source_dir))
 
 
+@job
 def late_file_hours(spark, source_dir):
     return landing_ops.late_file_hours(_routed(spark, source_dir))
 
@@ -455,6 +534,7 @@ def _table(source_dir: str, name: str) -> str:
     return f"{source_dir}/{name}.parquet"
 
 
+@job
 def ingest_landing_stream(spark, source_dir):
     """Route notifications as they arrive into the move plan table."""
     folder = new_work_folder(spark, "ingest")
@@ -462,6 +542,7 @@ def ingest_landing_stream(spark, source_dir):
                              f"{folder}/checkpoint")
 
 
+@job
 def rollup_refresh_stream(spark, source_dir):
     """Recompute the search and rollup tiers of every hour a landed file touches."""
     folder = new_work_folder(spark, "refresh")
@@ -474,6 +555,7 @@ def rollup_refresh_stream(spark, source_dir):
     return stream_refresh.current_state(spark, f"{folder}/refresh_log")
 
 
+@job
 def cdn_error_alert_stream(spark, source_dir):
     """Alert on CDN hosts with many requests and a high server-error share per five minutes."""
     folder = new_work_folder(spark, "cdn-alerts")
@@ -481,6 +563,7 @@ def cdn_error_alert_stream(spark, source_dir):
                                        f"{folder}/checkpoint", f"{folder}/alerts")
 
 
+@job
 def audit_burst_stream(spark, source_dir):
     """Flag identities with at least 50 API calls in a ten-minute window."""
     folder = new_work_folder(spark, "audit-bursts")
@@ -493,21 +576,25 @@ def audit_burst_stream(spark, source_dir):
 # ---------------------------------------------------------------------------
 
 
+@job
 def cdn_bot_detection(spark, source_dir):
     """Score CDN clients as automated or human."""
     return models.bot_scores(cdn_rows(spark, source_dir))
 
 
+@job
 def audit_anomalous_principals(spark, source_dir):
     """Score identity-days that depart from the identity's own history."""
     return models.anomalous_principals(audit_rows(spark, source_dir))
 
 
+@job
 def cdn_request_forecast(spark, source_dir):
     """Forecast each CDN host's requests for the 24 hours after the input."""
     return models.request_forecast(cdn_rows(spark, source_dir))
 
 
+@job
 def create_log_tables(spark, source_dir):
     """Build a lake from the delivered inputs, create its ten tables and report them.
 

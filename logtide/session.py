@@ -58,6 +58,17 @@ def apply_settings(spark: SparkSession) -> None:
         spark.conf.set(key, value)
 
 
+# Settings results depend on: hours, days and windows are UTC.
+REQUIRED_SETTINGS = {"spark.sql.session.timeZone": "UTC"}
+
+
+def require_settings(spark: SparkSession) -> None:
+    """Set what correct results depend on (UTC session time) on a session the jobs did not build."""
+    for key, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, shared by all executors, where jobs keep checkpoints and work tables.
 

@@ -46,3 +46,15 @@ def test_parsing_routing_and_rollups_stay_in_the_jvm(spark, data_dir):
     for df in plans:
         text = plan_text(df)
         assert "EvalPython" not in text and "PythonUDF" not in text
+
+
+def test_jobs_run_in_utc_whatever_the_session_zone(spark, data_dir):
+    from logtide.plans import jobs
+    source = os.path.join(data_dir, "sf0.001")
+    utc = sorted(map(tuple, jobs.late_file_hours(spark, source).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        other = sorted(map(tuple, jobs.late_file_hours(spark, source).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert other == utc
