@@ -5,6 +5,7 @@ Inputs are made up for the test, or copies of the smallest delivered tables spli
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -78,3 +79,34 @@ def test_error_alerts_count_late_rows_once(spark, work_dir):
     assert [(r.host, r.requests, r.errors) for r in rows] == [("a.example", 24, 3)]
     again = run_cdn_error_alerts(spark, landing, state, ckpt, out, files_per_batch=1).collect()
     assert [(r.host, r.requests, r.errors) for r in again] == [("a.example", 24, 3)]
+
+
+def audit_doc(n, minute, principal="arn:aws:iam::111122223333:user/demo", fail_every=0):
+    # Made-up audit records for the test.
+    recs = [{"eventTime": f"2024-01-15T09:{minute + (i % 5):02d}:{i % 60:02d}Z", "eventSource": "s3.example",
+             "eventName": "GetObject", "eventID": f"e-{minute}-{i}",
+             "errorCode": "AccessDenied" if fail_every and i % fail_every == 0 else None,
+             "userIdentity": {"type": "IAMUser", "arn": principal}} for i in range(n)]
+    return json.dumps({"Records": recs})
+
+
+def test_audit_bursts_count_every_delivery_once(spark, work_dir):
+    from logtide.schemas import AUDIT_FILES_SCHEMA
+    from logtide.streaming.alerts import run_audit_bursts
+    key = ("cloudtrail/AWSLogs/111122223333/CloudTrail/eu-central-1/2024/01/15/"
+           "111122223333_CloudTrail_eu-central-1_20240115T0910Z_{}.json.gz")
+    parts = [[(key.format("a"), audit_doc(30, 1, fail_every=10))], [(key.format("b"), audit_doc(25, 3))],
+             [(key.format("c"), audit_doc(10, 30))]]
+    staged = os.path.join(work_dir, "staged")
+    paths = []
+    for i, rows in enumerate(parts):
+        path = os.path.join(staged, f"p{i}")
+        spark.createDataFrame(rows, AUDIT_FILES_SCHEMA).coalesce(1).write.parquet(path)
+        paths.append(path)
+    landing = os.path.join(work_dir, "landing")
+    state, ckpt, out = (os.path.join(work_dir, n) for n in ("state", "ckpt", "bursts"))
+    arrive(paths, landing, 1)
+    assert run_audit_bursts(spark, landing, state, ckpt, out, files_per_batch=1).collect() == []
+    arrive(paths, landing, 3)
+    rows = run_audit_bursts(spark, landing, state, ckpt, out, files_per_batch=1).collect()
+    assert [(r.calls, r.failures) for r in rows] == [(55, 3)]
