@@ -90,7 +90,8 @@ def _convert(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
     database = lake_catalog(spark, roots)
     table = f"{database}.{FAMILIES[family].search_table}"
     refresh.convert_hours(spark, family, raw_sources(spark, source_dir)[family], roots, table=table)
-    return spark.table(table)
+    # Read back by path: one listing of the tier instead of one per registered partition.
+    return refresh.read_search(spark, roots, family)
 
 
 @job
@@ -118,7 +119,7 @@ def _rollup(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
     written = refresh.convert_hours(spark, family, raw_sources(spark, source_dir)[family], roots,
                                     table=f"{database}.{fam.search_table}")
     refresh.materialize_rollup(spark, family, roots, written, table=f"{database}.{fam.rollup_table}")
-    return spark.table(f"{database}.{fam.rollup_table}")
+    return refresh.read_rollup(spark, roots, family)
 
 
 @job
