@@ -29,10 +29,6 @@ def event_time() -> Column:
     return date_and_clock(F.col("date"), F.col("time"))
 
 
-def _between(col: str, lo: int, hi: int) -> Column:
-    return F.col(col).between(lo, hi)
-
-
 def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 

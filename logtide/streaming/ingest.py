@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.operators.landing import move_plan
-from logtide.schemas import NOTIFICATIONS_SCHEMA
-from logtide.sources.files import parquet_stream
+from logtide.schemas import MOVE_PLAN_SCHEMA, NOTIFICATIONS_SCHEMA
+from logtide.sources.files import FileSystem, parquet_stream
 
 
 def notification_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -39,4 +39,6 @@ def run_ingest(spark: SparkSession, notifications: str, plan_table: str, checkpo
                files_per_batch: int | None = None) -> DataFrame:
     """Route everything that has arrived, then return the move plan table."""
     ingest_stream(spark, notifications, plan_table, checkpoint, files_per_batch).awaitTermination()
-    return spark.read.parquet(plan_table)
+    if not FileSystem(spark).exists(plan_table):
+        return spark.createDataFrame([], MOVE_PLAN_SCHEMA)
+    return spark.read.schema(MOVE_PLAN_SCHEMA).parquet(plan_table)
