@@ -593,32 +593,3 @@ def audit_anomalous_principals(spark, source_dir):
 def cdn_request_forecast(spark, source_dir):
     """Forecast each CDN host's requests for the 24 hours after the input."""
     return models.request_forecast(cdn_rows(spark, source_dir))
-
-
-@job
-def create_log_tables(spark, source_dir):
-    """Build a lake from the delivered inputs, create its ten tables and report them.
-
-    Returns one row per table: name, kind, registered partitions and rows,
-    each read back through the catalog by name.
-    """
-    import uuid
-
-    from logtide.plans import tables as table_plans
-
-    folder = new_work_folder(spark, "catalog")
-    roots = LakeRoots.under(f"{folder}/lake")
-    as_of = latest_input_hour_end(spark, source_dir)
-    refresh.hourly_refresh(spark, raw_sources(spark, source_dir), roots, None, as_of)
-    database = f"logtide_{uuid.uuid4().hex[:8]}"
-    self_audit = f"{folder}/analytics-access-logs"
-    lines = read_lake_access_lines(spark, source_dir).select("line")
-    lines.write.mode("overwrite").text(self_audit)
-    names = table_plans.create_log_tables(spark, database, roots.partitioned, roots.optimized, self_audit)
-    report = []
-    for name in names:
-        partitioned = "." in name
-        parts = spark.sql(f"SHOW PARTITIONS {table_plans.quote_ident(name)}").count() if partitioned else 0
-        rows = spark.table(name).count()
-        report.append((name, "parquet" if partitioned else "view", parts, rows))
-    return spark.createDataFrame(report, "table_name string, kind string, partitions bigint, rows bigint")
