@@ -1,7 +1,7 @@
 """File-system access through Hadoop's FileSystem API, for any lake root URI.
 
-Only metadata calls (exists, list, delete, rename) run on the driver; file
-contents are read by Spark tasks.
+Only metadata calls (exists, list, make folder) run on the driver; file
+contents are read by Spark tasks. Nothing here deletes or moves files.
 """
 
 from __future__ import annotations
@@ -35,20 +35,6 @@ class FileSystem:
         fs = self._fs(path)
         return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
-    def delete(self, path: str, recursive: bool = True) -> bool:
-        """Delete a path; a missing path is not an error."""
-        p = self._path(path)
-        fs = self._fs(path)
-        return bool(fs.exists(p) and fs.delete(p, recursive))
-
-    def rename(self, src: str, dst: str) -> bool:
-        dst_path = self._path(dst)
-        fs = self._fs(dst)
-        parent = dst_path.getParent()
-        if parent is not None and not fs.exists(parent):
-            fs.mkdirs(parent)
-        return bool(fs.rename(self._path(src), dst_path))
-
     def mkdirs(self, path: str) -> bool:
         return bool(self._fs(path).mkdirs(self._path(path)))
 
