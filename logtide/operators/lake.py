@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.parsing import base_name
-from logtide.functions.partitions import valid_hour_parts
+from logtide.functions.partitions import hour_start_col
 
 # Table roots (relative to their bucket) and the table each one holds.
 TABLE_ROOTS = {
@@ -56,20 +56,26 @@ def partition_objects(objects: DataFrame, roots: dict[str, str] | None = None) -
 
     An object counts when its key is a known root, a real
     ``year=/month=/day=/hour=`` partition and a base name that is not a
-    marker (starting with ``_`` or ``.``).
+    marker (starting with ``_`` or ``.``). The key is parsed by one regex
+    into a separator-joined record, and non-counting objects are dropped by
+    exploding a zero-or-one element array, so the parse runs once per key.
     """
     roots = TABLE_ROOTS if roots is None else roots
+    sep = "\u0000"
     key = F.col("object_key")
-    parts = [F.regexp_extract(key, _PARTITIONED, i) for i in range(1, 7)]
-    root, y, m, d, h, name = parts
+    packed = F.regexp_replace(key, "(?s)" + _PARTITIONED.replace("$", "\\z"), sep.join(f"${i}" for i in range(1, 7)))
+    safe = F.coalesce(F.instr(key, sep) == 0, F.lit(False))
+    staged = objects.select("*", F.when(safe & packed.contains(sep), F.split(packed, sep, -1)).alias("__p"))
+    root, y, m, d, h, name = (F.get(F.col("__p"), i) for i in range(6))
     table = F.element_at(F.create_map(*[x for kv in roots.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]), root)
-    counted = objects.select(
-        "*", root.alias("root"), table.alias("table_name"), y.alias("year"), m.alias("month"), d.alias("day"),
-        h.alias("hour"), name.alias("__name"))
-    return counted.where(
-        key.rlike(_PARTITIONED) & F.col("table_name").isNotNull()
-        & valid_hour_parts(F.col("year"), F.col("month"), F.col("day"), F.col("hour"))
-        & ~_is_marker(F.col("__name"))).drop("__name")
+    staged = staged.select("*", table.alias("__t"), hour_start_col(y, m, d, h).alias("__hs"))
+    ok = (F.col("__p").isNotNull() & F.col("__t").isNotNull() & F.col("__hs").isNotNull()
+          & ~_is_marker(F.get(F.col("__p"), 5)))
+    fields = F.struct(F.get(F.col("__p"), 0).alias("root"), F.col("__t").alias("table_name"),
+                      *[F.get(F.col("__p"), i).alias(c) for i, c in zip((1, 2, 3, 4), ("year", "month", "day", "hour"))])
+    kept = staged.select(*objects.columns, F.explode(F.when(ok, F.array(fields))).alias("__k"))
+    return kept.select(*objects.columns, *[F.col(f"__k.{c}").alias(c)
+                                           for c in ("root", "table_name", "year", "month", "day", "hour")])
 
 
 def register_partitions_plan(objects: DataFrame) -> DataFrame:
