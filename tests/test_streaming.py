@@ -110,3 +110,35 @@ def test_audit_bursts_count_every_delivery_once(spark, work_dir):
     arrive(paths, landing, 3)
     rows = run_audit_bursts(spark, landing, state, ckpt, out, files_per_batch=1).collect()
     assert [(r.calls, r.failures) for r in rows] == [(55, 3)]
+
+
+def test_refresh_stream_equals_batch_after_a_restart(spark, data_dir, work_dir):
+    import datetime as dt
+
+    from logtide.plans import jobs
+    from logtide.plans.families import LakeRoots
+    from logtide.plans.refresh import hourly_refresh
+    from logtide.streaming.refresh import current_state, refresh_stream, touched_hours
+
+    source = os.path.join(data_dir, "sf0.001")
+    messages = spark.read.schema(NOTIFICATIONS_SCHEMA).parquet(os.path.join(source, "landing_notifications.parquet"))
+    staged = split_into_files(messages, os.path.join(work_dir, "staged"), 2)
+    landing = os.path.join(work_dir, "landing")
+    sources = jobs.raw_sources(spark, source)
+    readers = {family: (lambda hours, df=df: df) for family, df in sources.items()}
+    roots = LakeRoots.under(os.path.join(work_dir, "lake"))
+    log, ckpt = os.path.join(work_dir, "log"), os.path.join(work_dir, "ckpt")
+    as_of = dt.datetime(2024, 4, 15, tzinfo=dt.timezone.utc)
+    for upto in (1, 2):
+        arrive(staged, landing, upto)
+        refresh_stream(spark, landing, readers, roots, log, ckpt, files_per_batch=1, as_of=as_of).awaitTermination()
+    got = {tuple(r[:5]): tuple(r[5:]) for r in current_state(spark, log).collect()}
+    hours = touched_hours(move_plan(messages))
+    batch_roots = LakeRoots.under(os.path.join(work_dir, "batch"))
+    want = {}
+    for family, fam_hours in hours.items():
+        report = hourly_refresh(spark, {family: sources[family]}, batch_roots, fam_hours, as_of).collect()
+        rows = {tuple(r[:5]): tuple(r[5:]) for r in report}
+        for h in fam_hours:
+            want[(family, *h)] = rows.get((family, *h), (0, 0, 0))
+    assert got == want
