@@ -6,10 +6,13 @@ Each function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import exact_dedup, line_dedup, mixing, near_dedup, secrets, url_filter
+from logtide.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, secrets, token_files, url_filter
+from logtide.session import new_work_folder
 
 # Example policy: block a top-level domain, with exceptions for one site and for one language.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"),
@@ -20,6 +23,11 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer() -> str:
+    """The tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, winning rule and verdict of every page's URL under the example policy."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -59,3 +67,17 @@ def line_classes(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, its group of near copies and whether it is the one that stays."""
     return near_dedup.near_duplicates(_table(spark, folder, "documents"))
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences, and a checksum of its ids."""
+    packed = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
+                         "offset")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as compressed token files, read them back, and give each document's place and checksum."""
+    path = new_work_folder(spark, "token-files")
+    token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer())
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
