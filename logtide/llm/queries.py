@@ -6,12 +6,11 @@ Each function takes a session and the folder that holds ``documents``,
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, secrets, token_files, url_filter
+from logtide.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, secrets, token_files, url_filter, vector_index
+from logtide.llm.tokens import default_tokenizer
 from logtide.session import new_work_folder
 
 # Example policy: block a top-level domain, with exceptions for one site and for one language.
@@ -23,11 +22,6 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer() -> str:
-    """The tokenizer file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, winning rule and verdict of every page's URL under the example policy."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
@@ -71,7 +65,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in the packed training sequences, and a checksum of its ids."""
-    packed = packing.pack_documents(_table(spark, folder, "documents"), _tokenizer())
+    packed = packing.pack_documents(_table(spark, folder, "documents"), default_tokenizer())
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id",
                          "offset")
 
@@ -79,5 +73,20 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as compressed token files, read them back, and give each document's place and checksum."""
     path = new_work_folder(spark, "token-files")
-    token_files.write_token_files(_table(spark, folder, "documents"), path, _tokenizer())
+    token_files.write_token_files(_table(spark, folder, "documents"), path, default_tokenizer())
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, by models learned from four fifths of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    model = language_id.train(language_id.training_sample(documents.where(~held_out)))
+    judged = language_id.identify_languages(documents, model)
+    return judged.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, by cosine."""
+    vectors = _table(spark, folder, "embeddings")
+    return vector_index.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))

@@ -18,6 +18,11 @@ _CROSSING = re.compile(r" \s")
 _SPECIAL = "<|"
 
 
+def default_tokenizer() -> str:
+    """The byte-level BPE file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
