@@ -1,11 +1,11 @@
 """Remove repeated and nearly repeated lines across documents.
 
-Lines are compared by the sets of their character shingles. Equal lines are
-merged first. Of each remaining line the shingle hashes are sorted; their range is
-divided into bands, and the smallest hashes of a band form a key, so that lines
-of a Jaccard similarity of 0.8 share at least one key with high probability.
-Lines that share a key are compared exactly, and of every connected group of
-similar lines one occurrence stays. Everything runs as built-in expressions.
+Lines are compared by the sets of their character shingles, taken from their UTF-8
+form. Equal lines are merged first. Of each remaining line the smallest shingle
+hashes are its signature; the signature is dealt into bands by the hashes' last
+bits, and lines of a Jaccard similarity of 0.8 share at least one band with high
+probability. Lines that share a band are compared exactly, and of every connected
+group of similar lines one occurrence stays. Everything runs as built-in expressions.
 """
 
 from __future__ import annotations
@@ -14,63 +14,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.links import similar_groups
-from logtide.llm.work import materialize
+from logtide.llm.work import materialize, small
 
 SHINGLE = 6
 SIMILARITY = 0.8
-# Bands of the hash range (a power of two) and hashes a key takes from each.
-BANDS_LOG2, ROWS = 3, 4
+SIGNATURE, BANDS = 32, 8
+SKETCH = 128
+# Of 128 smallest hashes, lines of a similarity of 0.8 share 114 on average; three standard deviations less are 11 fewer.
+SLACK = 11
 
 
 def shingle_hashes(line: str) -> str:
-    """SQL: hashes of all shingles of a string column; a shorter line is one shingle. Characters are UTF-16 units."""
-    return f"""transform(array(encode({line}, 'UTF-16BE')), units -> transform(
-        sequence(0, greatest(octet_length(units) div 2 - {SHINGLE}, 0)),
-        i -> xxhash64(substring(units, 2 * i + 1, {2 * SHINGLE}))))[0]"""
+    """SQL: ascending hashes of all shingles of a string column; a shorter line is one shingle."""
+    return f"""sort_array(transform(array(cast({line} as binary)), bytes -> transform(
+        sequence(1, greatest(octet_length(bytes) - {SHINGLE - 1}, 1)),
+        i -> xxhash64(substring(bytes, i, {SHINGLE}))))[0])"""
 
 
-def _band_keys(hashes: str) -> str:
-    """SQL: a key from the smallest hashes of each band of an ascending array of different hashes."""
-    shift = 64 - BANDS_LOG2
-    after = ", ".join(f"if(shiftright(get(low, i + {k}), {shift}) = shiftright(h, {shift}), get(low, i + {k}), null)"
-                      for k in range(1, ROWS))
-    return f"""transform(array(filter({hashes}, (h, i) -> i < {ROWS}
-            or shiftright(get({hashes}, i - {ROWS}), {shift}) != shiftright(h, {shift}))), low ->
-        filter(transform(low, (h, i) -> if(i = 0 or shiftright(get(low, i - 1), {shift}) != shiftright(h, {shift}),
-                                           xxhash64(h, {after}), null)), key -> key is not null))[0]"""
+def _band_keys(line: str) -> str:
+    """SQL: a key for every band of a line's signature that is not empty."""
+    return f"""transform(array(slice({shingle_hashes(line)}, 1, {SIGNATURE})), low -> filter(transform(
+        sequence(0, {BANDS - 1}), band -> filter(low, h -> (h & {BANDS - 1}) = band)), x -> size(x) > 0))[0]"""
 
 
-def _verified(lines: DataFrame):
-    """A function that keeps the pairs ``a, b`` of line ids whose shingle sets are similar."""
+def _groups(lines: DataFrame) -> DataFrame:
+    """``id, group`` of the stored ``lines`` (``id``, ``line``, ``keys``) that resemble another one."""
+    buckets = lines.select("id", F.explode("keys").alias("key"))
+
+    def texts(ids: DataFrame) -> DataFrame:
+        return lines.select("id", "line").join(small(ids), "id")
+
+    def sketches(ids: DataFrame) -> DataFrame:
+        return texts(ids).selectExpr("id", f"slice(array_distinct({shingle_hashes('line')}), 1, {SKETCH}) as sketch")
+
     def verify(pairs: DataFrame) -> DataFrame:
-        texts = lines.select("id", "line")
-        both = (pairs.join(texts.toDF("a", "line_a"), "a").join(texts.toDF("b", "line_b"), "b")
-                .selectExpr("a", "b", f"array_distinct({shingle_hashes('line_a')}) as x",
-                            f"array_distinct({shingle_hashes('line_b')}) as y")
+        ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-ids")
+        sets = materialize(texts(ids).selectExpr("id", f"array_distinct({shingle_hashes('line')}) as shingles"), "lines-sets")
+        both = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
                 .selectExpr("a", "b", "size(x) + size(y) as total", "size(array_intersect(x, y)) as shared"))
         return both.where(f"shared >= {SIMILARITY} * (total - shared)").select("a", "b")
-    return verify
+
+    share = SIMILARITY / (1 + SIMILARITY)
+    close = f"""size(array_intersect(sketch, other_sketch)) >= {share} * (size(sketch) + size(other_sketch))
+                - if(greatest(size(sketch), size(other_sketch)) = {SKETCH}, {SLACK}, 0)"""
+    return similar_groups(buckets, verify, sketches, close)
 
 
 def _classes(numbered: DataFrame) -> DataFrame:
     """``row_id, doc_id, line_no, first, kept`` for every line of ``row_id, doc_id, text``; ``first`` is what stays."""
     split = numbered.select("row_id", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    placed = materialize(split.select("row_id", "doc_id", "line_no", F.when(
-        F.length(F.trim("line")) > 0, F.unhex(F.md5("line"))).alias("digest")), "lines-placed")
-    lines = (split.where("length(trim(line)) > 0").groupBy("line").agg(F.count("*").alias("copies"))
-             .withColumn("hashes", F.expr(f"sort_array(array_distinct({shingle_hashes('line')}))"))
-             .selectExpr("monotonically_increasing_id() as id", "unhex(md5(line)) as digest", "line", "copies",
-                         "size(hashes) as size", f"{_band_keys('hashes')} as keys"))
-    lines = materialize(lines, "lines-different")
-    buckets = lines.select(F.explode("keys").alias("key"), "id", "size")
-    groups = similar_groups(buckets, _verified(lines), SIMILARITY)
-    merged = lines.select("id", "digest", "copies").join(groups, "id", "left").where("copies > 1 or `group` is not null")
-    merged = materialize(merged.select("digest", F.coalesce("group", "id").alias("group")), "lines-merged")
-    repeated = materialize(placed.join(merged, "digest"), "lines-repeated")
-    first = materialize(repeated.groupBy("group").agg(F.min(F.struct("doc_id", "line_no", "row_id")).alias("first")),
-                        "lines-first")
-    kept = repeated.join(first, "group").select("row_id", "line_no", "first")
-    return placed.join(kept, ["row_id", "line_no"], "left").select(
+    filled = F.length(F.trim("line")) > 0
+    digest = [F.when(filled, F.xxhash64("line")).alias("digest"), F.xxhash64(F.lit(1), "line").alias("more")]
+    placed = materialize(split.select("row_id", "doc_id", "line_no", *digest), "lines-placed")
+    different = split.where(filled).groupBy("line").agg(F.count("*").alias("copies"))
+    lines = materialize(different.select(
+        F.monotonically_increasing_id().alias("id"), *digest, "line", "copies",
+        F.transform(F.expr(_band_keys("line")), lambda band: F.xxhash64(band)).alias("keys")), "lines-different")
+    groups = materialize(_groups(lines), "lines-groups")
+    merged = (lines.select("id", "digest", "more", "copies").join(small(groups), "id", "left")
+              .where("copies > 1 or `group` is not null"))
+    merged = materialize(merged.select("digest", "more", F.coalesce("group", "id").alias("group")), "lines-merged")
+    first = materialize(placed.join(small(merged), ["digest", "more"]).groupBy("group").agg(
+        F.min(F.struct("doc_id", "line_no", "row_id")).alias("first")), "lines-first")
+    stays = materialize(merged.join(small(first), "group").select("digest", "more", "first"), "lines-stay")
+    return placed.join(small(stays), ["digest", "more"], "left").select(
         "row_id", "doc_id", "line_no", "first",
         F.expr("first is null or (first.row_id = row_id and first.line_no = line_no)").alias("kept"))
 

@@ -4,8 +4,8 @@ Comparing all members of a bucket with each other would explode on large groups
 of near copies. Instead every member is first compared with the smallest member
 only, and the verified links are merged into groups. What is left to compare
 are members of one bucket that still lie in different groups; within a group no
-further link can change anything. So no link between groups is missed, and a
-group of any size costs one comparison per member and bucket.
+further link can change anything. Of those, sketches rule out the pairs that are far
+from similar before any text is fetched.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.work import materialize
+from logtide.llm.work import materialize, small
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -55,29 +55,31 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("id"), F.col("b").alias("group")).distinct())
 
 
-def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], least_ratio: float) -> DataFrame:
+def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
+                   sketches: Callable[[DataFrame], DataFrame], close: str) -> DataFrame:
     """``id, group`` of all items linked to another one.
 
-    ``buckets`` has ``key, id, size``; items that share a key are candidates, and
-    ``verify`` keeps the similar ones of a table of pairs ``a, b``. Sizes of similar
-    items differ by ``least_ratio`` at most.
+    ``buckets`` has ``key`` and ``id``; items that share a key are candidates.
+    ``verify`` keeps the similar ones of a table of pairs ``a, b``. ``sketches`` gives
+    ``id, sketch`` for a table of ids, and ``close`` is a condition on ``sketch`` and
+    ``other_sketch`` that similar items fulfil.
     """
-    first = materialize(buckets.groupBy("key").agg(F.min(F.struct("id", "size")).alias("first"), F.count("*").alias("n"))
+    first = materialize(buckets.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
                         .where("n > 1").select("key", "first"), "similar-first")
-    fits = f"least(size, other_size) >= {least_ratio} * greatest(size, other_size)"
-    tried = materialize(
-        buckets.join(first, "key").where("id != first.id").withColumn("other_size", F.col("first.size")).where(fits)
-        .select(F.col("id").alias("a"), F.col("first.id").alias("b")).distinct(), "similar-tried")
+    shared = materialize(buckets.select("key", "id").join(small(first), "key"), "similar-shared")
+    tried = materialize(shared.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
+                        "similar-tried")
     links = materialize(verify(tried), "similar-links")
-    groups = connected_groups(links)
+    groups = materialize(connected_groups(links), "similar-groups")
 
-    placed = buckets.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    placed = shared.select("key", "id").join(small(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
     open_keys = materialize(placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                             .where("low != high").select("key"), "similar-open")
-    rest = materialize(placed.join(open_keys, "key").select("key", "id", "size", "group"), "similar-rest")
-    other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "size", "group")])
-    again = (rest.join(other, "key").where(F.expr(f"`group` > other_group and {fits}"))
-             .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
-             .join(tried, ["a", "b"], "left_anti"))
+    rest = materialize(placed.join(small(open_keys), "key"), "similar-rest")
+    known = materialize(sketches(materialize(rest.select("id").distinct(), "similar-ids")), "similar-sketches")
+    rest = materialize(rest.join(known, "id").select("key", "id", "group", "sketch"), "similar-rest")
+    other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "sketch")])
+    again = (rest.join(other, "key").where(F.expr(f"`group` > other_group and {close}"))
+             .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct())
     more = materialize(verify(materialize(again, "similar-tried")), "similar-links")
     return connected_groups(links.unionByName(more)) if more.head(1) else groups

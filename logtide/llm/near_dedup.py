@@ -23,10 +23,14 @@ from pyspark.sql import functions as F
 
 from logtide.llm.links import similar_groups
 from logtide.llm.shingles import counted, mix, text_shingles
-from logtide.llm.work import materialize, small_batches
+from logtide.llm.work import materialize, small, small_batches
 
 SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
+# A sketch keeps four bits of each register, sixteen registers to a number. Of 126 registers, texts of a
+# similarity of 0.8 differ in 24 on average; 37 are three standard deviations more.
+SKETCH = -(-BANDS * ROWS // 16)
+MOST_DIFFERENT = 37
 
 
 def signatures(text: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: int, registers: int) -> np.ndarray:
@@ -69,6 +73,9 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         keys = np.zeros((len(rows), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
         for r in range(ROWS):
             keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bits[:, :, r])
+        lanes = np.zeros((len(rows), 16 * SKETCH), np.uint64)
+        lanes[:, :BANDS * ROWS] = mix(bits.reshape(len(rows), -1)) & np.uint64(15)
+        sketch = np.bitwise_or.reduce(lanes.reshape(len(rows), SKETCH, 16) << np.arange(0, 64, 4, dtype=np.uint64), axis=2)
         # Two sums over the counted shingles tell equal multisets.
         sums = [np.zeros(len(rows), np.uint64) for _ in range(2)]
         for k, total in enumerate(sums):
@@ -76,7 +83,16 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({
             "row_id": rows["row_id"], "doc_id": rows["doc_id"],
             "size": np.bincount(text, count, len(rows)).astype(np.int64),
-            "content": [a.tobytes() for a in np.stack(sums, axis=1)], "keys": list(keys.view(np.int64))})
+            "content": [a.tobytes() for a in np.stack(sums, axis=1)], "keys": list(keys.view(np.int64)),
+            "sketch": list(sketch.view(np.int64))})
+
+
+def _close() -> str:
+    """SQL: few enough registers differ between ``sketch`` and ``other_sketch``."""
+    def lanes(i: int) -> str:
+        x = f"(get(sketch, {i}) ^ get(other_sketch, {i}))"
+        return f"bit_count(({x} | {x} >>> 1 | {x} >>> 2 | {x} >>> 3) & {0x1111111111111111}L)"
+    return f"{' + '.join(lanes(i) for i in range(SKETCH))} <= {MOST_DIFFERENT}"
 
 
 def _overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -99,21 +115,23 @@ def _groups(numbered: DataFrame) -> DataFrame:
     texts = numbered.select("row_id", "doc_id", "text")
     kind = texts.schema["doc_id"].dataType.simpleString()
     signed = materialize(texts.mapInPandas(
-        _sign, f"row_id long, doc_id {kind}, size long, content binary, keys array<long>"), "near-signed")
+        _sign, f"row_id long, doc_id {kind}, size long, content binary, keys array<long>,"
+              " sketch array<long>"), "near-signed")
     # Equal multisets are merged before any comparison.
     different = materialize(signed.groupBy("content", "size").agg(
-        F.min("row_id").alias("id"), F.min(F.struct("doc_id", "row_id")).alias("first"), F.first("keys").alias("keys")),
+        F.min("row_id").alias("id"), F.min(F.struct("doc_id", "row_id")).alias("first"), F.first("keys").alias("keys"), F.first("sketch").alias("sketch")),
         "near-different")
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
-        found = materialize(texts.join(ids, "row_id").select("row_id", "text"), "near-texts")
+        ids = materialize(ids, "near-ids")
+        found = materialize(texts.join(small(ids), "row_id").select("row_id", "text"), "near-texts")
         both = (pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
                 .select("a", "b", "text_a", "text_b"))
         return both.mapInPandas(_overlap, "a long, b long")
 
-    buckets = different.where("size > 0").select(F.explode("keys").alias("key"), "id", "size")
-    groups = similar_groups(buckets, verify, SIMILARITY)
+    buckets = different.where("size > 0").select(F.explode("keys").alias("key"), "id")
+    groups = similar_groups(buckets, verify, lambda ids: different.select("id", "sketch").join(small(ids), "id"), _close())
     named = materialize(different.select("id", "content", "size", "first").join(groups, "id", "left").withColumn(
         "group", F.coalesce("group", "id")), "near-named")
     heads = materialize(named.groupBy("group").agg(F.min("first").alias("head")), "near-heads")

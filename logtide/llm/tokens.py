@@ -1,8 +1,9 @@
 """Encode texts with a tokenizer of the ``tokenizers`` library, remembering its words.
 
-Byte-level BPE never joins a space to the letter before it, so a text can be cut
-before every space that a non-space follows, and the parts be encoded one by one.
-Most parts have been seen before; only new ones go to the tokenizer.
+Byte-level BPE never joins a space to what stands before it, and encodes a run of
+letters, with the space before it, on its own. So texts are cut at their spaces, and
+what is more than a word is cut again into words and what lies between them;
+only parts that were not seen before go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ import re
 
 import numpy as np
 
-MOST_REMEMBERED = 400_000
+MOST_REMEMBERED = 1_200_000
 _CROSSING = re.compile(r" \s")
-_SPECIAL = "<|"
+_LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
+_WORD = re.compile(f"( ?[{_LATIN}]+)")
+# Where the cut into words could go wrong: other scripts, and apostrophes before letters.
+_WHOLE = re.compile(f"[^\\x00-ɏ‐-‧]|'[{_LATIN}]")
 
 
 def default_tokenizer() -> str:
@@ -23,6 +27,18 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def _parts(text: str) -> list[str]:
+    """What lies between words and the words, in turn."""
+    if _WHOLE.search(text):
+        return [text]
+    parts = _WORD.split(text)
+    for i in range(0, len(parts) - 1, 2):
+        # White space is cut differently before a letter than at the end of a text.
+        if parts[i] and parts[i + 1][0] != " ":
+            parts[i] += "a"
+    return parts
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
@@ -31,28 +47,49 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of what stood between two spaces, with the space before it
+        self.newline = int.from_bytes(self._ids(["\n"])[0], "little")
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        """Ids of runs of letters in one call: line feeds between them keep them apart."""
+        if not words:
+            return []
+        ids = self._ids(["\n".join(words)])[0]
+        ends = (np.flatnonzero(np.frombuffer(ids, "<u4") == self.newline) * 4).tolist()
+        return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)])]
+
+    def _composed(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts by way of their parts."""
+        cut = [_parts(t) for t in texts]
+        parts = set().union(*cut)
+        known = {p: self.known[p[1:]] for p in parts if p[:1] == " " and p[1:].isalpha() and p[1:] in self.known}
+        new = parts.difference(known)
+        words = [p for p in new if p.lstrip(" ").isalpha() and p[:2] != "  "]
+        known.update(zip(words, self._word_ids(words)))
+        self.known.update((p[1:], known[p]) for p in words if p[0] == " ")
+        others = list(new.difference(words))
+        known.update((p, ids[:-4] if p[-1:] == "a" and not p[:-1].isalpha() and not _WHOLE.search(p) else ids)
+                     for p, ids in zip(others, self._ids(others)))
+        return [b"".join([known[p] for p in parts]) for parts in cut]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        whole = [bool(_CROSSING.search(t)) or _SPECIAL in t for t in texts]
-        words = [[] if w else t.split(" ") for t, w in zip(texts, whole)]
-        known = self.known
-        if len(known) > MOST_REMEMBERED:
-            known.clear()
-        new = {w for parts in words for w in parts[1:] if w not in known}
-        new.discard("")
-        listed = list(new)
-        known.update(zip(listed, self._ids([f" {w}" for w in listed])))
-        known[""] = self._ids([" "])[0]  # a space at the very end
-        whole_ids = iter(self._ids([t for t, w in zip(texts, whole) if w]))
-        first_ids = iter(self._ids([parts[0] for parts, w in zip(words, whole) if not w]))
-        return [next(whole_ids) if w else next(first_ids) + b"".join([known[p] for p in parts[1:]])
-                for parts, w in zip(words, whole)]
+        cut = [None if _CROSSING.search(t) else t.split(" ") for t in texts]
+        whole = iter(self._ids([t for t, pieces in zip(texts, cut) if pieces is None]))
+        first = iter(self._composed([pieces.pop(0) for pieces in cut if pieces]))
+        if len(self.known) > MOST_REMEMBERED:
+            self.known.clear()
+        new = set().union(*filter(None, cut)).difference(self.known)
+        words = [p for p in new if p.isalpha()]
+        self.known.update(zip(words, self._word_ids([f" {w}" for w in words])))
+        others = list(new.difference(words))
+        self.known.update(zip(others, self._composed([f" {p}" for p in others])))
+        known = self.known.__getitem__
+        return [next(whole) if pieces is None else next(first) + b"".join(map(known, pieces)) for pieces in cut]
 
 
 @functools.cache

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtide.session import new_work_folder
 
@@ -21,6 +22,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def small(table: DataFrame, rows: int = 500_000) -> DataFrame:
+    """A stored table of narrow rows, marked for broadcast if it has no more than ``rows``; else joined by shuffling."""
+    return F.broadcast(table) if table.count() <= rows else table
+
+
 def small_batches(spark: SparkSession, rows: int = 500) -> None:
     """Bound the texts that one Arrow batch hands to a Python worker at a time."""
     spark.conf.set(ARROW_ROWS, str(rows))
