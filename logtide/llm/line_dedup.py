@@ -2,8 +2,8 @@
 
 Lines are compared by the sets of their character shingles, taken from their UTF-8
 form. Equal lines are merged first. Of each remaining line the smallest shingle
-hashes are its signature; the signature is dealt into bands by the hashes' last
-bits, and lines of a Jaccard similarity of 0.8 share at least one band with high
+hashes are dealt into bands by their last bits, the four smallest of each band form
+a key, and lines of a Jaccard similarity of 0.8 share at least one key with high
 probability. Lines that share a band are compared exactly, and of every connected
 group of similar lines one occurrence stays. Everything runs as built-in expressions.
 """
@@ -18,7 +18,7 @@ from logtide.llm.work import materialize, small
 
 SHINGLE = 6
 SIMILARITY = 0.8
-SIGNATURE, BANDS = 32, 8
+SMALLEST, BAND_BITS, ROWS = 64, 3, 4
 SKETCH = 128
 # Of 128 smallest hashes, lines of a similarity of 0.8 share 114 on average; three standard deviations less are 11 fewer.
 SLACK = 11
@@ -32,9 +32,18 @@ def shingle_hashes(line: str) -> str:
 
 
 def _band_keys(line: str) -> str:
-    """SQL: a key for every band of a line's signature that is not empty."""
-    return f"""transform(array(slice({shingle_hashes(line)}, 1, {SIGNATURE})), low -> filter(transform(
-        sequence(0, {BANDS - 1}), band -> filter(low, h -> (h & {BANDS - 1}) = band)), x -> size(x) > 0))[0]"""
+    """SQL: a key for every band that holds any of a line's smallest shingle hashes."""
+    keep = 64 - BAND_BITS
+    # The band moves to the front of each hash, so that sorting brings a band together.
+    banded = f"""sort_array(transform(slice({shingle_hashes(line)}, 1, {SMALLEST}),
+        h -> shiftleft(h, {keep}) | shiftrightunsigned(h, {BAND_BITS})))"""
+    few = f"""transform(array({banded}), x -> filter(x, (h, i) -> i < {ROWS}
+        or shiftright(get(x, i - {ROWS}), {keep}) != shiftright(h, {keep})))[0]"""
+    row = ", ".join(f"if(shiftright(get(x, i + {k}), {keep}) = shiftright(h, {keep}), get(x, i + {k}), null)"
+                    for k in range(1, ROWS))
+    return f"""transform(array({few}), x -> filter(transform(x, (h, i) ->
+        if(i > 0 and shiftright(get(x, i - 1), {keep}) = shiftright(h, {keep}), null, xxhash64(h, {row}))),
+        key -> key is not null))[0]"""
 
 
 def _groups(lines: DataFrame) -> DataFrame:
@@ -69,7 +78,7 @@ def _classes(numbered: DataFrame) -> DataFrame:
     different = split.where(filled).groupBy("line").agg(F.count("*").alias("copies"))
     lines = materialize(different.select(
         F.monotonically_increasing_id().alias("id"), *digest, "line", "copies",
-        F.transform(F.expr(_band_keys("line")), lambda band: F.xxhash64(band)).alias("keys")), "lines-different")
+        F.expr(_band_keys("line")).alias("keys")), "lines-different")
     groups = materialize(_groups(lines), "lines-groups")
     merged = (lines.select("id", "digest", "more", "copies").join(small(groups), "id", "left")
               .where("copies > 1 or `group` is not null"))
