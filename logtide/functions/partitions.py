@@ -124,3 +124,15 @@ def parse_hour(text: str) -> Hour:
     text = text.strip().replace(" ", "T")
     stamp = dt.datetime.strptime(text[:13], "%Y-%m-%dT%H")
     return hour_of(stamp)
+
+
+def utc_range(df: DataFrame, instant: Column) -> tuple[dt.datetime, dt.datetime] | None:
+    """Earliest and latest value of a timestamp column as UTC datetimes, None without any.
+
+    They are fetched as numbers: Python would read timestamps in the local time zone.
+    """
+    low, high = df.agg(F.unix_micros(F.min(instant)), F.unix_micros(F.max(instant))).first()
+    if low is None:
+        return None
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    return epoch + dt.timedelta(microseconds=low), epoch + dt.timedelta(microseconds=high)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.parsing import date_and_clock, percent_decode
-from logtide.functions.partitions import partition_hour_start
+from logtide.functions.partitions import partition_hour_start, utc_range
 from logtide.operators.quantiles import quantiles
 from logtide.schemas import DAY_COLUMNS, HOUR_COLUMNS
 
@@ -189,14 +189,7 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
 
 def hour_range(counts: DataFrame) -> tuple[dt.datetime, dt.datetime] | None:
     """Earliest and latest partition hour over all hosts (one small aggregate)."""
-    row = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return None
-    return _utc(row["lo"]), _utc(row["hi"])
-
-
-def _utc(value: dt.datetime) -> dt.datetime:
-    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)
+    return utc_range(counts, F.col("hour_start"))
 
 
 def traffic_anomalies(rows: DataFrame, history_hours: int = 24, threshold: float = 3.0) -> DataFrame:
@@ -219,13 +212,14 @@ def traffic_anomalies(rows: DataFrame, history_hours: int = 24, threshold: float
     first_full = bounds[0] + dt.timedelta(hours=n)
     secs = F.unix_seconds("hour_start")
     w = Window.partitionBy("host").orderBy(secs).rangeBetween(-3600 * n, -3600)
-    y = F.col("requests").cast("double")
+    # Whole numbers throughout: equal counts must give a deviation of exactly 0.
+    y = F.col("requests").cast("decimal(18,0)")
     stats = counts.select(
         "host", *HOUR_COLUMNS, "requests", "hour_start",
-        F.coalesce(F.sum(y).over(w), F.lit(0.0)).alias("__s"),
-        F.coalesce(F.sum(y * y).over(w), F.lit(0.0)).alias("__ss"))
-    mean = F.col("__s") / n
-    var = (F.col("__ss") - F.col("__s") * F.col("__s") / n) / (n - 1)
+        F.coalesce(F.sum(y).over(w), F.lit(0)).cast("decimal(18,0)").alias("__s"),
+        F.coalesce(F.sum(y * y).over(w), F.lit(0)).cast("decimal(35,0)").alias("__ss"))
+    mean = F.col("__s").cast("double") / n
+    var = (F.col("__ss") * F.lit(n).cast("decimal(3,0)") - F.col("__s") * F.col("__s")).cast("double") / (n * (n - 1))
     out = stats.where(F.col("hour_start") >= F.lit(first_full)).select(
         "host", *HOUR_COLUMNS, "requests", mean.alias("baseline_mean"),
         F.sqrt(F.greatest(var, F.lit(0.0))).alias("baseline_stddev"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.parsing import base_name
-from logtide.functions.partitions import hour_start_col
+from logtide.functions.partitions import hour_start_col, utc_range
 
 # Table roots (relative to their bucket) and the table each one holds.
 TABLE_ROOTS = {
@@ -128,12 +128,10 @@ def partition_gaps(objects: DataFrame) -> DataFrame:
     present = (partition_objects(objects).where(F.col("table_name").isin(*RAW_TABLES))
                .select("table_name", "year", "month", "day", "hour").distinct())
     start = F.try_to_timestamp(F.concat_ws("-", "year", "month", "day", "hour"), F.lit("yyyy-MM-dd-HH"))
-    bounds = present.agg(F.min(start).alias("lo"), F.max(start).alias("hi")).first()
-    empty = "table_name string, year string, month string, day string, hour string"
-    if bounds is None or bounds["lo"] is None:
-        return spark.createDataFrame([], empty)
-    lo = _utc(bounds["lo"])
-    hi = _utc(bounds["hi"])
+    bounds = utc_range(present, start)
+    if bounds is None:
+        return spark.createDataFrame([], "table_name string, year string, month string, day string, hour string")
+    lo, hi = bounds
     n = int((hi - lo).total_seconds() // 3600) + 1
     hours = spark.range(n).select(
         F.timestamp_add("HOUR", F.col("id"), F.lit(lo)).alias("ts"))
@@ -144,14 +142,6 @@ def partition_gaps(objects: DataFrame) -> DataFrame:
     return grid.join(present, ["table_name", "year", "month", "day", "hour"], "left_anti")
 
 
-def _utc(value: dt.datetime) -> dt.datetime:
-    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value.astimezone(dt.timezone.utc)
-
-
-_TIER = {"raw": "raw", "search": "search", "trail": "search", "aggregated": "aggregated", "digest": "digest"}
-_DATE_DIR = r"^[^/]*/[^/]*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
-
-
 def storage_by_tier(objects: DataFrame) -> DataFrame:
     """Objects and bytes per bucket, log family, tier and day of the key's date directories."""
     key = F.col("object_key")

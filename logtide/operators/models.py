@@ -1,8 +1,8 @@
 """Learned scores over the lake: automated CDN clients, unusual identities, request forecasts.
 
 All three learn from the data with Spark alone: features are built with
-aggregations, models are fitted with Spark ML or closed-form statistics
-computed by ``groupBy``, and scoring is a distributed projection.
+aggregations, models are fitted from sums over all rows, and scoring is a
+distributed projection of plain column arithmetic.
 
 - ``bot_scores``: behavioural features per client address; clients whose
   user agent declares automation (crawler, bot, script, probe, command-line
@@ -11,7 +11,8 @@ computed by ``groupBy``, and scoring is a distributed projection.
   every client, including automated clients that pretend to be browsers.
 - ``anomalous_principals``: each identity's daily activity profile is
   compared with its own history (mean and deviation of each feature over
-  its earlier days); the score is the root mean square of the z-scores.
+  its earlier days), or with all identities while it has too little of its own;
+  the score is the root mean square of the z-scores.
 - ``request_forecast``: per host, a level (mean of the last seven days)
   times hour-of-day and day-of-week profiles learned from the whole
   history, for the 24 hours after the input ends.
@@ -21,16 +22,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.parsing import date_and_clock
-from logtide.functions.partitions import partition_hour_start
+from logtide.functions.partitions import partition_hour_start, utc_range
 from logtide.schemas import DAY_COLUMNS
+from logtide.session import new_work_folder
 
 # User agent words that declare an automated client (matched case-insensitively).
 AUTOMATION_WORDS = ["bot", "crawler", "spider", "curl", "wget", "python", "probe", "scanner", "http-client",
@@ -75,24 +74,61 @@ def client_features(rows: DataFrame) -> DataFrame:
     ).na.fill(0.0, BOT_FEATURES)
 
 
+def _probability(values: list[Column], weights: np.ndarray) -> Column:
+    """Logistic model: ``weights`` are those of the values, then the intercept."""
+    total = F.lit(float(weights[-1]))
+    for value, weight in zip(values, weights):
+        total = total + value * float(weight)
+    return 1 / (1 + F.exp(-total))
+
+
+def fit_logistic(rows: DataFrame, names: list[str], label: str, penalty: float = 0.01, steps: int = 8) -> np.ndarray:
+    """Weights of the named columns, then the intercept, for the probability of ``label`` being 1.
+
+    Newton's method: each step sums the gradient and the curvature over all rows
+    in one aggregation and solves a system as large as the number of columns.
+    """
+    values = [F.col(n) for n in names]
+    ones = [*values, F.lit(1.0)]
+    size = len(ones)
+    pairs = [(i, j) for i in range(size) for j in range(i, size)]
+    weights = np.zeros(size)
+    for _ in range(steps):
+        scored = rows.withColumn("__p", _probability(values, weights))
+        error, spread = F.col("__p") - F.col(label), F.col("__p") * (1 - F.col("__p"))
+        sums = scored.agg(F.count(F.lit(1)).cast("double"), *[F.sum(error * x) for x in ones],
+                          *[F.sum(spread * ones[i] * ones[j]) for i, j in pairs]).first()
+        held = np.full(size, penalty)
+        held[-1] = 0.0  # the intercept is free
+        gradient = np.array(sums[1:size + 1]) / sums[0] + held * weights
+        curvature = np.zeros((size, size))
+        for (i, j), value in zip(pairs, sums[size + 1:]):
+            curvature[i, j] = curvature[j, i] = value / sums[0]
+        change = np.linalg.solve(curvature + np.diag(held + 1e-9), gradient)
+        weights = weights - change
+        if np.abs(change).max() < 1e-6:
+            break
+    return weights
+
+
 def bot_scores(rows: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Probability that each client is automated, from a model fitted on the traffic itself."""
-    features = client_features(rows)
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=BOT_FEATURES, outputCol="raw_features"),
-        StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.01),
-    ])
-    labels = features.agg(F.countDistinct("label")).first()[0]
-    if labels < 2:
-        return features.select("requestip", "requests", F.col("label").alias("bot_score"),
-                               (F.col("label") >= threshold).alias("is_bot"),
-                               (F.col("label") == 1.0).alias("declared_automation"))
-    model = pipeline.fit(features)
-    scored = model.transform(features)
-    p = vector_to_array("probability")[1]
-    return scored.select("requestip", "requests", p.alias("bot_score"), (p >= threshold).alias("is_bot"),
-                         (F.col("label") == 1.0).alias("declared_automation"))
+    """Probability that each client is automated, from a model fitted on the traffic itself.
+
+    If all clients or none declare automation there is nothing to learn from, and
+    ``bot_score`` and ``is_bot`` are null.
+    """
+    spark, path = rows.sparkSession, new_work_folder(rows.sparkSession, "client-features")
+    client_features(rows).write.parquet(path)  # read once per fitting step
+    features = spark.read.parquet(path)
+    about = features.agg(F.count_distinct("label"), *[f(c) for c in BOT_FEATURES for f in (F.avg, F.stddev_pop)]).first()
+    declared = (F.col("label") == 1.0).alias("declared_automation")
+    if about[0] < 2:
+        return features.select("requestip", "requests", F.lit(None).cast("double").alias("bot_score"),
+                               F.lit(None).cast("boolean").alias("is_bot"), declared)
+    scaled = features.select("requestip", "requests", "label", *[
+        ((F.col(c) - about[1 + 2 * i]) / (about[2 + 2 * i] or 1.0)).alias(c) for i, c in enumerate(BOT_FEATURES)])
+    p = _probability([F.col(c) for c in BOT_FEATURES], fit_logistic(scaled, BOT_FEATURES, "label"))
+    return scaled.select("requestip", "requests", p.alias("bot_score"), (p >= threshold).alias("is_bot"), declared)
 
 
 PRINCIPAL_FEATURES = ["calls", "actions", "failures", "source_ips", "regions", "writes"]
@@ -103,11 +139,11 @@ def anomalous_principals(rows: DataFrame, min_history_days: int = 3) -> DataFram
 
     Features per identity and day: calls, distinct actions, failures,
     distinct source addresses, distinct regions and state-changing calls (log
-    scaled). For each day with at least ``min_history_days`` earlier days, z
-    is the distance from the mean of the earlier days in units of their
-    standard deviation (at least 1, so flat histories do not explode); the
-    score is the root mean square of the six z values, with the feature that
-    contributes most.
+    scaled). z is the distance from the mean of the identity's earlier days in
+    units of their standard deviation (at least 1, so flat histories do not
+    explode); with fewer than ``min_history_days`` earlier days, from the mean of
+    all identities' days instead. The score is the root mean square of the six z
+    values, with the feature that contributes most.
     """
     principal = F.col("useridentity.arn")
     daily = rows.where(principal.isNotNull()).groupBy(principal.alias("principal"), *DAY_COLUMNS).agg(
@@ -124,9 +160,13 @@ def anomalous_principals(rows: DataFrame, min_history_days: int = 3) -> DataFram
         *[F.col(c) for c in PRINCIPAL_FEATURES],
         *[F.avg(c).over(history).alias(f"{c}_mean") for c in PRINCIPAL_FEATURES],
         *[F.stddev_samp(c).over(history).alias(f"{c}_sd") for c in PRINCIPAL_FEATURES])
-    z = {c: (F.col(c) - F.col(f"{c}_mean")) / F.greatest(F.coalesce(F.col(f"{c}_sd"), F.lit(0.0)), F.lit(1.0))
+    overall = logged.agg(*[f(c).alias(f"{c}_{n}") for c in PRINCIPAL_FEATURES
+                           for n, f in (("mean", F.avg), ("sd", F.stddev_samp))]).first().asDict()
+    known = F.col("history_days") >= min_history_days
+    usual = {n: F.when(known, F.col(n)).otherwise(F.lit(value).cast("double")) for n, value in overall.items()}
+    z = {c: (F.col(c) - usual[f"{c}_mean"]) / F.greatest(F.coalesce(usual[f"{c}_sd"], F.lit(0.0)), F.lit(1.0))
          for c in PRINCIPAL_FEATURES}
-    scored = stats.where(F.col("history_days") >= min_history_days).select(
+    scored = stats.select(
         "principal", *DAY_COLUMNS, "history_days", *[z[c].alias(f"z_{c}") for c in PRINCIPAL_FEATURES])
     score = F.sqrt(sum(F.col(f"z_{c}") * F.col(f"z_{c}") for c in PRINCIPAL_FEATURES) / len(PRINCIPAL_FEATURES))
     largest = F.array_max(F.array(*[F.struct(F.abs(F.col(f"z_{c}")).alias("v"), F.lit(c).alias("f"))
@@ -147,10 +187,10 @@ def request_forecast(rows: DataFrame, horizon_hours: int = 24, level_days: int =
     spark = rows.sparkSession
     counts = (rows.where(F.col("host").isNotNull()).groupBy("host", "year", "month", "day", "hour")
               .agg(F.count(F.lit(1)).alias("requests")).withColumn("ts", partition_hour_start()))
-    bounds = counts.agg(F.min("ts"), F.max("ts")).first()
-    if bounds is None or bounds[0] is None:
+    bounds = utc_range(counts, F.col("ts"))
+    if bounds is None:
         return spark.createDataFrame([], "host string, forecast_hour timestamp, requests double")
-    lo, hi = (b.replace(tzinfo=dt.timezone.utc) if b.tzinfo is None else b for b in bounds)
+    lo, hi = bounds
     hours = [lo + dt.timedelta(hours=i) for i in range(int((hi - lo).total_seconds() // 3600) + 1)]
     level_start = hi - dt.timedelta(days=level_days) + dt.timedelta(hours=1)
     n_hod = {h: sum(1 for t in hours if t.hour == h) for h in range(24)}

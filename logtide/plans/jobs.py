@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.keys import with_key_hour
+from logtide.functions.partitions import utc_range
 from logtide.schemas import HOUR_COLUMNS
 from logtide.functions.partitions import hour_start
 from logtide.operators import audit as audit_ops
@@ -478,10 +479,8 @@ def lake_storage_by_tier(spark, source_dir):
 
 def listing_as_of(objects) -> dt.datetime:
     """The newest modification time in a listing: "now" for a daily job over that listing."""
-    value = objects.agg(F.max("last_modified")).first()[0]
-    if value is None:
-        return dt.datetime.now(dt.timezone.utc)
-    return value if value.tzinfo else value.replace(tzinfo=dt.timezone.utc)
+    bounds = utc_range(objects, F.col("last_modified"))
+    return bounds[1] if bounds else dt.datetime.now(dt.timezone.utc)
 
 
 @job

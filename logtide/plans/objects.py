@@ -8,15 +8,18 @@ step is safe to repeat, and each job runs exactly once by writing its
 status table and returning what it reads back.
 
 - relocation copies a landed object unchanged to its target key and deletes
-  the source only after the copy is complete (same size). A source that is
-  gone while its target exists counts as already moved. Keys whose targets
-  collide are flagged and their sources kept.
+  the source only once the target holds the same bytes. The copy gets its final
+  name when it is complete, so a retry never meets half a file. A target that
+  holds anything else is left alone and the source kept. A source that is gone
+  while its target exists counts as already moved. Keys whose targets collide
+  are flagged and their sources kept.
 - expiry deletes the objects retention selected, refusing any key outside
   the roots it was given.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -42,17 +45,26 @@ def _size(filesystem, path: str):
     return None if info.type == pafs.FileType.NotFound else info.size
 
 
+def _same_content(filesystem, one: str, other: str, chunk: int = 1 << 22) -> bool:
+    if _size(filesystem, one) != _size(filesystem, other):
+        return False
+    with filesystem.open_input_stream(one) as a, filesystem.open_input_stream(other) as b:
+        while block := a.read(chunk):
+            if block != b.read(chunk):
+                return False
+    return True
+
+
 def _move(filesystem, src: str, dst: str) -> tuple[str, str | None]:
-    src_size = _size(filesystem, src)
-    dst_size = _size(filesystem, dst)
-    if src_size is None:
-        return ("already_moved", None) if dst_size is not None else ("missing", "source object not found")
-    parent = dst.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    if dst_size != src_size:
-        filesystem.copy_file(src, dst)
-    if _size(filesystem, dst) != src_size:
-        return "failed", "copy incomplete; source kept"
+    if _size(filesystem, src) is None:
+        return ("already_moved", None) if _size(filesystem, dst) is not None else ("missing", "source object not found")
+    if _size(filesystem, dst) is None:
+        filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+        copy = f"{dst}.{uuid.uuid4().hex}.copying"
+        filesystem.copy_file(src, copy)
+        filesystem.move(copy, dst)
+    if not _same_content(filesystem, src, dst):
+        return "collision", "the target holds another object; source kept"
     filesystem.delete_file(src)
     return "moved", None
 
@@ -86,11 +98,15 @@ def relocate_objects(spark: SparkSession, plan: DataFrame, source_root: str, tar
     """Copy each planned object to its target key, delete the source after the copy, record a status.
 
     ``plan`` holds ``key`` and ``target_key`` (and any other columns, kept).
-    Repeated records of one key are moved once; different keys sharing a
-    target are all flagged ``collision``. Both roots must be on the same file
+    Repeated records of one object give one status, for the earliest notice
+    (``received_at``, if the plan has it); different keys sharing a target are all
+    flagged ``collision``. Both roots must be on the same file
     system. The status table is written to ``status_path`` and returned.
     """
-    per_key = plan.dropDuplicates(["key", "target_key"])
+    order = F.struct(*[c for c in ("received_at", "target_key") if c in plan.columns])
+    objects = [c for c in ("bucket", "key") if c in plan.columns]
+    per_key = plan.groupBy(*[F.col(c).alias(f"__{c}") for c in objects]).agg(
+        F.min_by(F.struct("*"), order).alias("notice")).select("notice.*")
     # A target collides when more than one distinct key maps to it (min and max differ).
     targets = per_key.groupBy("target_key").agg((F.min("key") != F.max("key")).alias("collides"))
     flagged = per_key.join(targets, "target_key")

@@ -17,7 +17,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtide.functions.partitions import Hour
+from logtide.functions.partitions import Hour, utc_range
 from logtide.operators.landing import LOG_FAMILIES, move_plan
 from logtide.plans.families import LakeRoots
 from logtide.plans.refresh import hourly_refresh
@@ -48,8 +48,8 @@ def refresh_batch(spark: SparkSession, plan: DataFrame, batch_id: int, readers:
     if not hours:
         return
     if as_of is None:
-        latest = plan.agg(F.max("received_at")).first()[0]
-        as_of = latest.replace(tzinfo=dt.timezone.utc) if latest is not None and latest.tzinfo is None else latest
+        received = utc_range(plan, F.col("received_at"))
+        as_of = received[1] if received else None
     reports = []
     for family, fam_hours in hours.items():
         source = readers[family](fam_hours)

@@ -8,10 +8,9 @@ from logtide.functions.partitions import hour_of, hours_between, partition_path,
 from logtide.operators.lake import expired_day, plan_retention
 
 
-def test_time_vectors():
-    assert partition_path(hour_of(dt.datetime(2019, 12, 21, 12, 5))) == "year=2019/month=12/day=21/hour=12"
-    assert partition_path(shift_hour(("2019", "12", "31", "23"), 1)) == "year=2020/month=01/day=01/hour=00"
-    assert partition_path(hour_of(dt.datetime(2020, 1, 20, 12))) == "year=2020/month=01/day=20/hour=12"
+def test_hours_roll_over():
+    assert partition_path(hour_of(dt.datetime(2024, 7, 4, 5, 6))) == "year=2024/month=07/day=04/hour=05"
+    assert partition_path(shift_hour(("2022", "12", "31", "23"), 1)) == "year=2023/month=01/day=01/hour=00"
     assert len(hours_between(("2024", "02", "28", "23"), ("2024", "03", "01", "00"))) == 26
 
 
@@ -22,11 +21,10 @@ def test_with_hour_partition_offsets(spark):
     assert with_hour_partition(df, "ts", 1).first().partition_path == "year=2020/month=01/day=01/hour=01"
 
 
-def test_retention_day_vectors():
-    cases = [(dt.datetime(2019, 2, 24, 2, 30, 45), dt.date(2019, 2, 21)),
-             (dt.datetime(2020, 1, 3, 2, 30, 45), dt.date(2019, 12, 31)),
-             (dt.datetime(2020, 3, 1, 2, 30, 45), dt.date(2020, 2, 27)),
-             (dt.datetime(2020, 3, 12, 1, 20, 45), dt.date(2020, 3, 9))]
+def test_expired_day_counts_back_over_month_ends():
+    # Across a leap day, a month without one, and a year's end.
+    cases = [(dt.datetime(2024, 3, 2, 0, 0), dt.date(2024, 2, 28)), (dt.datetime(2023, 3, 2, 23, 59), dt.date(2023, 2, 27)),
+             (dt.datetime(2025, 1, 1, 6, 0), dt.date(2024, 12, 29))]
     for as_of, day in cases:
         assert expired_day(as_of, 3) == day
 

@@ -12,7 +12,7 @@ from logtide.sources.access import parse_access_lines, unparsed_access_lines
 from logtide.sources.audit import audit_events, corrupt_audit_files
 from logtide.sources.cdn import parse_cdn_lines
 
-CDN_KEY = "cloudfronts/E2RM06AWPLPG4A.2024-01-15-09.ee0a91d6.gz"
+CDN_KEY = "cloudfronts/EAAA1.2024-01-15-09.0a1b2c3d.gz"
 CDN_LINES = [
     "#Version: 1.0",
     "#Fields: date time ...",
