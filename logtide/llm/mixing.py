@@ -6,9 +6,10 @@ inclusion probability. The cube method turns the probabilities into decisions
 while keeping two totals fixed, the number of documents and the number of words:
 it repeatedly moves the probabilities of three documents along the one direction
 that changes neither total, until one of them reaches 0 or 1. Documents go
-through this in blocks of bounded size; the at most two undecided documents of
-each block meet in the next level, and the last dozen of a source are settled
-together so that its words come closest to the target.
+through this in blocks of bounded size; the dozen undecided documents of each block
+meet in the next level. There the largest are settled first, since no few others
+could make up for them, and the last dozen of a source are settled together so that
+its words come closest to the target.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 BLOCK_ROWS = 8192
 LANDING = 10
+LARGEST = 30
 EDGE = 1e-9
 
 
@@ -83,6 +85,19 @@ def fly(sizes: list[int], chance: list[float], rng: random.Random, spare: int =
         active = [i for i in active if 0 < chance[i] < 1]
 
 
+def settle_largest(sizes: list[int], chance: list[float], count: int) -> None:
+    """Decide the first ``count`` entries, and spread the words won or lost over the chances of the others."""
+    missing = 0.0
+    for i in range(min(count, len(sizes))):
+        expected = missing + sizes[i] * chance[i]
+        chance[i] = float(2 * expected >= sizes[i] > 0)
+        missing = expected - sizes[i] * chance[i]
+    open_ = [i for i in range(count, len(sizes)) if 0 < chance[i] < 1]
+    shift = missing / max(1, sum(sizes[i] for i in open_))
+    for i in open_:
+        chance[i] = min(1.0, max(0.0, chance[i] + shift))
+
+
 def land(sizes: list[int], chance: list[float]) -> None:
     """Decide the last open entries so that the words taken come closest to those expected."""
     open_ = [i for i, p in enumerate(chance) if 0 < p < 1]
@@ -97,13 +112,16 @@ def land(sizes: list[int], chance: list[float]) -> None:
 def _decide(seed: int, level: int, last: bool):
     def block(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
+        if last:
+            chance = rows["chance"].tolist()
+            settle_largest(rows["size"].tolist(), chance, min(LARGEST, len(rows) // 4))
+            rows = rows.assign(chance=chance)
         # Documents of all sizes are left to settle the words still missing.
         spread = [i * len(rows) // LANDING for i in range(LANDING)] if len(rows) > LANDING else []
-        at = [*sorted(set(range(len(rows))) - set(spread)), *spread]
-        rows = rows.iloc[at]
+        rows = rows.iloc[[*sorted(set(range(len(rows))) - set(spread)), *spread]]
         sizes, chance = rows["size"].tolist(), rows["chance"].tolist()
         name = f"{seed}/{level}/{rows['queue'].iloc[0]}/{rows['block'].iloc[0]}"
-        fly(sizes, chance, random.Random(zlib.crc32(name.encode())), LANDING if last else 0)
+        fly(sizes, chance, random.Random(zlib.crc32(name.encode())), LANDING)
         if last:
             land(sizes, chance)
         return rows.assign(chance=chance)
@@ -136,8 +154,8 @@ def _copies(sized: DataFrame, weights: tuple[int, ...], most: int, seed: int, bl
         decided = now if decided is None else decided.unionByName(now)
         if last:
             break
-        # At most two documents a block are left.
-        level, most_blocks = level + 1, -(-2 * most_blocks // block_rows)
+        # At most a dozen documents a block are left.
+        level, most_blocks = level + 1, -(-(LANDING + 2) * most_blocks // block_rows)
         open_ = moved.where("chance not in (0, 1)").withColumn(
             "blocks", F.lit(most_blocks)).withColumn("block", F.expr("cast(pmod(xxhash64(doc_id, block), blocks) as int)"))
     return decided.select("row_id", "doc_id", "size", "source_size", "target",

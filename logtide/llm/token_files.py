@@ -32,6 +32,11 @@ _HEAD = struct.Struct("<4sHHIII")
 _MAGIC = b"RPG1"
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """Place of each pair in a hash table."""
+    return (pairs * np.uint32(0x9E3779B1)) >> np.uint32(32 - _TABLE_BITS)
+
+
 def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """``sequence, rules, base``: symbol ``base + i`` stands for the two symbols of ``rules[i]``.
 
@@ -49,16 +54,16 @@ def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
         uses = np.diff(np.append(start, len(ordered)))
         often = np.flatnonzero(uses >= LEAST_USES)
-        often = often[np.argsort(-uses[often], kind="stable")][:room]
         if not len(often):
             break
+        # Equally frequent pairs in no particular order: neighbours would block each other.
+        often = often[np.lexsort((_slot(ordered[start[often]]), -uses[often]))][:room]
         chosen = ordered[start[often]]
-        slot = lambda x: (x * np.uint32(0x9E3779B1)) >> np.uint32(32 - _TABLE_BITS)
         # A table from pair to rank; of pairs that meet in a slot the most frequent stays.
         rank = np.full(1 << _TABLE_BITS, len(chosen), np.int32)
-        rank[slot(chosen[::-1])] = np.arange(len(chosen) - 1, -1, -1, dtype=np.int32)
+        rank[_slot(chosen[::-1])] = np.arange(len(chosen) - 1, -1, -1, dtype=np.int32)
         chosen = np.append(chosen, np.uint32(0))
-        found = rank[slot(pairs)]
+        found = rank[_slot(pairs)]
         found[chosen[found] != pairs] = len(chosen)
         edge = np.int32([len(chosen)])
         here = (found < len(chosen) - 1) & (found < np.concatenate((edge, found[:-1]))) & (

@@ -19,19 +19,27 @@ from logtide.llm.work import materialize
 
 SHARD_ROWS = 8192
 QUERY_BLOCK = 16384
-DEGREE, BEAM, RELAX = 32, 64, 1.2
+DEGREE, BEAM, RELAX = 32, 64, 1.4
 QUERY_BEAM = 128
+ENTRIES = 256
 _BATCH, _WIDTH = 2048, 4
 
 
-def beam_search(unit: np.ndarray, edges: np.ndarray, entry: int, queries: np.ndarray, beam: int = BEAM
+def beam_search(unit: np.ndarray, edges: np.ndarray, entries: np.ndarray, queries: np.ndarray, beam: int = BEAM
                 ) -> tuple[np.ndarray, np.ndarray]:
-    """``nodes, distances`` of the ``beam`` nearest nodes met per query, nearest first; -1 where fewer were met."""
+    """``nodes, distances`` of the ``beam`` nearest nodes met per query, nearest first; -1 where fewer were met.
+
+    A search begins at the nearest few of the ``entries``, so that it starts in the right region.
+    """
     n, ahead = len(queries), np.arange(_WIDTH)
     nodes, distance = np.full((n, beam), -1), np.full((n, beam), np.inf, np.float32)
     open_, seen = np.zeros((n, beam), bool), np.zeros((n, len(unit) + 1), bool)
-    nodes[:, 0], distance[:, 0], open_[:, 0] = entry, 1 - queries @ unit[entry], True
-    seen[:, entry] = seen[:, -1] = True
+    apart = 1 - queries @ unit[entries].T
+    near = np.argsort(apart, axis=1, kind="stable")[:, :_WIDTH]
+    starts = near.shape[1]
+    nodes[:, :starts], distance[:, :starts], open_[:, :starts] = entries[near], np.take_along_axis(apart, near, 1), True
+    np.put_along_axis(seen, entries[near], True, 1)
+    seen[:, -1] = True
     active = np.arange(n)
     while len(active):
         # The nearest few nodes whose edges were not followed yet.
@@ -88,25 +96,36 @@ def _link_back(unit: np.ndarray, edges: np.ndarray, points: np.ndarray) -> None:
     edges[nodes] = prune(unit, nodes, np.concatenate((edges[nodes], more), 1))
 
 
-def build_graph(unit: np.ndarray, seed: int = 1) -> tuple[np.ndarray, int]:
-    """``edges, entry``: a row of neighbours per vector of length 1, and the node where searches begin."""
+def _unreached(edges: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    """Nodes that no path from the entries leads to."""
+    reached = np.zeros(len(edges) + 1, bool)
+    reached[-1] = True
+    front = entries
+    while len(front):
+        reached[front] = True
+        front = np.unique(edges[front])
+        front = front[~reached[front]]
+    return np.flatnonzero(~reached[:-1])
+
+
+def build_graph(unit: np.ndarray, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """``edges, entries``: a row of neighbours per vector of length 1, and the nodes where searches can begin."""
     n = len(unit)
-    entry = int((unit @ unit.mean(axis=0)).argmax())
-    if n <= DEGREE + 1:
-        return np.array([[j for j in range(n) if j != i] + [-1] * (DEGREE + 1 - n) for i in range(n)]).reshape(n, DEGREE), entry
-    edges = np.full((n, DEGREE), -1)
     order = np.random.default_rng(seed).permutation(n)
-    order = np.concatenate(([entry], order[order != entry]))
-    done = min(n, 4 * BEAM)
+    done = min(n, ENTRIES)
     first = order[:done]
+    if n <= DEGREE + 1:
+        every = [[j for j in range(n) if j != i] + [-1] * (DEGREE + 1 - n) for i in range(n)]
+        return np.array(every).reshape(n, DEGREE), first
+    edges = np.full((n, DEGREE), -1)
     edges[first] = prune(unit, first, np.broadcast_to(first, (done, done)))
     while done < n:
         points = order[done:done + min(done, _BATCH)]
-        nodes, _ = beam_search(unit, edges, entry, unit[points])
+        nodes, _ = beam_search(unit, edges, first, unit[points])
         edges[points] = prune(unit, points, nodes)
         _link_back(unit, edges, points)
         done += len(points)
-    return edges, entry
+    return edges, np.concatenate((first, _unreached(edges, first)))
 
 
 def _matrix(vectors: pd.Series) -> np.ndarray:
@@ -115,7 +134,7 @@ def _matrix(vectors: pd.Series) -> np.ndarray:
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # keeps squares in range
-    return scaled / np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+    return scaled / np.sqrt((scaled * scaled).sum(axis=1))[:, None]
 
 
 def _build(neighbours: int):
@@ -128,9 +147,9 @@ def _build(neighbours: int):
         for vec_id, at in zip(rows["vec_id"], node):
             if len(ids[at]) <= neighbours:  # more copies can't be among a query's nearest
                 ids[at].append(vec_id)
-        edges, entry = build_graph(_unit(vectors[first]).astype(np.float32))
+        edges, entries = build_graph(_unit(vectors[first]).astype(np.float32))
         return pd.DataFrame({"width": rows["width"].iloc[0], "shard": rows["shard"].iloc[0], "node": np.arange(len(first)),
-                             "entry": entry, "vec_ids": ids, "vector": list(vectors[first]), "edges": list(edges)})
+                             "entry": np.isin(np.arange(len(first)), entries), "vec_ids": ids, "vector": list(vectors[first]), "edges": list(edges)})
     return build
 
 
@@ -140,12 +159,12 @@ def _search(neighbours: int):
         if len(graph) and len(queries):
             graph = graph.sort_values("node")
             unit, wanted = _unit(_matrix(graph["vector"])), _unit(_matrix(queries["vector"]))
-            nodes, _ = beam_search(unit.astype(np.float32), np.stack(graph["edges"].to_numpy()), int(graph["entry"].iloc[0]),
+            nodes, _ = beam_search(unit.astype(np.float32), np.stack(graph["edges"].to_numpy()), np.flatnonzero(graph["entry"]),
                                    wanted.astype(np.float32), QUERY_BEAM)
             ids = graph["vec_ids"].tolist()
             for query_id, vector, near in zip(queries["vec_id"].tolist(), wanted, nodes):
                 near = near[near >= 0]
-                scores = np.einsum("ij,j->i", unit[near], vector)
+                scores = (unit[near] * vector).sum(axis=1)  # row by row, so that equal vectors score the same in all shards
                 hits = sorted((-s, i) for s, at in zip(scores.tolist(), near.tolist()) for i in ids[at] if i != query_id)
                 made += [(query_id, i, -s) for s, i in hits[:neighbours]]
         return pd.DataFrame(made, columns=["query_id", "vec_id", "score"])
@@ -174,7 +193,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
     graphs = materialize(
         vectors.join(shards, "width").withColumn("shard", F.expr("cast(pmod(xxhash64(vec_id), shards) as int)"))
         .select("vec_id", "vector", "width", "shard").groupBy("width", "shard").applyInPandas(
-            _build(neighbours), "width int, shard int, node int, entry int, vec_ids array<long>, vector array<double>,"
+            _build(neighbours), "width int, shard int, node int, entry boolean, vec_ids array<long>, vector array<double>,"
                                 " edges array<int>"), "nearest-graphs")
     # Every block of queries visits every shard; their number follows from the shard size, not from pairs of rows.
     visits = queries.join(shards, "width").join(blocks, "width").select(
