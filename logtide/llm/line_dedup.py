@@ -1,72 +1,74 @@
 """Remove repeated and nearly repeated lines across documents.
 
 Lines are compared by the sets of their character shingles, taken from their UTF-8
-form. Equal lines are merged first. Of each remaining line the smallest shingle
-hashes are dealt into bands by their last bits, the four smallest of each band form
-a key, and lines of a Jaccard similarity of 0.8 share at least one key with high
-probability. Lines that share a band are compared exactly, and of every connected
-group of similar lines one occurrence stays. Everything runs as built-in expressions.
+form. Equal lines are merged first. Every other line gets a MinHash signature: each
+register keeps the smallest shingle hash after flipping the register's own bits.
+Bands of registers form keys, and lines of a Jaccard similarity of 0.8 share at least
+one key with high probability. Lines that share a key are compared exactly, and of every
+connected group of similar lines one occurrence stays. Everything runs as built-in
+expressions; shingles are exploded into rows, so that hashing them is compiled code.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.links import similar_groups
+from logtide.llm.links import LANES, similar_groups
 from logtide.llm.work import materialize, small
 
 SHINGLE = 6
 SIMILARITY = 0.8
-SMALLEST, BAND_BITS, ROWS = 64, 3, 4
-SKETCH = 128
-# Of 128 smallest hashes, lines of a similarity of 0.8 share 114 on average; three standard deviations less are 11 fewer.
-SLACK = 11
-
-
-def shingle_hashes(line: str) -> str:
-    """SQL: ascending hashes of all shingles of a string column; a shorter line is one shingle."""
-    return f"""sort_array(transform(array(cast({line} as binary)), bytes -> transform(
-        sequence(1, greatest(octet_length(bytes) - {SHINGLE - 1}, 1)),
-        i -> xxhash64(substring(bytes, i, {SHINGLE}))))[0])"""
-
-
-def _band_keys(line: str) -> str:
-    """SQL: a key for every band that holds any of a line's smallest shingle hashes."""
-    keep = 64 - BAND_BITS
-    # The band moves to the front of each hash, so that sorting brings a band together.
-    banded = f"""sort_array(transform(slice({shingle_hashes(line)}, 1, {SMALLEST}),
-        h -> shiftleft(h, {keep}) | shiftrightunsigned(h, {BAND_BITS})))"""
-    few = f"""transform(array({banded}), x -> filter(x, (h, i) -> i < {ROWS}
-        or shiftright(get(x, i - {ROWS}), {keep}) != shiftright(h, {keep})))[0]"""
-    row = ", ".join(f"if(shiftright(get(x, i + {k}), {keep}) = shiftright(h, {keep}), get(x, i + {k}), null)"
-                    for k in range(1, ROWS))
-    return f"""transform(array({few}), x -> filter(transform(x, (h, i) ->
-        if(i > 0 and shiftright(get(x, i - 1), {keep}) = shiftright(h, {keep}), null, xxhash64(h, {row}))),
-        key -> key is not null))[0]"""
+BANDS, ROWS = 8, 4
+# Lines of a similarity of 0.8 differ in 6 of 32 registers on average; 7 more are three standard deviations.
+MOST_DIFFERENT = 13
 
 
-def _groups(lines: DataFrame) -> DataFrame:
-    """``id, group`` of the stored ``lines`` (``id``, ``line``, ``keys``) that resemble another one."""
-    buckets = lines.select("id", F.explode("keys").alias("key"))
+def _places(line: str) -> str:
+    """SQL: first byte (from 1) of every shingle of a binary column; a shorter line is one shingle."""
+    return f"sequence(1, greatest(octet_length({line}) - {SHINGLE - 1}, 1))"
+
+
+def signatures(lines: DataFrame) -> DataFrame:
+    """``id, keys, sketch`` for ``id`` and binary ``line``: a key per band, and 4 bits of each register."""
+    registers = BANDS * ROWS
+    hashed = lines.select("id", "line", F.explode(F.expr(_places("line"))).alias("at")).select(
+        "id", F.expr(f"hash(substring(line, at, {SHINGLE}))").alias("h"))
+    # Flipping the leading bits differently makes each register prefer other hashes.
+    flips = [(r << 27 | (r * 0x9E3779B1 & 0x7FFFFFF)) - (1 << 31) for r in range(registers)]
+    least = hashed.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(flip))).alias(f"r{r}") for r, flip in enumerate(flips)])
+
+    def lane(r: int) -> Column:
+        return F.shiftleft(F.pmod(F.hash(f"r{r}"), F.lit(16)).cast("long"), 4 * (r % LANES))
 
-    def texts(ids: DataFrame) -> DataFrame:
-        return lines.select("id", "line").join(small(ids), "id")
+    def lanes(start: int) -> Column:
+        packed = lane(start)
+        for r in range(start + 1, start + LANES):
+            packed = packed.bitwiseOR(lane(r))
+        return packed
+
+    keys = [F.xxhash64(F.lit(b), *[f"r{b * ROWS + k}" for k in range(ROWS)]) for b in range(BANDS)]
+    return least.select("id", F.array(*keys).alias("keys"), F.array(*[lanes(s) for s in range(0, registers, LANES)]).alias("sketch"))
+
+
+def _groups(lines: DataFrame) -> DataFrame:
+    """``id, group`` of the stored ``lines`` (``id``, binary ``line``) that resemble another one."""
+    signed = materialize(signatures(lines), "lines-signed")
 
-    def sketches(ids: DataFrame) -> DataFrame:
-        return texts(ids).selectExpr("id", f"slice(array_distinct({shingle_hashes('line')}), 1, {SKETCH}) as sketch")
+    def shingles(line: str) -> str:
+        return f"array_distinct(transform({_places(line)}, i -> xxhash64(substring({line}, i, {SHINGLE}))))"
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-ids")
-        sets = materialize(texts(ids).selectExpr("id", f"array_distinct({shingle_hashes('line')}) as shingles"), "lines-sets")
-        both = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-                .selectExpr("a", "b", "size(x) + size(y) as total", "size(array_intersect(x, y)) as shared"))
-        return both.where(f"shared >= {SIMILARITY} * (total - shared)").select("a", "b")
+        texts = materialize(lines.select("id", "line").join(small(ids), "id"), "lines-texts")
+        both = (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
+                .select("a", "b", F.expr(shingles("x")).alias("x"), F.expr(shingles("y")).alias("y")))
+        # The filter takes the arrays through one lambda variable each, so they are made once per pair.
+        return both.where(f"""exists(array(struct(x, y)), p -> exists(array(size(array_intersect(p.x, p.y))),
+            shared -> shared >= {SIMILARITY} * (size(p.x) + size(p.y) - shared)))""").select("a", "b")
 
-    share = SIMILARITY / (1 + SIMILARITY)
-    close = f"""size(array_intersect(sketch, other_sketch)) >= {share} * (size(sketch) + size(other_sketch))
-                - if(greatest(size(sketch), size(other_sketch)) = {SKETCH}, {SLACK}, 0)"""
-    return similar_groups(buckets, verify, sketches, close)
+    return similar_groups(signed.select("id", F.explode("keys").alias("key")), verify, signed.select("id", "sketch"),
+                          BANDS * ROWS, MOST_DIFFERENT)
 
 
 def _classes(numbered: DataFrame) -> DataFrame:
@@ -77,8 +79,8 @@ def _classes(numbered: DataFrame) -> DataFrame:
     placed = materialize(split.select("row_id", "doc_id", "line_no", *digest), "lines-placed")
     different = split.where(filled).groupBy("line").agg(F.count("*").alias("copies"))
     lines = materialize(different.select(
-        F.monotonically_increasing_id().alias("id"), *digest, "line", "copies",
-        F.expr(_band_keys("line")).alias("keys")), "lines-different")
+        F.monotonically_increasing_id().alias("id"), *digest, F.col("line").cast("binary").alias("line"), "copies"),
+        "lines-different")
     groups = materialize(_groups(lines), "lines-groups")
     merged = (lines.select("id", "digest", "more", "copies").join(small(groups), "id", "left")
               .where("copies > 1 or `group` is not null"))

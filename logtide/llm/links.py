@@ -4,8 +4,10 @@ Comparing all members of a bucket with each other would explode on large groups
 of near copies. Instead every member is first compared with the smallest member
 only, and the verified links are merged into groups. What is left to compare
 are members of one bucket that still lie in different groups; within a group no
-further link can change anything. Of those, sketches rule out the pairs that are far
-from similar before any text is fetched.
+further link can change anything. While these pairs far outnumber the items and
+new links turn up, each item is compared with a few more: the closest, by sketch, of
+members picked at random from its buckets. All pairs that remain are compared; of
+them, sketches rule out those far from similar before any text is fetched.
 """
 
 from __future__ import annotations
@@ -17,6 +19,11 @@ from pyspark.sql import functions as F
 
 from logtide.llm.work import materialize, small
 
+LANES = 16
+PAIRS_PER_ITEM = 4
+PICKS, CLOSEST = 8, 3
+LEAST_FOUND = 0.01
+
 
 def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
@@ -55,14 +62,48 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         edges.select(F.col("b").alias("id"), F.col("b").alias("group")).distinct())
 
 
-def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
-                   sketches: Callable[[DataFrame], DataFrame], close: str) -> DataFrame:
+def differing(lanes: int, other: str = "other_sketch") -> str:
+    """SQL: in how many of so many registers ``sketch`` and ``other`` differ; both hold 4 bits of each, 16 to a number."""
+    def count(i: int) -> str:
+        x = f"(get(sketch, {i}) ^ get({other}, {i}))"
+        return f"bit_count(({x} | {x} >>> 1 | {x} >>> 2 | {x} >>> 3) & {0x1111111111111111}L)"
+    return " + ".join(count(i) for i in range(-(-lanes // LANES)))
+
+
+def _unsettled(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> tuple[DataFrame, int, int]:
+    """``key, id, group, sketch`` where a bucket still spans several groups; the number of such rows and of their pairs."""
+    placed = shared.join(small(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
+    placed = materialize(placed, "similar-placed")
+    each = placed.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
+    spans = materialize(each.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.expr("n * n")).alias("same"), F.count("*").alias("groups"))
+                        .where("groups > 1").select("key", "n", F.expr("(n * n - same) / 2").alias("pairs")), "similar-open")
+    rows, pairs = spans.agg(F.sum("n"), F.sum("pairs")).first()
+    rest = placed.join(small(spans.select("key")), "key")
+    return materialize(rest.join(sketches, "id").select("key", "id", "group", "sketch"), "similar-rest"), rows or 0, pairs or 0
+
+
+def _picked(rest: DataFrame, turn: int, lanes: int, most: int) -> DataFrame:
+    """A few pairs ``a, b`` per item: the closest of the members picked from its buckets that lie in another group."""
+    order = F.xxhash64("id", "key", F.lit(turn))
+    picks = rest.groupBy("key", F.pmod(order, F.lit(PICKS)).alias("slot")).agg(
+        F.min(F.struct(order.alias("order"), "id", "group", "sketch")).alias("pick"))
+    picks = materialize(picks.select("key", *[F.col(f"pick.{c}").alias(f"other_{c}") for c in ("id", "group", "sketch")]),
+                        "similar-picks")
+    near = (rest.join(small(picks, 100_000), "key").where(F.expr(f"`group` != other_group and {differing(lanes)} <= {most}"))
+            .select("id", F.struct(F.expr(differing(lanes)).alias("apart"), "other_id").alias("near")))
+    # An item meets no more than PICKS members in each of its few buckets.
+    closest = near.groupBy("id").agg(F.slice(F.sort_array(F.collect_set("near")), 1, CLOSEST).alias("near"))
+    return closest.select("id", F.explode("near.other_id").alias("other_id")).select(
+        F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+
+
+def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], sketches: DataFrame, lanes: int,
+                   most: int) -> DataFrame:
     """``id, group`` of all items linked to another one.
 
     ``buckets`` has ``key`` and ``id``; items that share a key are candidates.
-    ``verify`` keeps the similar ones of a table of pairs ``a, b``. ``sketches`` gives
-    ``id, sketch`` for a table of ids, and ``close`` is a condition on ``sketch`` and
-    ``other_sketch`` that similar items fulfil.
+    ``verify`` keeps the similar ones of a table of pairs ``a, b``. The stored table ``sketches``
+    has ``id`` and ``sketch``, of whose ``lanes`` registers at most ``most`` differ between similar items.
     """
     first = materialize(buckets.groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
                         .where("n > 1").select("key", "first"), "similar-first")
@@ -71,15 +112,22 @@ def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
                         "similar-tried")
     links = materialize(verify(tried), "similar-links")
     groups = materialize(connected_groups(links), "similar-groups")
-
-    placed = shared.select("key", "id").join(small(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
-    open_keys = materialize(placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"))
-                            .where("low != high").select("key"), "similar-open")
-    rest = materialize(placed.join(small(open_keys), "key"), "similar-rest")
-    known = materialize(sketches(materialize(rest.select("id").distinct(), "similar-ids")), "similar-sketches")
-    rest = materialize(rest.join(known, "id").select("key", "id", "group", "sketch"), "similar-rest")
-    other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "sketch")])
-    again = (rest.join(other, "key").where(F.expr(f"`group` > other_group and {close}"))
-             .select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct())
-    more = materialize(verify(materialize(again, "similar-tried")), "similar-links")
-    return connected_groups(links.unionByName(more)) if more.head(1) else groups
+    shared, turn, found = shared.select("key", "id"), 0, None
+    while True:
+        rest, rows, pairs = _unsettled(shared, groups, sketches)
+        if not rows:
+            return groups
+        if settle := pairs <= PAIRS_PER_ITEM * rows or found is not None and found < LEAST_FOUND * rows:
+            other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "sketch")])
+            close = rest.join(other, "key").where(F.expr(f"`group` > other_group and {differing(lanes)} <= {most}"))
+            again = close.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
+        else:
+            again = _picked(rest, turn, lanes, most)
+        more = materialize(verify(materialize(again, "similar-tried")), "similar-links")
+        found = more.count()
+        if found:
+            known = groups.where("id != `group`").select(F.col("id").alias("a"), F.col("group").alias("b"))
+            groups = materialize(connected_groups(known.unionByName(more)), "similar-groups")
+        if settle:
+            return groups
+        turn += 1

@@ -87,14 +87,6 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "sketch": list(sketch.view(np.int64))})
 
 
-def _close() -> str:
-    """SQL: few enough registers differ between ``sketch`` and ``other_sketch``."""
-    def lanes(i: int) -> str:
-        x = f"(get(sketch, {i}) ^ get(other_sketch, {i}))"
-        return f"bit_count(({x} | {x} >>> 1 | {x} >>> 2 | {x} >>> 3) & {0x1111111111111111}L)"
-    return f"{' + '.join(lanes(i) for i in range(SKETCH))} <= {MOST_DIFFERENT}"
-
-
 def _overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep the pairs whose texts' multisets of shingles overlap enough."""
     for rows in batches:
@@ -131,7 +123,7 @@ def _groups(numbered: DataFrame) -> DataFrame:
         return both.mapInPandas(_overlap, "a long, b long")
 
     buckets = different.where("size > 0").select(F.explode("keys").alias("key"), "id")
-    groups = similar_groups(buckets, verify, lambda ids: different.select("id", "sketch").join(small(ids), "id"), _close())
+    groups = similar_groups(buckets, verify, different.select("id", "sketch"), BANDS * ROWS, MOST_DIFFERENT)
     named = materialize(different.select("id", "content", "size", "first").join(groups, "id", "left").withColumn(
         "group", F.coalesce("group", "id")), "near-named")
     heads = materialize(named.groupBy("group").agg(F.min("first").alias("head")), "near-heads")
