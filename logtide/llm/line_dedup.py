@@ -56,16 +56,19 @@ def _groups(lines: DataFrame) -> DataFrame:
     signed = materialize(signatures(lines), "lines-signed")
 
     def shingles(line: str) -> str:
-        return f"array_distinct(transform({_places(line)}, i -> xxhash64(substring({line}, i, {SHINGLE}))))"
+        # The outer lambda variable holds the line's bytes; a column would be copied for every shingle.
+        return f"""array_distinct(transform(array({line}), bytes -> transform({_places('bytes')},
+            i -> xxhash64(substring(bytes, i, {SHINGLE}))))[0])"""
 
     def verify(pairs: DataFrame) -> DataFrame:
         ids = materialize(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "lines-ids")
         texts = materialize(lines.select("id", "line").join(small(ids), "id"), "lines-texts")
         both = (pairs.join(texts.toDF("a", "x"), "a").join(texts.toDF("b", "y"), "b")
                 .select("a", "b", F.expr(shingles("x")).alias("x"), F.expr(shingles("y")).alias("y")))
-        # The filter takes the arrays through one lambda variable each, so they are made once per pair.
-        return both.where(f"""exists(array(struct(x, y)), p -> exists(array(size(array_intersect(p.x, p.y))),
-            shared -> shared >= {SIMILARITY} * (size(p.x) + size(p.y) - shared)))""").select("a", "b")
+        # Stored before the filter, which would otherwise be moved down and make the arrays again for each use.
+        counted = materialize(both.selectExpr("a", "b", "size(x) + size(y) as total", "size(array_intersect(x, y)) as shared"),
+                              "lines-overlaps")
+        return counted.where(f"shared >= {SIMILARITY} * (total - shared)").select("a", "b")
 
     return similar_groups(signed.select("id", F.explode("keys").alias("key")), verify, signed.select("id", "sketch"),
                           BANDS * ROWS, MOST_DIFFERENT)
