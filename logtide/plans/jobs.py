@@ -16,7 +16,7 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.functions.keys import with_key_hour
+from logtide.functions.keys import target_key, with_key_hour
 from logtide.functions.partitions import utc_range
 from logtide.schemas import HOUR_COLUMNS
 from logtide.functions.partitions import hour_start
@@ -33,18 +33,20 @@ from logtide.plans import refresh
 from logtide.streaming import alerts, ingest
 from logtide.streaming import refresh as stream_refresh
 from logtide.plans.families import FAMILIES, LakeRoots
+from logtide.plans.objects import store_objects
 from logtide.session import new_work_folder, require_settings
 from logtide.sources.access import parse_access_lines, read_access_lines
 from logtide.sources.audit import audit_events, read_audit_files
 from logtide.sources.cdn import parse_cdn_lines, read_cdn_lines
+from logtide.sources.files import read_raw_text
 
 
 def job(fn):
     """Mark a runnable job: it runs with UTC session time, which every hour and day relies on."""
     @functools.wraps(fn)
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+    def run(spark: SparkSession, source_dir: str, **parameters) -> DataFrame:
         require_settings(spark)
-        return fn(spark, source_dir)
+        return fn(spark, source_dir, **parameters)
     return run
 
 
@@ -129,6 +131,21 @@ def cdn_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     return _rollup(spark, source_dir, "cloudfront")
 
 
+@job
+def cdn_hourly_rollup_from_raw_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store delivered CDN log files in the raw tier, convert them from there, and roll traffic up per hour."""
+    roots = fresh_lake(spark)
+    files = with_key_hour(spark.read.parquet(f"{source_dir}/landing_files.parquet"), "object_key")
+    target = target_key(*[F.col(c) for c in ("family", "object_key", *HOUR_COLUMNS)], F.lit(None).cast("string"))
+    store_objects(spark, files.where("family = 'cloudfront'").select(
+        F.col("object_key").alias("key"), target.alias("target_key"), "content"),
+        roots.partitioned, f"{roots.partitioned}/status")
+    lines = read_raw_text(spark, roots.raw("cloudfront")).where(F.col("hour").isNotNull())
+    written = refresh.convert_hours(spark, "cloudfront", lines, roots)
+    refresh.materialize_rollup(spark, "cloudfront", roots, written)
+    return refresh.read_rollup(spark, roots, "cloudfront")
+
+
 @job
 def storage_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Convert, then roll storage requests up per hour, bucket and status."""
@@ -484,10 +501,10 @@ def listing_as_of(objects) -> dt.datetime:
 
 
 @job
-def plan_retention(spark, source_dir):
-    """Objects the daily retention run expires, as of the newest object in the listing."""
+def plan_retention(spark, source_dir, as_of=None, days=90, mode="exact_day"):
+    """Objects the daily retention run expires, by default as of the newest object in the listing."""
     objects = lake_ops.read_lake_objects(spark, source_dir)
-    return lake_ops.plan_retention(objects, listing_as_of(objects))
+    return lake_ops.plan_retention(objects, as_of or listing_as_of(objects), days, mode)
 
 
 @job

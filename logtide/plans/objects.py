@@ -19,13 +19,17 @@ status table and returning what it reads back.
 
 from __future__ import annotations
 
+import gzip
 import uuid
+import zlib
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+UNREADABLE = "unreadable"
+
 
 def _filesystem(root: str):
     from pyarrow import fs as pafs
@@ -117,6 +121,52 @@ def relocate_objects(spark: SparkSession, plan: DataFrame, source_root: str, tar
     return spark.read.parquet(status_path)
 
 
+def _readable(key: str, content: bytes, chunk: int = 1 << 22) -> bool:
+    """Whether a file's data can be read to its end; only gzip files can be damaged."""
+    import io
+    if not key.endswith(".gz"):
+        return True
+    try:
+        with gzip.open(io.BytesIO(content)) as data:
+            while data.read(chunk):
+                pass
+    except (OSError, EOFError, zlib.error):
+        return False
+    return True
+
+
+def _store_batches(target_root: str):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _filesystem(target_root)
+        for batch in batches:
+            statuses = []
+            for key, target, content in zip(batch["key"], batch["target_key"], batch["content"]):
+                content = content or b""
+                readable = _readable(key, content)
+                path = f"{base}/{target}" if readable else f"{base}/{UNREADABLE}/{target}"
+                filesystem.create_dir(path.rsplit("/", 1)[0], recursive=True)
+                copy = f"{path}.{uuid.uuid4().hex}.copying"
+                with filesystem.open_output_stream(copy, compression=None) as out:
+                    out.write(content)
+                filesystem.move(copy, path)
+                statuses.append("stored" if readable else "unreadable")
+            yield batch[["key", "target_key"]].assign(status=statuses)
+    return run
+
+
+def store_objects(spark: SparkSession, objects: DataFrame, target_root: str, status_path: str) -> DataFrame:
+    """Store delivered files (``key``, ``target_key``, ``content``) unchanged under their target keys.
+
+    Gzip files that are damaged or cut short are set aside under ``unreadable/``, so that
+    no reader of the tier meets them. A retried task writes the same files again.
+    The status table is written to ``status_path`` and returned.
+    """
+    stored = objects.select("key", "target_key", "content").mapInPandas(
+        _store_batches(target_root), "key string, target_key string, status string")
+    stored.write.mode("overwrite").parquet(status_path)
+    return spark.read.parquet(status_path)
+
+
 def _ddl(df: DataFrame, extra: list[str]) -> str:
     cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields]
     return ", ".join(cols + extra)

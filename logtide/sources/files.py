@@ -85,6 +85,8 @@ def read_raw_text(spark: SparkSession, root: str, hours: Iterable[Hour] | None =
             [], "file_name string, year string, month string, day string, hour string, line string")
     reader = (spark.read.format("text").option("recursiveFileLookup", "true")
               .option("pathGlobFilter", "[!_.]*").option("wholetext", str(whole_file).lower()))
+    if not whole_file:
+        reader = reader.option("lineSep", "\n")  # a carriage return is part of its line
     text = reader.load(paths)
     path = F.col("_metadata.file_path")
     return text.select(
