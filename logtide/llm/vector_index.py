@@ -145,7 +145,8 @@ def _build(neighbours: int):
                                    return_index=True, return_inverse=True)
         ids: list[list[int]] = [[] for _ in first]
         for vec_id, at in zip(rows["vec_id"], node):
-            if len(ids[at]) <= neighbours:  # more copies can't be among a query's nearest
+            # Repeated rows follow each other; more ids than this can't be among a query's nearest.
+            if len(ids[at]) <= neighbours and ids[at][-1:] != [vec_id]:
                 ids[at].append(vec_id)
         edges, entries = build_graph(_unit(vectors[first]).astype(np.float32))
         return pd.DataFrame({"width": rows["width"].iloc[0], "shard": rows["shard"].iloc[0], "node": np.arange(len(first)),
@@ -166,7 +167,12 @@ def _search(neighbours: int):
                 near = near[near >= 0]
                 scores = (unit[near] * vector).sum(axis=1)  # row by row, so that equal vectors score the same in all shards
                 hits = sorted((-s, i) for s, at in zip(scores.tolist(), near.tolist()) for i in ids[at] if i != query_id)
-                made += [(query_id, i, -s) for s, i in hits[:neighbours]]
+                best: dict[int, float] = {}
+                for s, i in hits:  # an id with several vectors counts by its nearest
+                    if len(best) == neighbours:
+                        break
+                    best.setdefault(i, -s)
+                made += [(query_id, i, s) for i, s in best.items()]
         return pd.DataFrame(made, columns=["query_id", "vec_id", "score"])
     return search
 
@@ -177,8 +183,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
     Returns ``query_id, rank, vec_id, score``: up to ``neighbours`` rows per query by
     falling cosine, ties by rising ``vec_id``; a row is no neighbour of itself. Vectors
     that are null, empty, zero, or hold null or non-finite components take no part,
-    and vectors of different lengths are never compared. Repeated rows count once each
-    per ``vec_id``; other columns are ignored.
+    and vectors of different lengths are never compared. Repeated rows count once, and a
+    ``vec_id`` with several vectors counts by the nearest of them; other columns are ignored.
     """
     def usable(df: DataFrame) -> DataFrame:
         df = df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), F.size("embedding").alias("width"))
@@ -202,6 +208,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, neighbours: int = 5,
     visited = graphs.join(blocks, "width").withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).drop("blocks")
     keys = ["width", "shard", "block"]
     hits = visited.groupBy(*keys).cogroup(visits.groupBy(*keys)).applyInPandas(
-        _search(neighbours), "query_id long, vec_id long, score double").distinct()
+        _search(neighbours), "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", place).where(F.col("rank") <= neighbours).select("query_id", "rank", "vec_id", "score")
