@@ -25,6 +25,8 @@ from logtide.llm.work import small_batches
 
 ORDER = 4
 SAMPLE_CHARACTERS = 6_000_000
+# Longest piece of a text in the sample, and how many pieces a language's share has room for at least.
+PIECE_CHARACTERS, LEAST_PIECES = 10_000, 50
 UNKNOWN = "und"
 _INDEX_BITS = 20
 _CHUNK = 1 << 20
@@ -212,19 +214,23 @@ def train(samples: list[tuple[str, str]], reject_share: float = 1e-3) -> Languag
 
 
 def training_sample(labelled: DataFrame, characters: int = SAMPLE_CHARACTERS) -> list[tuple[str, str]]:
-    """Whole texts of every language, about ``characters`` in all, chosen by hash and gathered on the driver.
+    """Texts of every language, about ``characters`` in all, chosen by hash and gathered on the driver.
 
-    Each language gets the same share. Texts longer than a tenth of a share are left out.
+    Each language gets the same share, or all it has if that is less. Long texts are cut
+    into pieces, each chosen by itself, so that a language of a few long texts is learned too.
     """
     labelled = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     sizes = {r["lang"]: r["size"] for r in labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("size")).collect()}
     if not sizes:
         return []
     share = characters / len(sizes)
+    piece = max(1, min(PIECE_CHARACTERS, int(share / LEAST_PIECES)))
     rates = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, share / max(n, 1)))])
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
-    chosen = labelled.where((chance < rates[F.col("lang")]) & (F.length("text") <= share / 10))
-    return [(r["lang"], r["text"]) for r in sorted(chosen.collect(), key=lambda r: str(r["doc_id"]))]
+    # Places are chosen before any text is cut, so that a long text is not copied for each of its pieces.
+    chosen = labelled.withColumn("rate", rates[F.col("lang")]).select("doc_id", "lang", F.explode(F.expr(f"""transform(
+        filter(sequence(0, greatest(length(text) - 1, 0), {piece}), at -> pmod(xxhash64(doc_id, at), {1 << 40}) < rate * {1 << 40}),
+        at -> struct(at, substring(text, at + 1, {piece}) as text))""")).alias("piece")).select("doc_id", "lang", "piece.*")
+    return [(r["lang"], r["text"]) for r in sorted(chosen.collect(), key=lambda r: (str(r["doc_id"]), r["at"]))]
 
 
 def language_of(text: Column, model: LanguageModel | None, spark: SparkSession) -> Column:
