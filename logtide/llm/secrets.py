@@ -24,13 +24,17 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "entropy")
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+_=-]{20,}")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+PART = re.compile(r"[^/]{20,}")
 WINDOW = 20
 # Class of a window's characters, and the entropy in bits a character from which it counts as random.
 CLASSES = ((re.compile(r"[0-9a-fA-F]*"), 3.0), (re.compile(r"[A-Za-z0-9]*"), 3.7), (re.compile(r".*"), 3.85))
-# Harmless strings that look random: UUIDs, words joined by dashes or underscores, and documentation placeholders.
+# Harmless strings that look random: UUIDs, words joined by dashes or underscores, documentation placeholders, and
+# file and URL paths. A path has a plain word between slashes, begins in a country's domain, or has dashes or
+# underscores, which no base64 alphabet has together with slashes.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]*([_=+-]+([A-Za-z]+|[0-9]{1,4}))*[_=+-]*",
-           r".*(EXAMPLE|example|XXXX|xxxx).*")
+           r".*(EXAMPLE|example|XXXX|xxxx).*",
+           r"(?=.*/)((.*/)?[A-Z]?[a-z]{3,}[0-9]?(/.*)?|[a-z]{2}/.*|.*[_-].*)")
 WEIGHT = [0.0] + [n * log2(n) for n in range(1, WINDOW + 1)]
 
 
@@ -53,6 +57,26 @@ def random_stretch(string: str, width: int = WINDOW) -> tuple[int, int] | None:
     return None if first is None else (first, last)
 
 
+def random_spans(string: str, first: int, allowed: re.Pattern, known: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Random stretches, clear of the ``known`` spans, of a string that starts at ``first``.
+
+    The long parts between slashes are also judged alone, so that a path hides no key; overlapping stretches are joined.
+    """
+    parts = [(first, string)] + ([(first + m.start(), m.group()) for m in PART.finditer(string)] if "/" in string else [])
+    spans: list[tuple[int, int]] = []
+    for at, part in parts:
+        if part.isalpha() or allowed.fullmatch(part) or (span := random_stretch(part)) is None:
+            continue
+        start, end = at + span[0], at + span[1]
+        if any(a < end and start < b for a, b in known):
+            continue
+        if spans and start < spans[0][1] and spans[0][0] < end:
+            spans[0] = min(start, spans[0][0]), max(end, spans[0][1])
+        else:
+            spans.append((start, end))
+    return spans
+
+
 def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every secret, in order; kinds by their place in KINDS, ends exclusive."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(1) - m.start(1) >= 12]
@@ -61,14 +85,7 @@ def find_secrets(text: str, allowed: re.Pattern) -> list[tuple[int, int, int]]:
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     known = sorted((start, end) for start, _, end in found)
     for m in CANDIDATE.finditer(text):
-        string = m.group()
-        if string.isalpha() or allowed.fullmatch(string):
-            continue
-        if (span := random_stretch(string)) is None:
-            continue
-        start, end = m.start() + span[0], m.start() + span[1]
-        if not any(a < end and start < b for a, b in known):
-            found.append((start, 3, end))
+        found += [(start, 3, end) for start, end in random_spans(m.group(), m.start(), allowed, known)]
     return sorted(found)
 
 
