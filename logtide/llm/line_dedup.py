@@ -19,9 +19,10 @@ from logtide.llm.work import materialize, small
 
 SHINGLE = 6
 SIMILARITY = 0.8
-BANDS, ROWS = 8, 4
-# Lines of a similarity of 0.8 differ in 6 of 32 registers on average; 7 more are three standard deviations.
-MOST_DIFFERENT = 13
+# Of the pairs with a similarity of 0.8, 0.2% share no key.
+BANDS, ROWS = 12, 4
+# Lines of a similarity of 0.8 differ in 9 of 48 registers on average; 9 more are over three standard deviations.
+MOST_DIFFERENT = 18
 
 
 def _places(line: str) -> str:
@@ -35,7 +36,7 @@ def signatures(lines: DataFrame) -> DataFrame:
     hashed = lines.select("id", "line", F.explode(F.expr(_places("line"))).alias("at")).select(
         "id", F.expr(f"hash(substring(line, at, {SHINGLE}))").alias("h"))
     # Flipping the leading bits differently makes each register prefer other hashes.
-    flips = [(r << 27 | (r * 0x9E3779B1 & 0x7FFFFFF)) - (1 << 31) for r in range(registers)]
+    flips = [(r << 26 | (r * 0x9E3779B1 & 0x3FFFFFF)) - (1 << 31) for r in range(registers)]
     least = hashed.groupBy("id").agg(*[F.min(F.col("h").bitwiseXOR(F.lit(flip))).alias(f"r{r}") for r, flip in enumerate(flips)])
 
     def lane(r: int) -> Column:

@@ -123,6 +123,24 @@ def test_lines_keep_one_of_each_group(spark):
     assert all(cleaned[i].text == "\n".join(kept[i]) for i, t in enumerate(texts) if t is not None)
 
 
+def test_lines_near_the_limit_share_a_key(spark):
+    rng = random.Random(14)
+    letters = "abcdefghijklmnopqrstuvwxyz "
+    pairs = []
+    while len(pairs) < 4000:
+        line = "".join(rng.choices(letters, k=300))
+        other = list(line)
+        for at in rng.sample(range(300), 6):
+            other[at] = "#"
+        a, b = ({x[i:i + 6] for i in range(295)} for x in (line, "".join(other)))
+        if 0.8 <= len(a & b) / len(a | b) < 0.82:
+            pairs.append((line, "".join(other)))
+    rows = [(2 * i + k, bytearray(x.encode())) for i, p in enumerate(pairs) for k, x in enumerate(p)]
+    signed = line_dedup.signatures(spark.createDataFrame(rows, "id long, line binary").repartition(4))
+    keys = {r.id: set(r["keys"]) for r in signed.select("id", "keys").collect()}
+    assert sum(not keys[2 * i] & keys[2 * i + 1] for i in range(len(pairs))) <= 0.005 * len(pairs)
+
+
 def test_repeated_rows_and_empty_tables(spark):
     twice = table(spark, ["a b c d e f", "z"]).unionByName(table(spark, ["a b c d e f", "z"]))
     for found in (near_dedup.near_duplicates(twice), exact_dedup.exact_duplicates(twice), line_dedup.line_classes(twice)):
