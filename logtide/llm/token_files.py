@@ -11,6 +11,7 @@ any storage, and which survives lost executors.
 
 from __future__ import annotations
 
+import itertools
 import struct
 from collections.abc import Iterator
 
@@ -41,12 +42,13 @@ def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     """``sequence, rules, base``: symbol ``base + i`` stands for the two symbols of ``rules[i]``.
 
     Each round counts all adjacent pairs and replaces the most frequent ones, a more
-    frequent pair before an overlapping rarer one.
+    frequent pair before an overlapping rarer one, and every second one in a run of equal
+    pairs. Rounds end when no pair is frequent or the symbols run out, which the first ``ROUNDS`` share.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     sequence, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
-    for left in range(ROUNDS, 0, -1):
-        room = (SYMBOLS - base - len(rules)) // left
+    for turn in itertools.count():
+        room = -(-(SYMBOLS - base - len(rules)) // max(ROUNDS - turn, 1))
         if len(sequence) < 2 or room < 1:
             break
         pairs = (sequence[:-1] << np.uint32(16)) | sequence[1:]
@@ -65,12 +67,15 @@ def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         chosen = np.append(chosen, np.uint32(0))
         found = rank[_slot(pairs)]
         found[chosen[found] != pairs] = len(chosen)
+        # Runs of equal pairs; a run leaves the symbols at its ends to neighbours that are more frequent.
+        start = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+        kind, stop = found[start], np.append(start[1:], len(found))
+        some = np.flatnonzero(kind < len(chosen) - 1)
         edge = np.int32([len(chosen)])
-        here = (found < len(chosen) - 1) & (found < np.concatenate((edge, found[:-1]))) & (
-            found <= np.concatenate((found[1:], edge)))
-        at = np.flatnonzero(here)
-        if not len(at):
-            break
+        start = start[some] + (np.concatenate((edge, kind[:-1]))[some] < kind[some])
+        stop = stop[some] - (np.concatenate((kind[1:], edge))[some] < kind[some])
+        uses = np.maximum(stop - start + 1, 0) // 2
+        at = np.repeat(start - 2 * (np.cumsum(uses) - uses), uses) + 2 * np.arange(uses.sum())
         used, new = np.unique(found[at], return_inverse=True)
         sequence[at] = base + len(rules) + new
         rules = np.concatenate((rules, np.stack((chosen[used] >> np.uint32(16), chosen[used] & np.uint32(0xFFFF)), 1)))

@@ -64,6 +64,17 @@ def test_shards_shrink_and_read_from_anywhere():
     assert len(token_files.write_shard(np.tile(np.arange(40), 200))) < 8000
 
 
+def test_runs_and_deep_repeats_shrink_fully():
+    rng = np.random.default_rng(3)
+    for data in (np.full(30_000, 7), np.concatenate([np.full(rng.integers(1, 400), i % 3) for i in range(200)]),
+                 np.tile(rng.integers(0, 50_000, 3000), 20)):
+        sequence, rules, base = token_files.replace_pairs(data.astype(np.uint32))
+        assert np.array_equal(token_files.expand(sequence, rules, base), data)
+        _, uses = np.unique(np.stack((sequence[:-1], sequence[1:])), axis=1, return_counts=True)
+        assert uses.max(initial=0) < token_files.LEAST_USES
+    assert len(token_files.write_shard(np.full(30_000, 7, np.uint32))) < 300
+
+
 def test_packing_places_every_token_once(spark, texts, expected):
     for shares in (None, {"s0": 5, "s1": 1}):
         rows = packing.pack_documents(table(spark, texts), default_tokenizer(), shares, length=128, window=8).collect()
