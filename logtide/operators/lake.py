@@ -142,6 +142,11 @@ def partition_gaps(objects: DataFrame) -> DataFrame:
     return grid.join(present, ["table_name", "year", "month", "day", "hour"], "left_anti")
 
 
+# Second part of a family's keys -> tier.
+_TIER = {"raw": "raw", "search": "search", "trail": "search", "aggregated": "aggregated", "digest": "digest"}
+_DATE_DIR = r"^[^/]*/[^/]*/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
+
+
 def storage_by_tier(objects: DataFrame) -> DataFrame:
     """Objects and bytes per bucket, log family, tier and day of the key's date directories."""
     key = F.col("object_key")
