@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, packing, secrets, token_files, url_filter, vector_index
+from logtide.llm import exact_dedup, language_id, line_dedup, manifest, mixing, near_dedup, packing, secrets, token_files, url_filter, vector_index
 from logtide.llm.tokens import default_tokenizer
 from logtide.session import new_work_folder
 
@@ -90,3 +90,16 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, by cosine."""
     vectors = _table(spark, folder, "embeddings")
     return vector_index.nearest_vectors(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def proved_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in the dataset's Merkle tree, and whether a copy of it with lost line feeds is found out."""
+    altered = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit("")))
+    records = _table(spark, folder, "documents").select(
+        "doc_id", "source", manifest.record_digest(*manifest.FIELDS).alias("leaf"),
+        manifest.record_digest(*manifest.FIELDS[:-1], F.coalesce(altered, "text")).alias("received"))
+    proved, root = manifest.prove_records(records)
+    siblings = F.replace(F.array_join("proof", ""), F.lit(manifest.HERE), F.lit(""))
+    checked = proved.select("doc_id", "leaf", "subroot", F.lit(root).alias("root"), F.sha2(siblings, 256).alias("proof_sha256"),
+                            manifest.fold(F.col("received"), F.col("proof")).alias("folded_root"))
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))

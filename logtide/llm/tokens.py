@@ -1,25 +1,19 @@
-"""Encode texts with a tokenizer of the ``tokenizers`` library, remembering its words.
+"""Encode texts with a tokenizer file of the ``tokenizers`` library.
 
-Byte-level BPE never joins a space to what stands before it, and encodes a run of
-letters, with the space before it, on its own. So texts are cut at their spaces, and
-what is more than a word is cut again into words and what lies between them;
-only parts that were not seen before go to the tokenizer.
+A byte-level BPE file whose merges are in the order of their ids is run by tiktoken,
+which gives the same ids several times faster; any other file is run by the library itself.
 """
 
 from __future__ import annotations
 
 import functools
+import json
 import os
-import re
 
 import numpy as np
 
-MOST_REMEMBERED = 1_200_000
-_CROSSING = re.compile(r" \s")
-_LATIN = "A-Za-zªµºÀ-ÖØ-öø-ɏ"
-_WORD = re.compile(f"( ?[{_LATIN}]+)")
-# Where the cut into words could go wrong: other scripts, and apostrophes before letters.
-_WHOLE = re.compile(f"[^\\x00-ɏ‐-‧]|'[{_LATIN}]")
+# How byte-level BPE splits a text before merging bytes.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def default_tokenizer() -> str:
@@ -27,72 +21,67 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def _parts(text: str) -> list[str]:
-    """What lies between words and the words, in turn."""
-    if _WHOLE.search(text):
-        return [text]
-    parts = _WORD.split(text)
-    for i in range(0, len(parts) - 1, 2):
-        # White space is cut differently before a letter than at the end of a text.
-        if parts[i] and parts[i + 1][0] != " ":
-            parts[i] += "a"
-    return parts
+@functools.cache
+def byte_letters() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies: printable ones for themselves."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def token_bytes(path: str) -> dict[bytes, int]:
+    """``bytes: id`` of a byte-level BPE file's tokens, without special ones."""
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    letters = byte_letters()
+    return {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if letters.keys() >= set(token)}
+
+
+def _in_merge_order(path: str) -> bool:
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, split = content["model"], content["pre_tokenizer"] or {}
+    if (model["type"], split.get("type"), split.get("use_regex"), split.get("add_prefix_space")) != ("BPE", "ByteLevel", True, False):
+        return False
+    if content["normalizer"] or content["post_processor"] or any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in content["added_tokens"]):
+        return False
+    made = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+    return made == sorted(made) and min(made, default=256) >= 256
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
+    """Encodes texts to little-endian unsigned 32-bit ids; no special tokens are added.
+
+    A special token's string in a text becomes that token, or with ``plain`` ordinary text.
+    """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}  # ids of what stood between two spaces, with the space before it
-        self.newline = int.from_bytes(self._ids(["\n"])[0], "little")
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
-
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        """Ids of runs of letters in one call: line feeds between them keep them apart."""
-        if not words:
-            return []
-        ids = self._ids(["\n".join(words)])[0]
-        ends = (np.flatnonzero(np.frombuffer(ids, "<u4") == self.newline) * 4).tolist()
-        return [ids[a:b] for a, b in zip([0, *(e + 4 for e in ends)], [*ends, len(ids)])]
-
-    def _composed(self, texts: list[str]) -> list[bytes]:
-        """Ids of texts by way of their parts."""
-        cut = [_parts(t) for t in texts]
-        parts = set().union(*cut)
-        known = {p: self.known[p[1:]] for p in parts if p[:1] == " " and p[1:].isalpha() and p[1:] in self.known}
-        new = parts.difference(known)
-        words = [p for p in new if p.lstrip(" ").isalpha() and p[:2] != "  "]
-        known.update(zip(words, self._word_ids(words)))
-        self.known.update((p[1:], known[p]) for p in words if p[0] == " ")
-        others = list(new.difference(words))
-        known.update((p, ids[:-4] if p[-1:] == "a" and not p[:-1].isalpha() and not _WHOLE.search(p) else ids)
-                     for p, ids in zip(others, self._ids(others)))
-        return [b"".join([known[p] for p in parts]) for parts in cut]
+        self.fast = None
+        if _in_merge_order(path):
+            import tiktoken
+            with open(path, encoding="utf-8") as file:
+                special = {t["content"]: t["id"] for t in json.load(file)["added_tokens"]}
+            ranks = {token: i for token, i in token_bytes(path).items() if i not in special.values()}
+            self.fast = tiktoken.Encoding(path, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+            self.allowed = set() if plain else set(special)
+        else:
+            from tokenizers import Tokenizer
+            self.tokenizer = Tokenizer.from_file(path)
+            self.tokenizer.encode_special_tokens = plain
+
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        if self.fast:
+            return [self.fast.encode_to_numpy(t, allowed_special=self.allowed, disallowed_special=()) for t in texts]
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, as bytes."""
-        cut = [None if _CROSSING.search(t) else t.split(" ") for t in texts]
-        whole = iter(self._ids([t for t, pieces in zip(texts, cut) if pieces is None]))
-        first = iter(self._composed([pieces.pop(0) for pieces in cut if pieces]))
-        if len(self.known) > MOST_REMEMBERED:
-            self.known.clear()
-        new = set().union(*filter(None, cut)).difference(self.known)
-        words = [p for p in new if p.isalpha()]
-        self.known.update(zip(words, self._word_ids([f" {w}" for w in words])))
-        others = list(new.difference(words))
-        self.known.update(zip(others, self._composed([f" {p}" for p in others])))
-        known = self.known.__getitem__
-        return [next(whole) if pieces is None else next(first) + b"".join(map(known, pieces)) for pieces in cut]
+        return [ids.astype("<u4").tobytes() for ids in self.ids(texts)]
 
 
 @functools.cache
-def encoder(path: str) -> Encoder:
+def encoder(path: str, plain: bool = False) -> Encoder:
     """The encoder for a tokenizer file, kept by each Python worker."""
-    return Encoder(path)
+    return Encoder(path, plain)
