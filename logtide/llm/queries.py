@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import exact_dedup, language_id, line_dedup, manifest, mixing, near_dedup, packing, secrets, token_files, url_filter, vector_index
+from logtide.llm import exact_dedup, language_id, licenses, line_dedup, manifest, mixing, near_dedup, packing, secrets, token_files, url_filter, vector_index
 from logtide.llm.tokens import default_tokenizer
 from logtide.session import new_work_folder
 
@@ -103,3 +103,14 @@ def proved_records(spark: SparkSession, folder: str) -> DataFrame:
     checked = proved.select("doc_id", "leaf", "subroot", F.lit(root).alias("root"), F.sha2(siblings, 256).alias("proof_sha256"),
                             manifest.fold(F.col("received"), F.col("proof")).alias("folded_root"))
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of the plain license phrases in every document, and the labels of all license notices."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents"))
+    start = F.col("phrases.start")
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+                        F.array_min(start).alias("first_word"), F.array_max(start).alias("last_word"),
+                        licenses.labels(F.col("phrases")).alias("base_labels"),
+                        licenses.labels(F.col("phrases"), F.col("notices")).alias("labels"),
+                        licenses.score(F.col("notices")).alias("score"))
