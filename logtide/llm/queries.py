@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm import exact_dedup, language_id, licenses, line_dedup, manifest, mixing, near_dedup, packing, secrets, token_files, url_filter, vector_index
-from logtide.llm.tokens import default_tokenizer
+from logtide.llm import alignment, exact_dedup, language_id, licenses, line_dedup, manifest, mixing, near_dedup, packing, secrets, token_files, url_filter, vector_index
+from logtide.llm.tokens import default_tokenizer, tokenizer_file
 from logtide.session import new_work_folder
 
 # Example policy: block a top-level domain, with exceptions for one site and for one language.
@@ -114,3 +114,8 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
                         licenses.labels(F.col("phrases")).alias("base_labels"),
                         licenses.labels(F.col("phrases"), F.col("notices")).alias("labels"),
                         licenses.score(F.col("notices")).alias("score"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers correspond in every document."""
+    return alignment.align_tokens(_table(spark, folder, "documents"), default_tokenizer(), tokenizer_file("piece_bpe_32k.model"))

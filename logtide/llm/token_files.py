@@ -46,6 +46,8 @@ def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     pairs. Rounds end when no pair is frequent or the symbols run out, which the first ``ROUNDS`` share.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
+    if base > SYMBOLS:
+        raise ValueError(f"token id {base - 1} does not fit a shard, whose symbols have 16 bits")
     sequence, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
     for turn in itertools.count():
         room = -(-(SYMBOLS - base - len(rules)) // max(ROUNDS - turn, 1))
@@ -163,7 +165,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, end_
     """Encode the documents (``doc_id``, ``text``) in ascending ``doc_id`` order into shards under ``path``.
 
     Null text counts as empty; each document ends with ``end_id``. The ids of the
-    tokenizer must be below 65,536. Repeated rows are written again; an empty table
+    tokenizer must be below 65,536; a larger one is an error. Repeated rows are written again; an empty table
     gives no shards. A document longer than a shard gets one of its own.
     """
     small_batches(documents.sparkSession)

@@ -6,14 +6,25 @@ import random
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from logtide.llm import packing, token_files
-from logtide.llm.tokens import Encoder, default_tokenizer
+from logtide.llm.tokens import Encoder, default_tokenizer, tokenizer_file
 
 PIECES = ["a", "B", "é", "ß", " ", "  ", "\n", "\t", ".", ",", "'", "'s", "'the", "!?", "1", "23", "½", "_", "-", "Ω", "中", " ",
           "<|endoftext|>", "×", "\r\n", "the", "ing", "́", "’", "\x85", "​", "İ", "🙂"]
 
 
+LOADED: dict = {}
+
+
+@pytest.fixture(scope="module", autouse=True)
+def started(spark):
+    """Spark starts before any tokenizer does: a process that has tokenizer threads can't be forked safely."""
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = random.Random(1)
@@ -22,7 +33,7 @@ def texts():
 
 @pytest.fixture(scope="module")
 def expected(texts):
-    plain = Encoder(default_tokenizer()).tokenizer
+    plain = Tokenizer.from_file(default_tokenizer())
     return [plain.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
@@ -35,10 +46,26 @@ def ids(data):
     return np.frombuffer(data, "<u4").tolist()
 
 
-def test_remembered_words_change_nothing(texts, expected):
-    encoder = Encoder(default_tokenizer())
-    for _ in range(2):
-        assert [ids(x) for x in encoder.encode([t or "" for t in texts])] == expected
+@settings(max_examples=300, deadline=None)
+@given(st.text() | st.lists(st.sampled_from(PIECES)).map("".join))
+def test_ids_are_those_of_the_tokenizers_library(text):
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = tokenizer_file(name)
+        own, library = [LOADED.setdefault((name, make), make(path)) for make in (Encoder, Tokenizer.from_file)]
+        assert ids(own.encode([text])[0]) == library.encode(text, add_special_tokens=False).ids
+
+
+def test_special_tokens_in_texts(texts, expected):
+    text = "a <|endoftext|> b"
+    assert ids(Encoder(default_tokenizer()).encode([text])[0]) == [64, 220, 50256, 275]
+    plain = ids(Encoder(default_tokenizer(), plain=True).encode([text])[0])
+    assert 50256 not in plain and len(plain) == 9
+    assert [ids(x) for x in Encoder(default_tokenizer()).encode([t or "" for t in texts])] == expected
+
+
+def test_ids_beyond_16_bits_are_refused():
+    with pytest.raises(ValueError, match="131071"):
+        token_files.write_shard(np.array([70000, 5, 131071], np.uint32))
 
 
 def test_token_files_round_trip(spark, work_dir, texts, expected):
