@@ -68,8 +68,10 @@ def percent_decode(text: Column, plus_is_space: bool = False) -> Column:
     """
     source = text if plus_is_space else F.replace(text, F.lit("+"), F.lit("%2B"))
     decoded = F.try_url_decode(source)
-    clean = decoded.isNotNull() & (~decoded.contains("�") | text.contains("�"))
-    return F.when(clean, decoded).otherwise(text)
+    # Bytes that are not UTF-8 decode to U+FFFD; one that the text itself holds, plain or escaped, is no failure.
+    marks = F.length(decoded) - F.length(F.replace(decoded, F.lit("\uFFFD"), F.lit("")))
+    own = F.regexp_count(text, F.lit("(?i)%EF%BF%BD|\uFFFD"))
+    return F.when(decoded.isNotNull() & (~decoded.contains("\uFFFD") | (marks == own)), decoded).otherwise(text)
 
 
 def base_name(path: Column) -> Column:

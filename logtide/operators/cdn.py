@@ -341,9 +341,19 @@ def status_cube(rows: DataFrame) -> DataFrame:
                        "host", "resulttype", F.col("requests").cast("bigint"), "bytes")
 
 
-def sample_requests(rows: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """A Bernoulli sample: each row kept independently with probability ``fraction``.
+def sample_lines(lines: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Log lines (``file_key, line_no, line``), each kept independently with probability ``fraction``.
 
-    The same input files, fraction and seed give the same rows.
+    A hash of the seed, the line's place and the number of its copy decides, so the same
+    lines give the same sample however they are stored. Copies are counted by their
+    places alone, without moving any line.
     """
-    return rows.sample(withReplacement=False, fraction=fraction, seed=seed)
+    records = lines.where(~F.col("line").startswith("#"))
+    places = records.groupBy("file_key", "line_no").agg(F.count(F.lit(1)).alias("copies"))
+    limit = int(fraction * (1 << 62)) - (1 << 61)
+    chosen = F.filter(F.sequence(F.lit(1), F.col("copies")),
+                      lambda copy: F.shiftright(F.xxhash64(F.lit(seed), "file_key", "line_no", copy), 2) < limit)
+    kept = places.select("file_key", "line_no", F.size(chosen).alias("times")).where(F.col("times") > 0)
+    once = records.join(kept, ["file_key", "line_no"]).groupBy("file_key", "line_no").agg(
+        F.first("line").alias("line"), F.first("times").alias("times"))
+    return once.select("file_key", "line_no", "line", F.explode(F.array_repeat(F.lit(1), F.col("times")))).drop("col")

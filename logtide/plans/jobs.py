@@ -12,14 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import functools
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.functions.keys import target_key, with_key_hour
-from logtide.functions.partitions import utc_range
+from logtide.functions.partitions import Hour, hour_start, utc_range
 from logtide.schemas import HOUR_COLUMNS
-from logtide.functions.partitions import hour_start
 from logtide.operators import audit as audit_ops
 from logtide.operators import cdn as cdn_ops
 from logtide.operators import lake as lake_ops
@@ -38,7 +38,7 @@ from logtide.session import new_work_folder, require_settings
 from logtide.sources.access import parse_access_lines, read_access_lines
 from logtide.sources.audit import audit_events, read_audit_files
 from logtide.sources.cdn import parse_cdn_lines, read_cdn_lines
-from logtide.sources.files import read_raw_text
+from logtide.sources.stored import stored_lines
 
 
 def job(fn):
@@ -88,31 +88,31 @@ def lake_catalog(spark: SparkSession, roots: LakeRoots) -> str:
     return database
 
 
-def _convert(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
+def _convert(spark: SparkSession, source_dir: str, family: str, hours: Iterable[Hour] | None = None) -> DataFrame:
     roots = fresh_lake(spark)
     database = lake_catalog(spark, roots)
     table = f"{database}.{FAMILIES[family].search_table}"
-    refresh.convert_hours(spark, family, raw_sources(spark, source_dir)[family], roots, table=table)
+    refresh.convert_hours(spark, family, raw_sources(spark, source_dir)[family], roots, hours, table)
     # Read back by path: one listing of the tier instead of one per registered partition.
     return refresh.read_search(spark, roots, family)
 
 
 @job
-def cdn_convert_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Convert every hour of delivered CDN lines into the search tier; return the table."""
-    return _convert(spark, source_dir, "cloudfront")
+def cdn_convert_hours(spark: SparkSession, source_dir: str, hours: Iterable[Hour] | None = None) -> DataFrame:
+    """Convert delivered CDN lines into the search tier, all hours by default; return the table."""
+    return _convert(spark, source_dir, "cloudfront", hours)
 
 
 @job
-def storage_convert_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Convert every hour of delivered storage access lines into the search tier."""
-    return _convert(spark, source_dir, "s3access")
+def storage_convert_hours(spark: SparkSession, source_dir: str, hours: Iterable[Hour] | None = None) -> DataFrame:
+    """Convert delivered storage access lines into the search tier, all hours by default; return the table."""
+    return _convert(spark, source_dir, "s3access", hours)
 
 
 @job
-def audit_convert_hours(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Convert every hour of delivered audit documents into the search tier."""
-    return _convert(spark, source_dir, "cloudtrail")
+def audit_convert_hours(spark: SparkSession, source_dir: str, hours: Iterable[Hour] | None = None) -> DataFrame:
+    """Convert delivered audit documents into the search tier, all hours by default; return the table."""
+    return _convert(spark, source_dir, "cloudtrail", hours)
 
 
 def _rollup(spark: SparkSession, source_dir: str, family: str) -> DataFrame:
@@ -137,10 +137,10 @@ def cdn_hourly_rollup_from_raw_tier(spark: SparkSession, source_dir: str) -> Dat
     roots = fresh_lake(spark)
     files = with_key_hour(spark.read.parquet(f"{source_dir}/landing_files.parquet"), "object_key")
     target = target_key(*[F.col(c) for c in ("family", "object_key", *HOUR_COLUMNS)], F.lit(None).cast("string"))
-    store_objects(spark, files.where("family = 'cloudfront'").select(
-        F.col("object_key").alias("key"), target.alias("target_key"), "content"),
+    stored = store_objects(spark, files.where("family = 'cloudfront'").select(
+        F.col("object_key").alias("key"), target.alias("target_key"), "content", *HOUR_COLUMNS),
         roots.partitioned, f"{roots.partitioned}/status")
-    lines = read_raw_text(spark, roots.raw("cloudfront")).where(F.col("hour").isNotNull())
+    lines = stored_lines(stored.where("status = 'stored'").select("target_key", *HOUR_COLUMNS), roots.partitioned)
     written = refresh.convert_hours(spark, "cloudfront", lines, roots)
     refresh.materialize_rollup(spark, "cloudfront", roots, written)
     return refresh.read_rollup(spark, roots, "cloudfront")
@@ -171,16 +171,17 @@ def latest_input_hour_end(spark: SparkSession, source_dir: str) -> dt.datetime:
 
 
 @job
-def hourly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the hourly job over every hour of the three families' inputs.
+def hourly_refresh(spark: SparkSession, source_dir: str, hours: Iterable[Hour] | None = None,
+                   as_of: dt.datetime | None = None, force: bool = False) -> DataFrame:
+    """Run the hourly job over ``hours`` of the three families' inputs, by default all.
 
-    ``as_of`` is the end of the latest delivered hour, so hours older than
-    the retention window relative to the newest data are skipped.
+    Hours past retention as seen from ``as_of`` are skipped unless ``force``; by default ``as_of``
+    is the end of the latest delivered hour.
     """
     roots = fresh_lake(spark)
     database = lake_catalog(spark, roots)
-    as_of = latest_input_hour_end(spark, source_dir)
-    return refresh.hourly_refresh(spark, raw_sources(spark, source_dir), roots, None, as_of, database=database)
+    return refresh.hourly_refresh(spark, raw_sources(spark, source_dir), roots, hours,
+                                  as_of or latest_input_hour_end(spark, source_dir), force, database)
 
 
 # ---------------------------------------------------------------------------
@@ -286,8 +287,9 @@ def cdn_status_cube(spark, source_dir):
 
 
 @job
-def cdn_sample_requests(spark, source_dir):
-    return cdn_ops.sample_requests(cdn_rows(spark, source_dir))
+def cdn_sample_requests(spark, source_dir, fraction=0.01, seed=17):
+    """A random sample of the CDN search rows that depends on nothing but the lines, ``fraction`` and ``seed``."""
+    return parse_cdn_lines(cdn_ops.sample_lines(read_cdn_lines(spark, source_dir), fraction, seed))
 
 
 @job
@@ -383,12 +385,9 @@ def audit_distinct_actions_approx(spark, source_dir):
 @job
 def audit_corrupt_files(spark, source_dir):
     """Report undecodable audit files and copy them to a quarantine table; return the report."""
-    files = read_audit_files(spark, source_dir)
-    report = corrupt_audit_files(files)
-    folder = new_work_folder(spark, "audit-quarantine")
-    (files.join(report.select("file_key", "reason"), "file_key")
-     .write.mode("overwrite").parquet(f"{folder}/cloudtrail_corrupt"))
-    return report
+    path = f"{new_work_folder(spark, 'audit-quarantine')}/cloudtrail_corrupt"
+    corrupt_audit_files(read_audit_files(spark, source_dir)).write.parquet(path)
+    return spark.read.parquet(path).select("file_key", "reason", "body_chars")
 
 
 @job

@@ -19,28 +19,17 @@ status table and returning what it reads back.
 
 from __future__ import annotations
 
-import gzip
+import io
 import uuid
-import zlib
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-UNREADABLE = "unreadable"
-
+from logtide.sources.stored import DAMAGED, object_store, read_bytes
 
-def _filesystem(root: str):
-    from pyarrow import fs as pafs
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-        while root.startswith("//"):
-            root = root[1:]
-    if root.startswith("/"):
-        return pafs.LocalFileSystem(), root
-    filesystem, path = pafs.FileSystem.from_uri(root)
-    return filesystem, path
+UNREADABLE = "unreadable"
 
 
 def _size(filesystem, path: str):
@@ -67,7 +56,7 @@ def _move(filesystem, src: str, dst: str) -> tuple[str, str | None]:
         copy = f"{dst}.{uuid.uuid4().hex}.copying"
         filesystem.copy_file(src, copy)
         filesystem.move(copy, dst)
-    if not _same_content(filesystem, src, dst):
+    elif not _same_content(filesystem, src, dst):
         return "collision", "the target holds another object; source kept"
     filesystem.delete_file(src)
     return "moved", None
@@ -75,7 +64,7 @@ def _move(filesystem, src: str, dst: str) -> tuple[str, str | None]:
 
 def _relocate_batches(source_root: str, target_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        src_fs, src_base = _filesystem(source_root)
+        src_fs, src_base = object_store(source_root)
         for batch in batches:
             statuses, errors = [], []
             for key, target, collides in zip(batch["key"], batch["target_key"], batch["collides"]):
@@ -94,7 +83,7 @@ def _relocate_batches(source_root: str, target_root: str):
 
 
 def _target_base(target_root: str) -> str:
-    return _filesystem(target_root)[1]
+    return object_store(target_root)[1]
 
 
 def relocate_objects(spark: SparkSession, plan: DataFrame, source_root: str, target_root: str,
@@ -121,23 +110,19 @@ def relocate_objects(spark: SparkSession, plan: DataFrame, source_root: str, tar
     return spark.read.parquet(status_path)
 
 
-def _readable(key: str, content: bytes, chunk: int = 1 << 22) -> bool:
+def _readable(key: str, content: bytes) -> bool:
     """Whether a file's data can be read to its end; only gzip files can be damaged."""
-    import io
-    if not key.endswith(".gz"):
-        return True
     try:
-        with gzip.open(io.BytesIO(content)) as data:
-            while data.read(chunk):
-                pass
-    except (OSError, EOFError, zlib.error):
+        for _ in read_bytes(key, io.BytesIO(content)):
+            pass
+    except DAMAGED:
         return False
     return True
 
 
 def _store_batches(target_root: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(target_root)
+        filesystem, base = object_store(target_root)
         for batch in batches:
             statuses = []
             for key, target, content in zip(batch["key"], batch["target_key"], batch["content"]):
@@ -150,19 +135,18 @@ def _store_batches(target_root: str):
                     out.write(content)
                 filesystem.move(copy, path)
                 statuses.append("stored" if readable else "unreadable")
-            yield batch[["key", "target_key"]].assign(status=statuses)
+            yield batch.drop(columns="content").assign(status=statuses)
     return run
 
 
 def store_objects(spark: SparkSession, objects: DataFrame, target_root: str, status_path: str) -> DataFrame:
-    """Store delivered files (``key``, ``target_key``, ``content``) unchanged under their target keys.
+    """Store delivered files (``key``, ``target_key``, ``content``, any text columns) unchanged under their target keys.
 
     Gzip files that are damaged or cut short are set aside under ``unreadable/``, so that
     no reader of the tier meets them. A retried task writes the same files again.
     The status table is written to ``status_path`` and returned.
     """
-    stored = objects.select("key", "target_key", "content").mapInPandas(
-        _store_batches(target_root), "key string, target_key string, status string")
+    stored = objects.mapInPandas(_store_batches(target_root), _ddl(objects.drop("content"), ["status string"]))
     stored.write.mode("overwrite").parquet(status_path)
     return spark.read.parquet(status_path)
 
@@ -174,7 +158,7 @@ def _ddl(df: DataFrame, extra: list[str]) -> str:
 
 def _delete_batches(roots: Mapping[str, str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        systems = {bucket: _filesystem(root) for bucket, root in roots.items()}
+        systems = {bucket: object_store(root) for bucket, root in roots.items()}
         for batch in batches:
             statuses, errors = [], []
             for bucket, key in zip(batch["bucket"], batch["object_key"]):

@@ -18,28 +18,32 @@ from logtide.functions.partitions import Hour, filter_hours, partition_hour_star
 from logtide.plans.families import FAMILIES, RETENTION_DAYS, LakeRoots
 from logtide.plans.tables import overwrite_hours
 from logtide.schemas import HOUR_COLUMNS
+from logtide.sources.files import FileSystem, existing_hour_dirs
 
+# So many hours are listed one by one; for more, Spark lists the tier and prunes it.
+MOST_LISTED = 48
 FAMILY_ORDER = ("cloudfront", "s3access", "cloudtrail")
 
 
 def read_search(spark: SparkSession, roots: LakeRoots, family: str, hours: Iterable[Hour] | None = None) -> DataFrame:
-    """Scan a family's search tier; hour predicates prune directories."""
-    fam = FAMILIES[family]
-    return filter_hours(_read_tier(spark, roots.search(family), fam.search_schema), hours)
+    """Scan a family's search tier, all of it or some hours."""
+    return _read_tier(spark, roots.search(family), FAMILIES[family].search_schema, hours)
 
 
 def read_rollup(spark: SparkSession, roots: LakeRoots, family: str, hours: Iterable[Hour] | None = None) -> DataFrame:
-    """Scan a family's aggregated tier across hours."""
-    fam = FAMILIES[family]
-    return filter_hours(_read_tier(spark, roots.rollup(family), fam.rollup_schema), hours)
+    """Scan a family's aggregated tier, all of it or some hours."""
+    return _read_tier(spark, roots.rollup(family), FAMILIES[family].rollup_schema, hours)
 
 
-def _read_tier(spark: SparkSession, path: str, schema) -> DataFrame:
+def _read_tier(spark: SparkSession, path: str, schema, hours: Iterable[Hour] | None) -> DataFrame:
     # The declared schema keeps partition values as padded strings.
-    from logtide.sources.files import FileSystem
+    reader, hours = spark.read.schema(schema), None if hours is None else sorted(set(hours))
+    if hours is not None and len(hours) <= MOST_LISTED:
+        found = existing_hour_dirs(spark, path, hours)
+        return reader.option("basePath", path).parquet(*found) if found else spark.createDataFrame([], schema)
     if not FileSystem(spark).exists(path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return filter_hours(reader.parquet(path), hours)
 
 
 def retention_cutoff(as_of: dt.datetime, days: int = RETENTION_DAYS) -> dt.datetime:

@@ -193,7 +193,6 @@ WIRE_AUDIT_EVENT = T.StructType([
 ])
 WIRE_AUDIT_DOCUMENT = T.StructType([
     T.StructField("Records", T.ArrayType(WIRE_AUDIT_EVENT)),
-    T.StructField("_corrupt_record", T.StringType()),
 ])
 
 # Rollup tables (the aggregated tier), partition columns last.

@@ -5,7 +5,7 @@ using the wire (camelCase) key names, since JSON keys are case-sensitive,
 then the struct is cast to the lake's lower-case schema, which renames
 fields by position. Free-form payloads (request parameters, response
 elements, ...) stay JSON text. Absent keys are NULL and unknown keys are
-ignored. Documents that are not valid JSON, or have no ``Records`` array,
+ignored. Documents that are not a JSON object, or have no ``Records`` array,
 yield no events; ``corrupt_audit_files`` reports them.
 """
 
@@ -16,21 +16,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.functions.keys import with_key_hour
-from logtide.schemas import AUDIT_SCHEMA, HOUR_COLUMNS, WIRE_AUDIT_DOCUMENT
+from logtide.schemas import AUDIT_SCHEMA, HOUR_COLUMNS, WIRE_AUDIT_DOCUMENT, WIRE_AUDIT_EVENT
 from logtide.sources.files import read_raw_text
 
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}
+# Spark's JSON reader also takes single quotes, and stops at the end of the first value whatever follows.
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# Validation view of a document: is it an object, and is Records an array.
-_SHAPE = T.StructType([
-    T.StructField("Records", T.StringType()),
-    T.StructField("_corrupt_record", T.StringType()),
-])
 
+def _whole(body: Column, schema: T.DataType | str) -> Column:
+    """The document read as ``schema``, NULL unless it is one JSON object and nothing else."""
+    # Inside brackets, text after the object is an error.
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), schema, _STRICT)
+    return F.when(body.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(listed) == 1), listed[0])
 
-def audit_document(body: Column) -> Column:
-    """Parse a document body into ``struct<Records: array<event>, _corrupt_record>``."""
-    return F.from_json(body, WIRE_AUDIT_DOCUMENT, _JSON_OPTIONS)
+
+def audit_records(body: Column) -> Column:
+    """The events of a document, NULL if it is no JSON object with a ``Records`` array.
+
+    What is not an object in that array is left out.
+    """
+    records = _whole(body, T.ArrayType(WIRE_AUDIT_DOCUMENT))["Records"]
+    # One element that is no object spoils the typed array; then each element is read on its own.
+    texts = F.filter(_whole(body, "array<struct<Records: array<string>>>")["Records"], lambda r: r.startswith("{"))
+    return F.coalesce(F.filter(records, lambda r: r.isNotNull()),
+                      F.transform(texts, lambda r: F.from_json(r, WIRE_AUDIT_EVENT, _STRICT)))
 
 
 def audit_events(files: DataFrame, with_hour: bool = True) -> DataFrame:
@@ -46,7 +55,7 @@ def audit_events(files: DataFrame, with_hour: bool = True) -> DataFrame:
     elif with_hour:
         files = files.where(F.col("hour").isNotNull())
     extra = [F.col(c) for c in HOUR_COLUMNS] if with_hour else []
-    events = files.select(F.explode(audit_document(F.col("body"))["Records"]).alias("__e"), *extra)
+    events = files.select(F.explode(audit_records(F.col("body"))).alias("__e"), *extra)
     lake = F.col("__e").cast(AUDIT_SCHEMA)
     return events.select(*[lake[f.name].alias(f.name) for f in AUDIT_SCHEMA.fields], *extra)
 
@@ -54,19 +63,14 @@ def audit_events(files: DataFrame, with_hour: bool = True) -> DataFrame:
 def corrupt_audit_files(files: DataFrame) -> DataFrame:
     """Files whose body cannot yield events: ``invalid_json`` or ``no_records``.
 
-    A valid document with an empty ``Records`` array is fine and not reported.
+    Returns their rows with ``reason`` and ``body_chars``. A valid document with an empty
+    ``Records`` array is fine and not reported.
     """
-    shape = F.from_json(F.col("body"), _SHAPE, _JSON_OPTIONS)
-    checked = files.select("file_key", "body", shape.alias("__s"))
-    records = F.ltrim(F.col("__s.Records"))
-    is_object = F.ltrim(F.col("body")).startswith("{")
-    reason = (
-        F.when(F.col("__s").isNull() | F.col("__s._corrupt_record").isNotNull() | ~is_object,
-               F.lit("invalid_json"))
-        .when(F.col("__s.Records").isNull() | ~records.startswith("["), F.lit("no_records"))
-    )
-    return (checked.select("file_key", reason.alias("reason"), F.length("body").alias("body_chars"))
-            .where(F.col("reason").isNotNull()))
+    reason = (F.when(_whole(F.col("body"), "array<string>").isNull(), "invalid_json")
+              .when(_whole(F.col("body"), "array<struct<Records: array<string>>>")["Records"].isNull(), "no_records"))
+    # Exploding one element keeps the reason from being evaluated again by the filter.
+    checked = files.select("*", F.explode(F.array(reason)).alias("reason"), F.length("body").alias("body_chars"))
+    return checked.where(F.col("reason").isNotNull())
 
 
 def read_audit_files(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from logtide.functions.partitions import Hour, utc_range
 from logtide.operators.landing import LOG_FAMILIES, move_plan
 from logtide.plans.families import LakeRoots
-from logtide.plans.refresh import hourly_refresh
+from logtide.plans.refresh import hourly_refresh, refresh_report
 from logtide.schemas import HOUR_COLUMNS
 from logtide.sources.files import FileSystem
 from logtide.streaming.ingest import notification_stream
@@ -53,7 +53,9 @@ def refresh_batch(spark: SparkSession, plan: DataFrame, batch_id: int, readers:
     reports = []
     for family, fam_hours in hours.items():
         source = readers[family](fam_hours)
-        report = hourly_refresh(spark, {family: source}, roots, fam_hours, as_of)
+        hourly_refresh(spark, {family: source}, roots, fam_hours, as_of)
+        # What is stored now, which for an hour past retention is what it held before.
+        report = refresh_report(spark, roots, family, fam_hours)
         requested = spark.createDataFrame([(family, *h) for h in fam_hours],
                                           "family string, year string, month string, day string, hour string")
         reports.append(requested.join(report, ["family", *HOUR_COLUMNS], "left").select(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from logtide.operators import audit as audit_ops
 from logtide.operators import cdn as cdn_ops
 from logtide.plans import jobs
+from logtide.sources.cdn import read_cdn_lines
 
 
 @pytest.fixture(params=["sf0.01", "odd"])
@@ -67,10 +68,14 @@ def test_distinct_actions_within_bounds(spark, source):
 def test_sample_is_a_reproducible_bernoulli_draw(spark, source):
     rows = jobs.cdn_rows(spark, source)
     n = rows.count()
-    first = cdn_ops.sample_requests(rows, 0.1, 7).collect()
-    again = cdn_ops.sample_requests(rows, 0.1, 7).collect()
-    assert sorted(map(repr, first)) == sorted(map(repr, again))
-    assert abs(len(first) - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9) + 1
+    lines = read_cdn_lines(spark, source)
+    first = cdn_ops.sample_lines(lines, 0.1, 7).collect()
+    again = cdn_ops.sample_lines(lines.orderBy("line").repartition(5), 0.1, 7).collect()
+    assert sorted(first) == sorted(again)
+    assert abs(len(first) - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5 + 1
+    sampled = jobs.cdn_sample_requests(spark, source, fraction=0.1, seed=7)
+    assert sampled.columns == rows.columns and sampled.count() == len(first)
+    assert sampled.exceptAll(rows).count() == 0
 
 
 def test_role_reach_equals_breadth_first_search(spark, source):
