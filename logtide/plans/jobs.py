@@ -29,8 +29,8 @@ from logtide.operators import rollups
 from logtide.operators import storage as storage_ops
 from logtide.sources.access import read_lake_access_lines, unparsed_access_lines
 from logtide.sources.audit import corrupt_audit_files
-from logtide.plans import refresh
-from logtide.streaming import alerts, ingest
+from logtide.plans import refresh, schedule
+from logtide.streaming import alerts, events, ingest
 from logtide.streaming import refresh as stream_refresh
 from logtide.plans.families import FAMILIES, LakeRoots
 from logtide.plans.objects import store_objects
@@ -571,6 +571,21 @@ def rollup_refresh_stream(spark, source_dir):
     return stream_refresh.current_state(spark, f"{folder}/refresh_log")
 
 
+@job
+def audit_event_store(spark, source_dir):
+    """One row per audit event, however often it was delivered, kept by merging arriving files."""
+    folder = new_work_folder(spark, "audit-events")
+    return events.run_event_store(spark, _table(source_dir, "audit_log_files"), f"{folder}/events", f"{folder}/checkpoint")
+
+
+@job
+def scheduled_hours_replay(spark, source_dir, at=None):
+    """Run the hourly schedule over all delivered hours, or for the hour that is due ``at`` an instant."""
+    roots = fresh_lake(spark)
+    return schedule.run_schedule(spark, _routed(spark, source_dir), raw_sources(spark, source_dir), roots,
+                                 new_work_folder(spark, "schedule"), lake_catalog(spark, roots), at)
+
+
 @job
 def cdn_error_alert_stream(spark, source_dir):
     """Alert on CDN hosts with many requests and a high server-error share per five minutes."""

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from logtide.functions.keys import target_key, with_key_hour
 from logtide.operators.landing import LOG_FAMILIES
-from logtide.plans.families import LakeRoots
+from logtide.plans.families import FAMILIES, LakeRoots
 from logtide.plans.objects import relocate_objects
 from logtide.plans.refresh import hourly_refresh, refresh_report
+from logtide.plans.tables import register_partitions
 from logtide.schemas import HOUR_COLUMNS
 from logtide.sources.audit import audit_records
 from logtide.sources.files import FileSystem
@@ -81,6 +82,8 @@ def load_landing_files(spark: SparkSession, listing: DataFrame, landing_root: st
         hours = [tuple(r[c] for c in HOUR_COLUMNS) for r in due if r["family"] == family]
         own = files.where((F.col("family") == family) & F.col("readable")).join(
             F.broadcast(spark.createDataFrame(hours, ", ".join(f"{c} string" for c in HOUR_COLUMNS))), list(HOUR_COLUMNS))
+        if database:
+            register_partitions(spark, f"{database}.{FAMILIES[family].raw_table}", hours, roots.raw(family))
         read = stored_documents if family == "cloudtrail" else stored_lines
         hourly_refresh(spark, {family: read(own.select("target_key", *HOUR_COLUMNS), roots.partitioned)}, roots, hours,
                        database=database)

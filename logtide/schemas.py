@@ -191,10 +191,6 @@ WIRE_AUDIT_EVENT = T.StructType([
     T.StructField("sharedEventID", T.StringType()),
     T.StructField("vpcEndpointId", T.StringType()),
 ])
-WIRE_AUDIT_DOCUMENT = T.StructType([
-    T.StructField("Records", T.ArrayType(WIRE_AUDIT_EVENT)),
-])
-
 # Rollup tables (the aggregated tier), partition columns last.
 CDN_ROLLUP_SCHEMA = T.StructType([
     T.StructField("host", T.StringType()),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logtide.functions.keys import with_key_hour
-from logtide.schemas import AUDIT_SCHEMA, HOUR_COLUMNS, WIRE_AUDIT_DOCUMENT, WIRE_AUDIT_EVENT
+from logtide.schemas import AUDIT_SCHEMA, HOUR_COLUMNS, WIRE_AUDIT_EVENT
 from logtide.sources.files import read_raw_text
 
 # Spark's JSON reader also takes single quotes, and stops at the end of the first value whatever follows.
@@ -30,16 +30,17 @@ def _whole(body: Column, schema: T.DataType | str) -> Column:
     return F.when(body.rlike(r"(?s)^\s*\{.*\}\s*$") & (F.size(listed) == 1), listed[0])
 
 
-def audit_records(body: Column) -> Column:
+def audit_records(body: Column, event: T.StructType = WIRE_AUDIT_EVENT) -> Column:
     """The events of a document, NULL if it is no JSON object with a ``Records`` array.
 
-    What is not an object in that array is left out.
+    What is not an object in that array is left out. ``event`` says which fields to read.
     """
-    records = _whole(body, T.ArrayType(WIRE_AUDIT_DOCUMENT))["Records"]
+    document = T.StructType([T.StructField("Records", T.ArrayType(event))])
+    records = _whole(body, T.ArrayType(document))["Records"]
     # One element that is no object spoils the typed array; then each element is read on its own.
     texts = F.filter(_whole(body, "array<struct<Records: array<string>>>")["Records"], lambda r: r.startswith("{"))
     return F.coalesce(F.filter(records, lambda r: r.isNotNull()),
-                      F.transform(texts, lambda r: F.from_json(r, WIRE_AUDIT_EVENT, _STRICT)))
+                      F.transform(texts, lambda r: F.from_json(r, event, _STRICT)))
 
 
 def audit_events(files: DataFrame, with_hour: bool = True) -> DataFrame:
