@@ -78,7 +78,7 @@ def _groups(lines: DataFrame) -> DataFrame:
 def _classes(numbered: DataFrame) -> DataFrame:
     """``row_id, doc_id, line_no, first, kept`` for every line of ``row_id, doc_id, text``; ``first`` is what stays."""
     split = numbered.select("row_id", "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    filled = F.length(F.trim("line")) > 0
+    filled = F.col("line").rlike(r"[^\s\p{Z}]")  # a carriage return or a tab does not fill a line
     digest = [F.when(filled, F.xxhash64("line")).alias("digest"), F.xxhash64(F.lit(1), "line").alias("more")]
     placed = materialize(split.select("row_id", "doc_id", "line_no", *digest), "lines-placed")
     different = split.where(filled).groupBy("line").agg(F.count("*").alias("copies"))
@@ -102,7 +102,7 @@ def line_classes(documents: DataFrame) -> DataFrame:
 
     Returns ``doc_id, line_no`` (from 0), ``keep_doc_id, keep_line_no`` (the line that
     stays for its group, the first in order of document and line) and ``kept``. Blank
-    lines always stay. A null text has no line, an empty one a single blank line.
+    lines, which hold nothing but white space, always stay. A null text has no line, an empty one a single blank line.
     Repeated rows repeat their lines, so only one of them stays. An empty table
     gives an empty result; other columns are ignored.
     """
@@ -114,9 +114,9 @@ def line_classes(documents: DataFrame) -> DataFrame:
 
 def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     """The documents with all their columns, their texts without the lines that do not stay."""
-    numbered = materialize(documents.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text",
-                                            F.struct("*").alias("document")), "lines-documents")
-    gone = (_classes(numbered).where("not kept")
+    numbered = materialize(documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")),
+                           "lines-documents")
+    gone = (_classes(numbered.select("row_id", "document.doc_id", "document.text")).where("not kept")
             .groupBy("row_id").agg(F.collect_set("line_no").alias("gone")))
     text = F.expr("""if(gone is null, document.text, array_join(filter(split(document.text, '\\n'),
         (line, i) -> not array_contains(gone, i)), '\\n'))""")

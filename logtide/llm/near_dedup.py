@@ -150,7 +150,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of every group of near copies, with all columns."""
-    numbered = materialize(documents.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text",
-                                            F.struct("*").alias("document")), "near-documents")
-    stay = _groups(numbered).where("row_id = head.row_id").select("row_id")
+    numbered = materialize(documents.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("document")),
+                           "near-documents")
+    stay = _groups(numbered.select("row_id", "document.doc_id", "document.text")).where("row_id = head.row_id").select("row_id")
     return numbered.select("row_id", "document").join(stay, "row_id", "left_semi").select("document.*")

@@ -150,3 +150,10 @@ def test_repeated_rows_and_empty_tables(spark):
     for run in (near_dedup.near_duplicates, near_dedup.drop_near_duplicates, exact_dedup.exact_duplicates,
                 line_dedup.line_classes, line_dedup.drop_repeated_lines):
         assert run(none).count() == 0
+
+
+def test_lines_of_white_space_stay(spark):
+    text = "one line of text\r\n\r\nanother line here\r\n\r\n\t\n\t\n  \n  \none line of text\r"
+    table = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    kept = line_dedup.drop_repeated_lines(table).first()["text"]
+    assert kept == text.removesuffix("\none line of text\r")
