@@ -178,23 +178,28 @@ def expired_day(as_of: dt.datetime, days: int = 90) -> dt.date:
 _RETENTION_KEY = r"^(.+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
 
 
-def plan_retention(objects: DataFrame, as_of: dt.datetime, days: int = 90, mode: str = "exact_day") -> DataFrame:
-    """Objects of the CDN and storage access raw and search tiers that retention expires.
+def retention_selects(as_of: dt.datetime, days: int = 90, mode: str = "exact_day") -> Column:
+    """Whether retention expires an object (``bucket``, ``object_key``); never NULL.
 
-    ``exact_day`` selects the one UTC day ``as_of - days``; ``through_day``
-    selects that day and every earlier one. Audit data, digests, rollups,
-    quarantined files and scratch objects are never selected.
+    ``exact_day`` selects the one UTC day ``as_of - days``; ``through_day`` that day and every earlier one.
     """
     if mode not in ("exact_day", "through_day"):
         raise ValueError(f"unknown retention mode {mode!r}")
-    day = expired_day(as_of, days)
+    day = F.lit(expired_day(as_of, days))
     key = F.col("object_key")
-    root = F.regexp_extract(key, _RETENTION_KEY, 1)
-    y, m, d = (F.regexp_extract(key, _RETENTION_KEY, i) for i in (2, 3, 4))
-    date = F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd")
+    root, *parts = (F.regexp_extract(key, _RETENTION_KEY, i) for i in (1, 2, 3, 4))
+    date = F.try_to_date(F.concat_ws("-", *parts), "yyyy-MM-dd")
     bucket_of_root = F.element_at(
         F.create_map(*[x for kv in RETENTION_ROOTS.items() for x in (F.lit(kv[0]), F.lit(kv[1]))]), root)
-    selects_day = (date == F.lit(day)) if mode == "exact_day" else (date <= F.lit(day))
-    cond = key.rlike(_RETENTION_KEY) & (F.col("bucket") == bucket_of_root) & selects_day
-    return objects.where(F.coalesce(cond, F.lit(False))).select(
-        "bucket", "object_key", root.alias("root"), y.alias("year"), m.alias("month"), d.alias("day"), "size_bytes")
+    selected = (F.col("bucket") == bucket_of_root) & ((date == day) if mode == "exact_day" else (date <= day))
+    return F.coalesce(key.rlike(_RETENTION_KEY) & selected, F.lit(False))
+
+
+def plan_retention(objects: DataFrame, as_of: dt.datetime, days: int = 90, mode: str = "exact_day") -> DataFrame:
+    """Objects of the CDN and storage access raw and search tiers that retention expires.
+
+    Audit data, digests, rollups, quarantined files and scratch objects are never selected.
+    """
+    root, *parts = (F.regexp_extract("object_key", _RETENTION_KEY, i) for i in (1, 2, 3, 4))
+    return objects.where(retention_selects(as_of, days, mode)).select(
+        "bucket", "object_key", root.alias("root"), *[p.alias(c) for p, c in zip(parts, ("year", "month", "day"))], "size_bytes")

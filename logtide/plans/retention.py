@@ -15,7 +15,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators.lake import RETENTION_ROOTS, TABLE_ROOTS, plan_retention
+from logtide.operators.lake import RETENTION_ROOTS, TABLE_ROOTS, plan_retention, retention_selects
 from logtide.plans.objects import delete_objects
 from logtide.plans.tables import drop_partitions
 
@@ -44,4 +44,4 @@ def expire_retention(spark: SparkSession, listing: DataFrame, bucket_roots: Mapp
     failed = statuses.where(F.col("status").isin("failed", "refused")).limit(5).collect()
     if failed:
         raise RuntimeError(f"retention could not delete some objects: {[r.asDict() for r in failed]}")
-    return listing.join(plan.select("object_key"), "object_key", "left_anti")
+    return listing.where(~retention_selects(as_of, days, mode))
