@@ -81,22 +81,6 @@ def key_parts(key: Column, families: tuple[str, ...] = FAMILIES) -> Column:
     return _packed_parts(key, families)
 
 
-def parts_hour(parts: Column) -> Column:
-    """Struct(family, year, month, day, hour) from a ``key_parts`` column.
-
-    Keys that match no family, or whose parts are not a real date and hour,
-    get family ``unrecognized`` and NULL hour parts.
-    """
-    marker_map = F.create_map(*[x for k, v in _MARKERS.items() for x in (F.lit(k), F.lit(v))])
-    y, m, d, h = (F.get(parts, i) for i in (1, 2, 3, 4))
-    real = parts.isNotNull() & hour_start_col(y, m, d, h).isNotNull()
-    null = F.lit(None).cast("string")
-    return F.struct(
-        F.when(real, F.element_at(marker_map, F.get(parts, 0))).otherwise(F.lit(UNRECOGNIZED)).alias("family"),
-        F.when(real, y).otherwise(null).alias("year"), F.when(real, m).otherwise(null).alias("month"),
-        F.when(real, d).otherwise(null).alias("day"), F.when(real, h).otherwise(null).alias("hour"))
-
-
 def with_key_hour(df: DataFrame, key: str | Column, families: tuple[str, ...] = FAMILIES,
                   keep_unrecognized: bool = True) -> DataFrame:
     """Add ``family``, ``year``, ``month``, ``day``, ``hour`` classified from a key column.
@@ -128,26 +112,6 @@ def with_key_hour(df: DataFrame, key: str | Column, families: tuple[str, ...] =
                                                                              "hour")])
 
 
-def family_match(key: Column, family: str) -> Column:
-    """True when the key has the family's shape and names a real hour."""
-    return parts_hour(key_parts(key, (family,)))["family"] == F.lit(family)
-
-
-def key_hour(key: Column, family: str) -> Column:
-    """Struct(year, month, day, hour) of a key of the given family, NULL if it does not match.
-
-    Convenient for small inputs; on large ones prefer ``with_key_hour``.
-    """
-    c = parts_hour(key_parts(key, (family,)))
-    return F.when(c["family"] == F.lit(family), F.struct(c["year"].alias("year"), c["month"].alias("month"),
-                                                          c["day"].alias("day"), c["hour"].alias("hour")))
-
-
-def classify_key(key: Column) -> Column:
-    """Struct(family, year, month, day, hour) of the family whose shape the key matches."""
-    return parts_hour(key_parts(key, FAMILIES))
-
-
 def target_key(family: Column, key: Column, year: Column, month: Column, day: Column, hour: Column,
                received_hour: Column) -> Column:
     """Key a landed object moves to.

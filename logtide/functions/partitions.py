@@ -89,15 +89,6 @@ def partition_hour_start() -> Column:
     return hour_start_col(*[F.col(c) for c in HOUR_COLUMNS])
 
 
-def valid_hour_parts(year: Column, month: Column, day: Column, hour: Column) -> Column:
-    """True when four digit strings (4, 2, 2, 2 digits) form a real calendar date and hour."""
-    shape = (
-        year.rlike(r"^[0-9]{4}$") & month.rlike(r"^[0-9]{2}$")
-        & day.rlike(r"^[0-9]{2}$") & hour.rlike(r"^[0-9]{2}$")
-    )
-    return F.coalesce(shape & hour_start_col(year, month, day, hour).isNotNull(), F.lit(False))
-
-
 def hours_predicate(hours: Iterable[Hour]) -> Column | None:
     """Predicate selecting the given hours; ``None`` for an empty set.
 
@@ -119,13 +110,6 @@ def filter_hours(df: DataFrame, hours: Iterable[Hour] | None) -> DataFrame:
     return df.where(F.lit(False)) if pred is None else df.where(pred)
 
 
-def parse_hour(text: str) -> Hour:
-    """Parse ``YYYY-MM-DDTHH`` (or ``YYYY-MM-DD HH``) into an hour."""
-    text = text.strip().replace(" ", "T")
-    stamp = dt.datetime.strptime(text[:13], "%Y-%m-%dT%H")
-    return hour_of(stamp)
-
-
 def utc_range(df: DataFrame, instant: Column) -> tuple[dt.datetime, dt.datetime] | None:
     """Earliest and latest value of a timestamp column as UTC datetimes, None without any.
 

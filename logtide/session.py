@@ -94,11 +94,6 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    """True for plain local paths and ``file:`` URIs."""
-    return path.startswith("/") or path.startswith("file:") or not ("://" in path or path.startswith("hdfs:"))
-
-
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python file APIs can use the path."""
     if path.startswith("file://"):

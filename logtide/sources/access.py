@@ -86,11 +86,6 @@ def fields_from_parts(parts: Column) -> list[Column]:
     return out
 
 
-def access_fields(line: Column) -> list[Column]:
-    """The 26 columns of one access log line (single expression form, for small inputs)."""
-    return fields_from_parts(access_parts(line))
-
-
 def line_matches(line: Column) -> Column:
     """True when the whole line follows the access log grammar."""
     return F.coalesce(line.rlike(_FULL), F.lit(False))

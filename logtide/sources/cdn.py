@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from logtide.functions import parsing
 from logtide.functions.keys import with_key_hour
 from logtide.sources.files import read_raw_text
-from logtide.schemas import CDN_COLUMNS, CDN_SEARCH_SCHEMA, HOUR_COLUMNS
+from logtide.schemas import CDN_COLUMNS, HOUR_COLUMNS
 
 _TYPED = {
     "date": parsing.iso_date,
@@ -27,11 +27,6 @@ _TYPED = {
 }
 
 
-def cdn_fields(line: Column) -> list[Column]:
-    """The 26 typed columns of one log line (single expression form)."""
-    return fields_from_split(F.split(line, "\t", -1))
-
-
 def fields_from_split(fields: Column) -> list[Column]:
     """The 26 typed columns from the line split on tabs."""
     out = []
@@ -73,6 +68,3 @@ def read_cdn_raw(spark: SparkSession, raw_root: str, hours=None) -> DataFrame:
     is its directory's, which routing took from its name.
     """
     return parse_cdn_lines(read_raw_text(spark, raw_root, hours).where(F.col("hour").isNotNull()))
-
-
-CDN_SEARCH_COLUMNS = [f.name for f in CDN_SEARCH_SCHEMA.fields]

@@ -38,21 +38,6 @@ class FileSystem:
     def mkdirs(self, path: str) -> bool:
         return bool(self._fs(path).mkdirs(self._path(path)))
 
-    def list_dirs(self, path: str) -> list[str]:
-        p = self._path(path)
-        fs = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
-
-    def list_files(self, path: str) -> list[str]:
-        p = self._path(path)
-        fs = self._fs(path)
-        if not fs.exists(p):
-            return []
-        return [s.getPath().toString() for s in fs.listStatus(p) if s.isFile()]
-
-
 def existing_hour_dirs(spark: SparkSession, root: str, hours: Iterable[Hour]) -> list[str]:
     """The hour directories under ``root`` that exist, for the given hours."""
     fs = FileSystem(spark)
