@@ -276,12 +276,12 @@ def role_assumption_reach(rows: DataFrame, work_folder: str | None = None,
         from logtide.session import new_work_folder
         work_folder = new_work_folder(spark, "role-reach")
     edge_path = f"{work_folder}/edges"
-    role_assumption_edges(rows).write.mode("overwrite").parquet(edge_path)
+    role_assumption_edges(rows).write.parquet(edge_path)
     edges = spark.read.schema("src string, dst string").parquet(edge_path)
     reached_path = f"{work_folder}/reached"
     schema = "source string, role string, hops int"
     first = edges.select(F.col("src").alias("source"), F.col("dst").alias("role"))
-    first.write.mode("overwrite").parquet(f"{reached_path}/hops=1")
+    first.write.parquet(f"{reached_path}/hops=1")
     hops = 1
     while max_hops is None or hops < max_hops:
         frontier = spark.read.schema("source string, role string").parquet(f"{reached_path}/hops={hops}")
@@ -289,7 +289,7 @@ def role_assumption_reach(rows: DataFrame, work_folder: str | None = None,
         step = (frontier.join(edges, frontier["role"] == edges["src"])
                 .select(frontier["source"], edges["dst"].alias("role")).distinct())
         new = step.join(reached, ["source", "role"], "left_anti")
-        new.write.mode("overwrite").parquet(f"{reached_path}/hops={hops + 1}")
+        new.write.parquet(f"{reached_path}/hops={hops + 1}")
         if spark.read.schema("source string, role string").parquet(f"{reached_path}/hops={hops + 1}").isEmpty():
             break
         hops += 1

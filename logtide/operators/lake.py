@@ -3,7 +3,8 @@
 A listing can hold billions of keys; every report is a projection plus a
 grouping on the key's parsed parts, so it runs as a normal distributed
 aggregation. The key grammar is the one the writers produce:
-``<table root>/year=YYYY/month=MM/day=DD/hour=HH/<file>``.
+``<table root>/year=YYYY/month=MM/day=DD/hour=HH/<file>``, in converted tables
+with a folder ``run=<id>`` before the file.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ RETENTION_ROOTS = {
     "s3buckets/search": "optimized-logs-lake",
 }
 
-_PARTITIONED = r"^(.+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/([^/]+)$"
+_PARTITIONED = r"^(.+)/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/hour=([0-9]{2})/(?:run=[^/]+/)?([^/]+)$"
 
 
 def read_lake_objects(spark: SparkSession, source_dir: str) -> DataFrame:

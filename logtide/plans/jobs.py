@@ -440,7 +440,7 @@ def storage_unparsed_lines(spark, source_dir):
     """Write lines that do not follow the access log grammar to a quarantine table; return it."""
     folder = new_work_folder(spark, "access-quarantine")
     path = f"{folder}/s3buckets_unparsed"
-    unparsed_access_lines(read_access_lines(spark, source_dir)).write.mode("overwrite").parquet(path)
+    unparsed_access_lines(read_access_lines(spark, source_dir)).write.parquet(path)
     return spark.read.parquet(path).select("file_key", "line_no", "line")
 
 
@@ -511,7 +511,7 @@ def route_landing_objects(spark, source_dir):
     """Route every notification record and write the move plan table; return the table."""
     plan = landing_ops.move_plan(landing_ops.read_notifications(spark, source_dir))
     path = f"{new_work_folder(spark, 'landing')}/move_plan"
-    plan.write.mode("overwrite").parquet(path)
+    plan.write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -26,6 +26,7 @@ from logtide.sources.files import FileSystem
 from logtide.sources.stored import check_files, stored_documents, stored_lines
 
 FILE = ("family", *HOUR_COLUMNS, "target_key")
+COPIED = "status in ('copied', 'already_copied')"
 _FILE_SCHEMA = ", ".join(f"{c} string" for c in FILE)
 
 
@@ -52,7 +53,7 @@ def _checked(files: DataFrame, root: str) -> DataFrame:
 
 def load_landing_files(spark: SparkSession, listing: DataFrame, landing_root: str, roots: LakeRoots, log: str,
                        database: str | None = None) -> DataFrame:
-    """Move the listed landing objects (``object_key``) into the lake and bring its tables up to date.
+    """Copy the listed landing objects (``object_key``) into the lake and bring its tables up to date.
 
     Returns one row per family and hour that has ever got a file: ``files``, ``unreadable_files``
     (damaged, cut short, or audit files without records; they stay where they are and give no
@@ -65,11 +66,13 @@ def load_landing_files(spark: SparkSession, listing: DataFrame, landing_root: st
     moves = _logged(spark, f"{log}/moves", f"{plan_schema}, status string")
     left_over = _logged(spark, f"{log}/plans", plan_schema).join(moves, ["key", "target_key"], "left_anti")
     plan = landing_plan(listing).select("key", *FILE).unionByName(left_over.select("key", *FILE)).distinct()
+    # Copied files stay in the landing bucket until its owner removes them; they are not read again.
+    plan = plan.join(moves.where(COPIED), ["key", "target_key"], "left_anti").select("key", *FILE)
     plan.write.parquet(f"{log}/plans/run={run}")
     relocate_objects(spark, spark.read.schema(plan_schema).parquet(f"{log}/plans/run={run}"), landing_root, roots.partitioned,
                      f"{log}/moves/run={run}")
     moved = spark.read.parquet(f"{log}/moves/run={run}").where(
-        F.col("status").isin("moved", "already_moved") & F.col("family").isin(*LOG_FAMILIES)).select(*FILE)
+        F.expr(COPIED) & F.col("family").isin(*LOG_FAMILIES)).select(*FILE)
     known = _logged(spark, f"{log}/files", f"{_FILE_SCHEMA}, readable boolean")
     _checked(moved.join(known, "target_key", "left_anti").select(*FILE), roots.partitioned).write.parquet(f"{log}/files/run={run}")
     files = _logged(spark, f"{log}/files", f"{_FILE_SCHEMA}, readable boolean")

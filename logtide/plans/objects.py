@@ -1,4 +1,4 @@
-"""Moving and deleting stored objects from Spark tasks.
+"""Copying and storing files of the lake from Spark tasks.
 
 Object operations run on executors, spread over many tasks, never in a
 driver loop: each task opens the file system of the bucket root with
@@ -7,21 +7,17 @@ the keys. Because Spark may retry tasks and lazily re-evaluate plans, every
 step is safe to repeat, and each job runs exactly once by writing its
 status table and returning what it reads back.
 
-- relocation copies a landed object unchanged to its target key and deletes
-  the source only once the target holds the same bytes. The copy gets its final
-  name when it is complete, so a retry never meets half a file. A target that
-  holds anything else is left alone and the source kept. A source that is gone
-  while its target exists counts as already moved. Keys whose targets collide
-  are flagged and their sources kept.
-- expiry deletes the objects retention selected, refusing any key outside
-  the roots it was given.
+Nothing here deletes a file. Relocation copies a landed object unchanged to its target key;
+the status table tells which sources are no longer needed, and the owner of the landing
+bucket removes them. The copy gets its final name when it is complete, so a retry never
+meets half a file. A target that holds anything else is left alone.
 """
 
 from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +44,17 @@ def _same_content(filesystem, one: str, other: str, chunk: int = 1 << 22) -> boo
     return True
 
 
-def _move(filesystem, src: str, dst: str) -> tuple[str, str | None]:
-    if _size(filesystem, src) is None:
-        return ("already_moved", None) if _size(filesystem, dst) is not None else ("missing", "source object not found")
-    if _size(filesystem, dst) is None:
-        filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
-        copy = f"{dst}.{uuid.uuid4().hex}.copying"
-        filesystem.copy_file(src, copy)
-        filesystem.move(copy, dst)
-    elif not _same_content(filesystem, src, dst):
-        return "collision", "the target holds another object; source kept"
-    filesystem.delete_file(src)
-    return "moved", None
+def _copy(filesystem, src: str, dst: str) -> tuple[str, str | None]:
+    source, target = _size(filesystem, src), _size(filesystem, dst)
+    if source is None:
+        return ("already_copied", None) if target is not None else ("missing", "source object not found")
+    if target is not None:
+        return ("already_copied", None) if _same_content(filesystem, src, dst) else ("collision", "the target holds another object")
+    filesystem.create_dir(dst.rsplit("/", 1)[0], recursive=True)
+    copy = f"{dst}.{uuid.uuid4().hex}.copying"
+    filesystem.copy_file(src, copy)
+    filesystem.move(copy, dst)
+    return "copied", None
 
 
 def _relocate_batches(source_root: str, target_root: str):
@@ -70,10 +65,10 @@ def _relocate_batches(source_root: str, target_root: str):
             for key, target, collides in zip(batch["key"], batch["target_key"], batch["collides"]):
                 if collides:
                     statuses.append("collision")
-                    errors.append("another object maps to the same target; source kept")
+                    errors.append("another object maps to the same target")
                     continue
                 try:
-                    status, error = _move(src_fs, f"{src_base}/{key}", f"{_target_base(target_root)}/{target}")
+                    status, error = _copy(src_fs, f"{src_base}/{key}", f"{_target_base(target_root)}/{target}")
                 except Exception as exc:  # reported per object, the job goes on
                     status, error = "failed", f"{type(exc).__name__}: {exc}"
                 statuses.append(status)
@@ -88,13 +83,13 @@ def _target_base(target_root: str) -> str:
 
 def relocate_objects(spark: SparkSession, plan: DataFrame, source_root: str, target_root: str,
                      status_path: str, tasks: int | None = None) -> DataFrame:
-    """Copy each planned object to its target key, delete the source after the copy, record a status.
+    """Copy each planned object to its target key and record a status: sources ``copied`` or ``already_copied`` can go.
 
     ``plan`` holds ``key`` and ``target_key`` (and any other columns, kept).
     Repeated records of one object give one status, for the earliest notice
     (``received_at``, if the plan has it); different keys sharing a target are all
     flagged ``collision``. Both roots must be on the same file
-    system. The status table is written to ``status_path`` and returned.
+    system. The status table is written to ``status_path``, a new folder, and returned.
     """
     order = F.struct(*[c for c in ("received_at", "target_key") if c in plan.columns])
     objects = [c for c in ("bucket", "key") if c in plan.columns]
@@ -104,9 +99,9 @@ def relocate_objects(spark: SparkSession, plan: DataFrame, source_root: str, tar
     targets = per_key.groupBy("target_key").agg((F.min("key") != F.max("key")).alias("collides"))
     flagged = per_key.join(targets, "target_key")
     n = tasks or spark.sparkContext.defaultParallelism
-    moved = flagged.repartition(n, "key").mapInPandas(_relocate_batches(source_root, target_root),
-                                                      _ddl(flagged, ["status string", "error string"]))
-    moved.write.mode("overwrite").parquet(status_path)
+    copied = flagged.repartition(n, "key").mapInPandas(_relocate_batches(source_root, target_root),
+                                                       _ddl(flagged, ["status string", "error string"]))
+    copied.write.parquet(status_path)
     return spark.read.parquet(status_path)
 
 
@@ -144,60 +139,13 @@ def store_objects(spark: SparkSession, objects: DataFrame, target_root: str, sta
 
     Gzip files that are damaged or cut short are set aside under ``unreadable/``, so that
     no reader of the tier meets them. A retried task writes the same files again.
-    The status table is written to ``status_path`` and returned.
+    The status table is written to ``status_path``, a new folder, and returned.
     """
     stored = objects.mapInPandas(_store_batches(target_root), _ddl(objects.drop("content"), ["status string"]))
-    stored.write.mode("overwrite").parquet(status_path)
+    stored.write.parquet(status_path)
     return spark.read.parquet(status_path)
 
 
 def _ddl(df: DataFrame, extra: list[str]) -> str:
     cols = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields]
     return ", ".join(cols + extra)
-
-
-def _delete_batches(roots: Mapping[str, str]):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        systems = {bucket: object_store(root) for bucket, root in roots.items()}
-        for batch in batches:
-            statuses, errors = [], []
-            for bucket, key in zip(batch["bucket"], batch["object_key"]):
-                if bucket not in systems or key is None or ".." in key.split("/") or key.startswith("/"):
-                    statuses.append("refused")
-                    errors.append("key outside the lake roots")
-                    continue
-                filesystem, base = systems[bucket]
-                path = f"{base}/{key}"
-                try:
-                    if _size(filesystem, path) is None:
-                        statuses.append("absent")
-                    else:
-                        filesystem.delete_file(path)
-                        statuses.append("deleted")
-                    errors.append(None)
-                except Exception as exc:  # reported per object, the job goes on
-                    statuses.append("failed")
-                    errors.append(f"{type(exc).__name__}: {exc}")
-            yield batch.assign(status=statuses, error=errors)
-    return run
-
-
-def delete_objects(spark: SparkSession, selected: DataFrame, bucket_roots: Mapping[str, str],
-                   allowed_prefixes: tuple[str, ...], status_path: str, tasks: int | None = None) -> DataFrame:
-    """Delete the selected ``(bucket, object_key)`` objects; keys outside ``allowed_prefixes`` are refused.
-
-    A missing object is not an error (``absent``). The status table is
-    written to ``status_path`` and returned.
-    """
-    inside = F.lit(False)
-    for prefix in allowed_prefixes:
-        inside = inside | F.col("object_key").startswith(prefix.rstrip("/") + "/")
-    checked = selected.withColumn("__inside", inside)
-    refused = checked.where(~F.col("__inside")).drop("__inside").withColumn("status", F.lit("refused")).withColumn(
-        "error", F.lit("key outside the retention roots"))
-    todo = checked.where(F.col("__inside")).drop("__inside")
-    n = tasks or spark.sparkContext.defaultParallelism
-    done = todo.repartition(n, "object_key").mapInPandas(_delete_batches(bucket_roots),
-                                                         _ddl(todo, ["status string", "error string"]))
-    done.unionByName(refused).write.mode("overwrite").parquet(status_path)
-    return spark.read.parquet(status_path)

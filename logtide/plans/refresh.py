@@ -14,36 +14,22 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.functions.partitions import Hour, filter_hours, partition_hour_start
+from logtide.functions.partitions import Hour, partition_hour_start
 from logtide.plans.families import FAMILIES, RETENTION_DAYS, LakeRoots
-from logtide.plans.tables import overwrite_hours
+from logtide.plans.tables import read_hours, replace_hours
 from logtide.schemas import HOUR_COLUMNS
-from logtide.sources.files import FileSystem, existing_hour_dirs
 
-# So many hours are listed one by one; for more, Spark lists the tier and prunes it.
-MOST_LISTED = 48
 FAMILY_ORDER = ("cloudfront", "s3access", "cloudtrail")
 
 
 def read_search(spark: SparkSession, roots: LakeRoots, family: str, hours: Iterable[Hour] | None = None) -> DataFrame:
     """Scan a family's search tier, all of it or some hours."""
-    return _read_tier(spark, roots.search(family), FAMILIES[family].search_schema, hours)
+    return read_hours(spark, roots.search(family), FAMILIES[family].search_schema, hours)
 
 
 def read_rollup(spark: SparkSession, roots: LakeRoots, family: str, hours: Iterable[Hour] | None = None) -> DataFrame:
     """Scan a family's aggregated tier, all of it or some hours."""
-    return _read_tier(spark, roots.rollup(family), FAMILIES[family].rollup_schema, hours)
-
-
-def _read_tier(spark: SparkSession, path: str, schema, hours: Iterable[Hour] | None) -> DataFrame:
-    # The declared schema keeps partition values as padded strings.
-    reader, hours = spark.read.schema(schema), None if hours is None else sorted(set(hours))
-    if hours is not None and len(hours) <= MOST_LISTED:
-        found = existing_hour_dirs(spark, path, hours)
-        return reader.option("basePath", path).parquet(*found) if found else spark.createDataFrame([], schema)
-    if not FileSystem(spark).exists(path):
-        return spark.createDataFrame([], schema)
-    return filter_hours(reader.parquet(path), hours)
+    return read_hours(spark, roots.rollup(family), FAMILIES[family].rollup_schema, hours)
 
 
 def retention_cutoff(as_of: dt.datetime, days: int = RETENTION_DAYS) -> dt.datetime:
@@ -78,7 +64,7 @@ def convert_hours(spark: SparkSession, family: str, source: DataFrame, roots: La
     if keep is not None:
         rows = rows.where(keep)
     rows = rows.select(*[f.name for f in fam.search_schema.fields])
-    return overwrite_hours(spark, rows, roots.search(family), hours, table)
+    return replace_hours(spark, rows, roots.search(family), hours, table)
 
 
 def materialize_rollup(spark: SparkSession, family: str, roots: LakeRoots, hours: Iterable[Hour] | None = None,
@@ -87,7 +73,7 @@ def materialize_rollup(spark: SparkSession, family: str, roots: LakeRoots, hours
     fam = FAMILIES[family]
     hour_list = None if hours is None else list(hours)
     rollup = fam.rollup(read_search(spark, roots, family, hour_list))
-    return overwrite_hours(spark, rollup, roots.rollup(family), hour_list, table)
+    return replace_hours(spark, rollup, roots.rollup(family), hour_list, table)
 
 
 def refresh_report(spark: SparkSession, roots: LakeRoots, family: str, hours: Iterable[Hour] | None) -> DataFrame:

@@ -1,36 +1,33 @@
 """The daily retention job: expire old raw and search data of CDN and storage access logs.
 
 Audit data, digests, rollups, quarantined and scratch objects are never
-selected (see ``plan_retention``). The job drops the expired hour
-partitions from the catalog, deletes the objects from executors, and
-returns the listing of what remains. Running it again with the same
-parameters deletes nothing more and gives the same result.
+selected (see ``plan_retention``). The job drops the expired hour partitions from the catalog,
+so that no table shows them, and writes the list of expired objects. It deletes no file: the
+owner of the buckets removes the listed objects, for example with the store's batch
+operations. Running it again with the same parameters gives the same result.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.operators.lake import RETENTION_ROOTS, TABLE_ROOTS, plan_retention, retention_selects
-from logtide.plans.objects import delete_objects
+from logtide.operators.lake import TABLE_ROOTS, plan_retention, retention_selects
 from logtide.plans.tables import drop_partitions
 
 _HOUR_DIR = r"/hour=([0-9]{2})/"
 
 
-def expire_retention(spark: SparkSession, listing: DataFrame, bucket_roots: Mapping[str, str], as_of: dt.datetime,
-                     status_path: str, days: int = 90, mode: str = "exact_day",
-                     database: str | None = None) -> DataFrame:
-    """Delete what retention selects and return the remaining listing.
+def expire_retention(spark: SparkSession, listing: DataFrame, as_of: dt.datetime, expired_path: str, days: int = 90,
+                     mode: str = "exact_day", database: str | None = None) -> DataFrame:
+    """Take what retention selects out of the tables, list it, and return the remaining listing.
 
-    ``bucket_roots`` maps bucket names to their root URIs. Failures to
-    delete are raised after every object was tried.
+    The expired objects (``bucket``, ``object_key``) are written to ``expired_path``, a new folder.
     """
     plan = plan_retention(listing, as_of, days, mode)
+    plan.select("bucket", "object_key").write.parquet(expired_path)
     if database:
         parts = (plan.select("root", "year", "month", "day", F.regexp_extract("object_key", _HOUR_DIR, 1).alias("hour"))
                  .where(F.col("hour") != "").distinct().collect())
@@ -39,9 +36,4 @@ def expire_retention(spark: SparkSession, listing: DataFrame, bucket_roots: Mapp
             by_table.setdefault(TABLE_ROOTS[r["root"]], []).append((r["year"], r["month"], r["day"], r["hour"]))
         for table, hours in by_table.items():
             drop_partitions(spark, f"{database}.{table}", hours)
-    statuses = delete_objects(spark, plan.select("bucket", "object_key"), bucket_roots,
-                              tuple(RETENTION_ROOTS), status_path)
-    failed = statuses.where(F.col("status").isin("failed", "refused")).limit(5).collect()
-    if failed:
-        raise RuntimeError(f"retention could not delete some objects: {[r.asDict() for r in failed]}")
     return listing.where(~retention_selects(as_of, days, mode))

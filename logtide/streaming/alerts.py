@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,12 @@ def _lines_stream(spark: SparkSession, path: str, schema, files_per_batch: int |
     return parquet_stream(spark, path, schema, files_per_batch)
 
 
+def _stored(spark: SparkSession, alerts: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    alerts.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def cdn_error_partials(lines: DataFrame) -> DataFrame:
     """Requests and server errors per host and five-minute window of the requests' own time."""
     rows = parse_cdn_lines(lines).select("host", cdn_event_time().alias("ts"), "status")
@@ -39,12 +47,11 @@ def cdn_error_alerts(totals: DataFrame, min_requests: int = 20, min_error_rate:
 
 def run_cdn_error_alerts(spark: SparkSession, lines_path: str, state_path: str, checkpoint: str,
                          alerts_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Process newly arrived CDN lines, then rewrite the alert table from complete window counts."""
+    """Process newly arrived CDN lines, then write the alerts from complete window counts to a new folder in ``alerts_path``."""
     stream = _lines_stream(spark, lines_path, LOG_LINES_SCHEMA, files_per_batch)
     run_window_stream(stream, cdn_error_partials, state_path, checkpoint).awaitTermination()
     alerts = cdn_error_alerts(window_totals(spark, state_path, "host", ["requests", "errors"]))
-    alerts.write.mode("overwrite").parquet(alerts_path)
-    return spark.read.parquet(alerts_path)
+    return _stored(spark, alerts, alerts_path)
 
 
 def audit_burst_partials(files: DataFrame) -> DataFrame:
@@ -64,9 +71,8 @@ def audit_bursts(totals: DataFrame, min_calls: int = 50) -> DataFrame:
 
 def run_audit_bursts(spark: SparkSession, files_path: str, state_path: str, checkpoint: str,
                      alerts_path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Process newly arrived audit files, then rewrite the burst table from complete window counts."""
+    """Process newly arrived audit files, then write the bursts from complete window counts to a new folder in ``alerts_path``."""
     stream = _lines_stream(spark, files_path, AUDIT_FILES_SCHEMA, files_per_batch)
     run_window_stream(stream, audit_burst_partials, state_path, checkpoint).awaitTermination()
     bursts = audit_bursts(window_totals(spark, state_path, "principal", ["calls", "failures"]))
-    bursts.write.mode("overwrite").parquet(alerts_path)
-    return spark.read.parquet(alerts_path)
+    return _stored(spark, bursts, alerts_path)

@@ -40,13 +40,13 @@ def test_every_delivered_file_is_loaded_once(spark, work_dir):
     expected = {("cloudfront", "07"): (3, 0, 5, 2), ("cloudfront", "08"): (1, 1, 0, 0), ("cloudfront", "09"): (1, 0, 0, 0),
                 ("s3access", "07"): (1, 0, 1, 1), ("cloudtrail", "07"): (2, 1, 2, 2)}
     assert load(spark, work_dir, FILES) == expected
-    assert not any(files for _, _, files in os.walk(f"{work_dir}/landing"))
+    assert all(read(f"{work_dir}/landing", k) == content for k, content in FILES.items())
     lake = LakeRoots.under(work_dir).partitioned
     assert read(lake, "unrecognized/file.txt") == b"?"
     assert read(lake, "cloudfronts/raw/year=2024/month=05/day=06/hour=08/E4.2024-05-06-08.aa.gz") == FILES["cloudfronts/E4.2024-05-06-08.aa.gz"]
     tier = LakeRoots.under(work_dir).search("cloudfront")
     before = {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(tier) for f in names}
-    listing = spark.createDataFrame([], "object_key string")
+    listing = spark.createDataFrame([(k,) for k in FILES], "object_key string")
     load_landing_files(spark, listing, f"{work_dir}/landing", LakeRoots.under(work_dir), f"{work_dir}/log").count()
     assert before == {f: os.stat(os.path.join(d, f)).st_mtime_ns for d, _, names in os.walk(tier) for f in names}
     late = load(spark, work_dir, {"cloudfronts/E9.2024-05-06-07.aa.txt": CDN})

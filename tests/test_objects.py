@@ -1,4 +1,4 @@
-"""Moving landed files: nothing is lost, retries are safe, every object gets one status.
+"""Copying landed files: nothing is lost or deleted, retries are safe, every object gets one status.
 
 All files are made up for the test.
 """
@@ -31,20 +31,20 @@ def relocate(spark, work, plan, run):
     return {r.key: (r.status, r.target_key) for r in done.collect()}, done.count()
 
 
-def test_a_different_target_never_costs_the_source(spark, work_dir):
+def test_sources_and_different_targets_stay(spark, work_dir):
     write(f"{work_dir}/landing", {"a": b"NEWDATA", "b": b"same", "c": b"fresh"})
     write(f"{work_dir}/lake", {"x/a": b"OLDDATA", "x/b": b"same"})
     plan = [("a", "x/a", 1), ("b", "x/b", 1), ("c", "x/c", 1), ("d", "x/d", 1)]
     statuses, _ = relocate(spark, work_dir, plan, 1)
-    assert {k: s for k, (s, _) in statuses.items()} == {"a": "collision", "b": "moved", "c": "moved", "d": "missing"}
+    assert {k: s for k, (s, _) in statuses.items()} == {"a": "collision", "b": "already_copied", "c": "copied", "d": "missing"}
     assert read(f"{work_dir}/landing", "a") == b"NEWDATA" and read(f"{work_dir}/lake", "x/a") == b"OLDDATA"
-    assert read(f"{work_dir}/landing", "c") is None and read(f"{work_dir}/lake", "x/c") == b"fresh"
+    assert read(f"{work_dir}/landing", "c") == b"fresh" and read(f"{work_dir}/lake", "x/c") == b"fresh"
     again, _ = relocate(spark, work_dir, plan, 2)
-    assert again["c"][0] == "already_moved" and again["a"][0] == "collision"
+    assert again["c"][0] == "already_copied" and again["a"][0] == "collision"
     assert not [f for f in os.listdir(f"{work_dir}/lake/x") if f.endswith(".copying")]
 
 
 def test_an_object_announced_twice_gets_the_status_of_the_first_notice(spark, work_dir):
     write(f"{work_dir}/landing", {"odd": b"1"})
     statuses, rows = relocate(spark, work_dir, [("odd", "unrecognized/02_odd", 2), ("odd", "unrecognized/01_odd", 1)], 1)
-    assert rows == 1 and statuses == {"odd": ("moved", "unrecognized/01_odd")}
+    assert rows == 1 and statuses == {"odd": ("copied", "unrecognized/01_odd")}
