@@ -2,13 +2,15 @@
 
 Events are spread over buckets by their id. A batch is first reduced to one row per event, then
 merged with the stored rows of the buckets it touches, and only these buckets are written
-anew, into a folder of the batch. A small table per batch names the folder of every bucket, so
+anew, into a new folder. A small table per batch names the folder of every bucket, so
 readers see a whole version, and a batch that is repeated after a stop starts from
 the version before it: nothing is counted twice. Folders of older versions are left to clean-up.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -56,11 +58,12 @@ def _version(spark: SparkSession, path: str, before: int | None = None) -> dict[
     """The folder of every bucket in the newest version, or the newest before a batch."""
     if not FileSystem(spark).exists(f"{path}/versions"):
         return {}
-    versions = spark.read.schema("bucket int, folder string, batch bigint").parquet(f"{path}/versions")
+    versions = spark.read.schema("bucket int, folder string, batch bigint, written_at bigint").parquet(f"{path}/versions")
     if before is not None:
         versions = versions.where(F.col("batch") < before)
-    newest = versions.agg(F.max("batch")).first()[0]
-    return {} if newest is None else {r["bucket"]: r["folder"] for r in versions.where(F.col("batch") == newest).collect()}
+    newest = versions.agg(F.max(F.struct("batch", "written_at"))).first()[0]
+    return {} if newest is None else {r["bucket"]: r["folder"] for r in versions.where(
+        (F.col("batch") == newest["batch"]) & (F.col("written_at") == newest["written_at"])).collect()}
 
 
 def _read(spark: SparkSession, path: str, folders: list[str]) -> DataFrame:
@@ -73,19 +76,20 @@ def merge_batch(files: DataFrame, batch: int, path: str, buckets: int = BUCKETS)
     """Merge the events of a batch of audit files into the table at ``path``."""
     spark = files.sparkSession
     bucket = F.pmod(F.xxhash64("eventid"), F.lit(buckets)).cast("int")
-    new = f"{path}/new/batch={batch}"
-    file_events(files).withColumn("bucket", bucket).write.mode("overwrite").parquet(new)
-    added = spark.read.parquet(new)
+    written_at = time.time_ns()
+    new, data = [f"{part}/batch={batch}/written_at={written_at}" for part in ("new", "data")]
+    file_events(files).withColumn("bucket", bucket).write.parquet(f"{path}/{new}")
+    added = spark.read.parquet(f"{path}/{new}")
     touched = {r[0] for r in added.select("bucket").distinct().collect()}
     if not touched:
         return
     known = _version(spark, path, batch)
     stored = _read(spark, path, [f for b, f in known.items() if b in touched])
     merged = _merged(stored.unionByName(added.drop("bucket"))).withColumn("bucket", bucket)
-    merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/data/batch={batch}")
-    version = known | {b: f"data/batch={batch}/bucket={b}" for b in touched}
-    spark.createDataFrame(sorted(version.items()), "bucket int, folder string").coalesce(1).write.mode("overwrite").parquet(
-        f"{path}/versions/batch={batch}")
+    merged.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{data}")
+    version = known | {b: f"{data}/bucket={b}" for b in touched}
+    spark.createDataFrame(sorted(version.items()), "bucket int, folder string").coalesce(1).write.parquet(
+        f"{path}/versions/batch={batch}/written_at={written_at}")
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ the current state of an hour is its latest log entry.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -65,8 +66,8 @@ def refresh_batch(spark: SparkSession, plan: DataFrame, batch_id: int, readers:
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
-    (out.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(log_path))
+    (out.withColumns({"batch_id": F.lit(batch_id), "written_at": F.lit(time.time_ns())})
+     .write.mode("append").partitionBy("batch_id", "written_at").parquet(log_path))
 
 
 def refresh_stream(spark: SparkSession, notifications: str, readers: Mapping[str, SourceReader], roots: LakeRoots,
@@ -88,7 +89,7 @@ def current_state(spark: SparkSession, log_path: str) -> DataFrame:
     if not FileSystem(spark).exists(log_path):
         return spark.createDataFrame([], _REPORT)
     log = spark.read.parquet(log_path)
-    w = Window.partitionBy("family", *HOUR_COLUMNS).orderBy(F.col("batch_id").desc())
+    w = Window.partitionBy("family", *HOUR_COLUMNS).orderBy(F.desc("batch_id"), F.desc("written_at"))
     return log.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).select(
         "family", *HOUR_COLUMNS, "search_rows", "rollup_groups", "rollup_count")
 

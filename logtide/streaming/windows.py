@@ -4,14 +4,15 @@ Structured Streaming's own window state either drops rows behind the
 watermark or, without a watermark, keeps every window in executor memory
 forever. Here each micro-batch instead aggregates its rows per key and
 window and writes that partial result to a table partition named after
-the batch. Rewriting a batch after a restart replaces its partition, so a
-replayed batch is never counted twice. The complete count of a window is
+the batch and the time of writing. A batch that is repeated after a restart is
+written again, and only its latest partition counts. The complete count of a window is
 the sum of its partials, whatever the order in which rows arrived; alerts
 are read from those sums.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,10 +28,9 @@ def window_partials(rows: DataFrame, key: str, ts: str, minutes: int, measures:
 
 
 def write_partials(batch: DataFrame, batch_id: int, partials_path: str) -> None:
-    """Replace the partition of this batch id in the partials table."""
-    (batch.withColumn("batch_id", F.lit(batch_id))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(partials_path))
+    """Add the partials of this batch; they stand in for those of an earlier try."""
+    (batch.withColumns({"batch_id": F.lit(batch_id), "written_at": F.lit(time.time_ns())})
+     .write.mode("append").partitionBy("batch_id", "written_at").parquet(partials_path))
 
 
 def window_totals(spark: SparkSession, partials_path: str, key: str, measures: Sequence[str]) -> DataFrame:
@@ -41,7 +41,8 @@ def window_totals(spark: SparkSession, partials_path: str, key: str, measures: S
                          + [f"{m} bigint" for m in measures])
         return spark.createDataFrame([], cols)
     partials = spark.read.parquet(partials_path)
-    return partials.groupBy(key, "window_start", "window_end").agg(
+    latest = partials.groupBy("batch_id").agg(F.max("written_at").alias("written_at"))
+    return partials.join(latest, ["batch_id", "written_at"]).groupBy(key, "window_start", "window_end").agg(
         *[F.sum(m).cast("bigint").alias(m) for m in measures])
 
 
