@@ -18,7 +18,7 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     table sizes.
     """
     path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
