@@ -50,7 +50,7 @@ def client_features(rows: DataFrame) -> DataFrame:
         "requestip", "host", "uri", "status", "method", "querystring", ts.alias("ts"), declared.alias("declared"))
     agg = base.groupBy("requestip").agg(
         F.count(F.lit(1)).alias("requests"),
-        F.approx_count_distinct("uri", 0.02).alias("uris"),
+        F.count_distinct("uri").alias("uris"),
         F.count_distinct("host").alias("hosts"),
         F.avg(F.when(F.col("status") >= 400, 1.0).otherwise(0.0)).alias("error_share"),
         F.avg(F.when(F.col("method") == "HEAD", 1.0).otherwise(0.0)).alias("head_share"),

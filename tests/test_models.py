@@ -10,7 +10,7 @@ import sys
 from pyspark.sql import functions as F
 
 from logtide.operators.cdn import traffic_anomalies
-from logtide.operators.models import anomalous_principals, bot_scores, request_forecast
+from logtide.operators.models import anomalous_principals, bot_scores, client_features, request_forecast
 
 
 def test_bot_scores_separate_machines_from_people(spark):
@@ -77,3 +77,12 @@ def test_hour_ranges_ignore_the_machines_time_zone():
     run = subprocess.run([sys.executable, "-c", LOCAL_ZONE], cwd=root, capture_output=True, text=True, timeout=120,
                          env=os.environ | {"TZ": "America/New_York", "PYTHONPATH": root})
     assert "RANGE 2024-02-01T00:00:00+00:00" in run.stdout, run.stderr[-2000:]
+
+
+def test_different_pages_of_a_client_are_counted_exactly(spark):
+    # Made-up requests: one client asks for 5,000 pages once each, another for one page.
+    rows = spark.range(5001).selectExpr(
+        "if(id < 5000, '192.0.2.1', '192.0.2.2') as requestip", "'a.test' as host", "concat('/', id) as uri", "200 as status",
+        "'GET' as method", "'-' as querystring", "'2024-03-01' as date", "'10:00:00' as time", "'Browser' as useragent")
+    found = {r.requestip: r.uri_diversity for r in client_features(rows).collect()}
+    assert found == {"192.0.2.1": 1.0, "192.0.2.2": 1.0}
