@@ -157,3 +157,12 @@ def test_lines_of_white_space_stay(spark):
     table = spark.createDataFrame([(1, text)], "doc_id long, text string")
     kept = line_dedup.drop_repeated_lines(table).first()["text"]
     assert kept == text.removesuffix("\none line of text\r")
+
+
+def test_equal_lines_share_a_signature_row(spark):
+    short, long, same = "a short line", " ".join(f"w{i * i}" for i in range(90)), "tick " * 80  # made up for the test
+    rows = [(i, k, bytearray(x.encode())) for i, (k, x) in enumerate([(0, short), (1, long), (0, short), (2, same), (1, long), (0, short)])]
+    found = line_dedup.signatures(spark.createDataFrame(rows, "id long, kind int, line binary").repartition(3), "kind")
+    assert sorted((r.kind, r.id, r.copies) for r in found.collect()) == [(0, 0, 3), (1, 1, 2), (2, 3, 1)]
+    alone = {r.id: r for r in line_dedup.signatures(spark.createDataFrame(rows, "id long, kind int, line binary")).collect()}
+    assert all((alone[r.id]["keys"], alone[r.id].sketch) == (r["keys"], r.sketch) for r in found.collect())
