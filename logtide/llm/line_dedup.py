@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtide.llm.links import LANES, similar_groups
-from logtide.llm.work import materialize, small
+from logtide.llm.work import finish, materialize, small
 
 SHINGLE = 6
 SIMILARITY = 0.8
@@ -95,7 +95,7 @@ def _classes(numbered: DataFrame) -> DataFrame:
         F.monotonically_increasing_id().alias("id"), "row_id", "doc_id", "line_no", F.when(filled, F.xxhash64("line")).alias("digest"),
         F.xxhash64(F.lit(1), "line").alias("more"), F.col("line").cast("binary").alias("line")), "lines-placed")
     signed = materialize(signatures(placed.where("digest is not null"), "digest", "more"), "lines-signed")
-    groups = materialize(_groups(placed, signed), "lines-groups")
+    groups = finish(lambda: _groups(placed, signed), "lines-groups")
     merged = (signed.select("id", "digest", "more", "copies").join(small(groups), "id", "left")
               .where("copies > 1 or `group` is not null"))
     merged = materialize(merged.select("digest", "more", F.coalesce("group", "id").alias("group")), "lines-merged")

@@ -12,21 +12,55 @@ them, sketches rule out those far from similar before any text is fetched.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from logtide.llm.work import materialize, small
+from logtide.llm.work import finish, materialize, small
 
 LANES = 16
 PAIRS_PER_ITEM = 4
 PICKS, CLOSEST = 8, 3
 LEAST_FOUND = 0.01
-
-
-def _state(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+# So many links a task merges at a time.
+HELD_LINKS = 1 << 20
+
+
+def merge_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that connect the same nodes: from each one to the smallest of its group."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    x, y = ends[:len(a)], ends[len(a):]
+    least = np.arange(len(nodes))
+    while len(open_ := np.flatnonzero(least[x] != least[y])):
+        x, y = least[x[open_]], least[y[open_]]
+        np.minimum.at(least, np.maximum(x, y), np.minimum(x, y))
+        while (least != (further := least[least])).any():
+            least = further
+    moved = np.flatnonzero(least != np.arange(len(nodes)))
+    return nodes[moved], nodes[least[moved]]
+
+
+def _merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Merge the links of a partition, and emit them whenever many are held."""
+    waiting, held = [], 0
+    for links in batches:
+        waiting.append((links["a"].to_numpy(), links["b"].to_numpy()))
+        held += len(links)
+        if held >= HELD_LINKS:
+            yield pd.DataFrame(dict(zip("ab", merge_links(*map(np.concatenate, zip(*waiting))))))
+            waiting, held = [], 0
+    if waiting:
+        yield pd.DataFrame(dict(zip("ab", merge_links(*map(np.concatenate, zip(*waiting))))))
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node either has one link, to a smaller node, or is the smallest of its group."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.count("*").alias("n")).where("up > 0 and n > 1").isEmpty()
 
 
 def _stars(edges: DataFrame, larger: bool) -> DataFrame:
@@ -47,17 +81,14 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
 def connected_groups(edges: DataFrame) -> DataFrame:
     """``id, group`` for every node of ``edges`` (``a``, ``b``); a group is named by its smallest node.
 
-    Distributed union-find by alternating star contractions: links move to ever
-    smaller neighbours until each group is a star around its smallest node.
+    Distributed union-find: tasks merge the links they hold, and then alternating star
+    contractions move links to ever smaller neighbours until each group is a star
+    around its smallest node.
     """
-    edges = materialize(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-                        .distinct(), "groups-links")
-    state = _state(edges)
-    while state[0]:
+    edges = edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = materialize(edges.mapInPandas(_merge, edges.schema), "groups-links")
+    while not _are_stars(edges):
         edges = _stars(_stars(edges, larger=True), larger=False)
-        if (now := _state(edges)) == state:
-            break
-        state = now
     return edges.select(F.col("a").alias("id"), F.col("b").alias("group")).unionByName(
         edges.select(F.col("b").alias("id"), F.col("b").alias("group")).distinct())
 
@@ -70,16 +101,14 @@ def differing(lanes: int, other: str = "other_sketch") -> str:
     return " + ".join(count(i) for i in range(-(-lanes // LANES)))
 
 
-def _unsettled(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> tuple[DataFrame, int, int]:
-    """``key, id, group, sketch`` where a bucket still spans several groups; the number of such rows and of their pairs."""
+def _unsettled(shared: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``key, id, group, sketch, pairs`` where a bucket still spans several groups; ``pairs`` is the row's part of their pairs."""
     placed = shared.join(small(groups), "id", "left").withColumn("group", F.coalesce("group", "id"))
     placed = materialize(placed, "similar-placed")
     each = placed.groupBy("key", "group").agg(F.count("*").cast("double").alias("n"))
     spans = materialize(each.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.expr("n * n")).alias("same"), F.count("*").alias("groups"))
-                        .where("groups > 1").select("key", "n", F.expr("(n * n - same) / 2").alias("pairs")), "similar-open")
-    rows, pairs = spans.agg(F.sum("n"), F.sum("pairs")).first()
-    rest = placed.join(small(spans.select("key")), "key")
-    return materialize(rest.join(sketches, "id").select("key", "id", "group", "sketch"), "similar-rest"), rows or 0, pairs or 0
+                        .where("groups > 1").select("key", F.expr("(n * n - same) / 2 / n").alias("pairs")), "similar-open")
+    return placed.join(small(spans), "key").join(sketches, "id").select("key", "id", "group", "sketch", "pairs")
 
 
 def _picked(rest: DataFrame, turn: int, lanes: int, most: int) -> DataFrame:
@@ -110,24 +139,28 @@ def similar_groups(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame],
     shared = materialize(buckets.select("key", "id").join(small(first), "key"), "similar-shared")
     tried = materialize(shared.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b")).distinct(),
                         "similar-tried")
-    links = materialize(verify(tried), "similar-links")
-    groups = materialize(connected_groups(links), "similar-groups")
+    links = finish(lambda: verify(tried), "similar-links")
+    groups = finish(lambda: connected_groups(links), "similar-groups")
     shared, turn, found = shared.select("key", "id"), 0, None
     while True:
-        rest, rows, pairs = _unsettled(shared, groups, sketches)
+        rest = finish(lambda: _unsettled(shared, groups, sketches), "similar-rest")
+        rows, pairs = rest.agg(F.count("*"), F.sum("pairs")).first()
         if not rows:
             return groups
+        # Groups only grow, so a bucket that lies in one group stays settled.
+        shared = rest.select("key", "id")
         if settle := pairs <= PAIRS_PER_ITEM * rows or found is not None and found < LEAST_FOUND * rows:
             other = rest.select("key", *[F.col(c).alias(f"other_{c}") for c in ("id", "group", "sketch")])
             close = rest.join(other, "key").where(F.expr(f"`group` > other_group and {differing(lanes)} <= {most}"))
             again = close.select(F.greatest("id", "other_id").alias("a"), F.least("id", "other_id").alias("b")).distinct()
         else:
             again = _picked(rest, turn, lanes, most)
-        more = materialize(verify(materialize(again, "similar-tried")), "similar-links")
+        again = materialize(again, "similar-tried")
+        more = finish(lambda: verify(again), "similar-links")
         found = more.count()
         if found:
             known = groups.where("id != `group`").select(F.col("id").alias("a"), F.col("group").alias("b"))
-            groups = materialize(connected_groups(known.unionByName(more)), "similar-groups")
+            groups = finish(lambda: connected_groups(known.unionByName(more)), "similar-groups")
         if settle:
             return groups
         turn += 1

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from logtide.llm.links import similar_groups
 from logtide.llm.shingles import counted, mix, text_shingles
-from logtide.llm.work import materialize, small, small_batches
+from logtide.llm.work import finish, materialize, small, small_batches
 
 SIMILARITY = 0.8
 BANDS, ROWS = 21, 6
@@ -87,11 +87,23 @@ def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             "sketch": list(sketch.view(np.int64))})
 
 
+def _shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The different shingles of each text in ascending order, 40 bits each, above the 24 bits of their counts."""
+    for rows in batches:
+        text, shingle, count = counted(*text_shingles(rows["text"].tolist()))
+        packed = (shingle << np.uint64(24)) | np.minimum(count, (1 << 24) - 1).astype(np.uint64)
+        parts = np.split(packed, np.searchsorted(text, np.arange(1, len(rows))))
+        yield pd.DataFrame({"row_id": rows["row_id"], "shingles": [p.tobytes() for p in parts]})
+
+
 def _overlap(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Keep the pairs whose texts' multisets of shingles overlap enough."""
     for rows in batches:
         n = len(rows)
-        text, shingle, count = counted(*text_shingles(rows["text_a"].tolist() + rows["text_b"].tolist()))
+        texts = rows["shingles_a"].tolist() + rows["shingles_b"].tolist()
+        packed = np.frombuffer(b"".join(texts), np.uint64)
+        text = np.repeat(np.arange(2 * n), [len(t) // 8 for t in texts])
+        shingle, count = packed >> np.uint64(24), (packed & np.uint64((1 << 24) - 1)).astype(np.int64)
         totals = np.bincount(text, count, 2 * n)
         # Sort both texts of a pair side by side: a shared shingle lies next to its twin.
         order = np.argsort(((text % n).astype(np.uint64) << np.uint64(40)) | shingle, kind="stable")
@@ -117,13 +129,16 @@ def _groups(numbered: DataFrame) -> DataFrame:
     def verify(pairs: DataFrame) -> DataFrame:
         ids = pairs.select(F.explode(F.array("a", "b")).alias("row_id")).distinct()
         ids = materialize(ids, "near-ids")
-        found = materialize(texts.join(small(ids), "row_id").select("row_id", "text"), "near-texts")
-        both = (pairs.join(found.toDF("a", "text_a"), "a").join(found.toDF("b", "text_b"), "b")
-                .select("a", "b", "text_a", "text_b"))
+        # A text may be in many pairs: its shingles are made once.
+        found = materialize(texts.join(small(ids), "row_id").select("row_id", "text").mapInPandas(
+            _shingled, "row_id long, shingles binary"), "near-shingles")
+        both = (pairs.join(found.toDF("a", "shingles_a"), "a").join(found.toDF("b", "shingles_b"), "b")
+                .select("a", "b", "shingles_a", "shingles_b"))
         return both.mapInPandas(_overlap, "a long, b long")
 
     buckets = different.where("size > 0").select(F.explode("keys").alias("key"), "id")
-    groups = similar_groups(buckets, verify, different.select("id", "sketch"), BANDS * ROWS, MOST_DIFFERENT)
+    groups = finish(lambda: similar_groups(buckets, verify, different.select("id", "sketch"), BANDS * ROWS, MOST_DIFFERENT),
+                    "near-groups")
     named = materialize(different.select("id", "content", "size", "first").join(groups, "id", "left").withColumn(
         "group", F.coalesce("group", "id")), "near-named")
     heads = materialize(named.groupBy("group").agg(F.min("first").alias("head")), "near-heads")
