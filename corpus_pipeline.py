@@ -7,11 +7,13 @@ documents with the same columns.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 
 from logtide.llm import language_id, line_dedup, mixing, near_dedup, packing
 from logtide.llm.tokens import default_tokenizer
-from logtide.llm.work import materialize
+from logtide.llm.work import finish
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +51,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, each stage stored and read back by the next."""
+    """Apply all stages to the documents in ``sf_dir``, each stage stored and read back by the next.
+
+    A stage's work tables are removed once its result is stored.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
+        docs = finish(functools.partial(stage, spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
     return docs
