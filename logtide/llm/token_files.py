@@ -63,33 +63,38 @@ def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         # Equally frequent pairs in no particular order: neighbours would block each other.
         often = often[np.lexsort((_slot(ordered[start[often]]), -uses[often]))][:room]
         chosen = ordered[start[often]]
-        # A table from pair to rank; of pairs that meet in a slot the most frequent stays.
-        rank = np.full(1 << _TABLE_BITS, len(chosen), np.int32)
-        rank[_slot(chosen[::-1])] = np.arange(len(chosen) - 1, -1, -1, dtype=np.int32)
-        chosen = np.append(chosen, np.uint32(0))
-        found = rank[_slot(pairs)]
-        found[chosen[found] != pairs] = len(chosen)
+        # Tables from slot to pair and rank; of pairs that meet in a slot the most frequent stays.
+        slots = _slot(chosen[::-1])
+        pair = np.zeros(1 << _TABLE_BITS, np.uint32)
+        pair[0] = 1  # lies in another slot, as 0 does for all other empty slots
+        pair[slots] = chosen[::-1]
+        rank = np.zeros(1 << _TABLE_BITS, np.int32)
+        rank[slots] = np.arange(len(chosen) - 1, -1, -1, dtype=np.int32)
+        slots = _slot(pairs)
+        hits = np.flatnonzero(pair.take(slots) == pairs)
+        kind = rank[slots[hits]]
+        found = np.full(len(pairs) + 2, len(chosen), np.int32)  # with an edge on both sides
+        found[hits + 1] = kind
         # Runs of equal pairs; a run leaves the symbols at its ends to neighbours that are more frequent.
-        start = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
-        kind, stop = found[start], np.append(start[1:], len(found))
-        some = np.flatnonzero(kind < len(chosen) - 1)
-        edge = np.int32([len(chosen)])
-        start = start[some] + (np.concatenate((edge, kind[:-1]))[some] < kind[some])
-        stop = stop[some] - (np.concatenate((kind[1:], edge))[some] < kind[some])
+        first = np.flatnonzero(found[hits] != kind)
+        start, stop, kind = hits[first], hits[np.append(first[1:], len(hits)) - 1] + 1, kind[first]
+        start = start + (found[start] < kind)
+        stop = stop - (found[stop + 1] < kind)
         uses = np.maximum(stop - start + 1, 0) // 2
         at = np.repeat(start - 2 * (np.cumsum(uses) - uses), uses) + 2 * np.arange(uses.sum())
-        used, new = np.unique(found[at], return_inverse=True)
+        kind = np.repeat(kind, uses)
+        is_used = np.bincount(kind, minlength=len(chosen)) > 0
+        used, new = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[kind]
         sequence[at] = base + len(rules) + new
         rules = np.concatenate((rules, np.stack((chosen[used] >> np.uint32(16), chosen[used] & np.uint32(0xFFFF)), 1)))
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False
-        sequence = sequence[keep]
+        sequence = sequence.take(np.flatnonzero(keep))
     return sequence, rules, base
 
 
-def expand(sequence: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
-    """Undo the replacements, the newest rules first."""
-    sequence = sequence.astype(np.uint32)
+def _unfold(sequence: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
+    """Replace symbols by the two of their rules until only ids are left."""
     while len(at := np.flatnonzero(sequence >= base)):
         size = np.ones(len(sequence), np.int64)
         size[at] = 2
@@ -102,6 +107,18 @@ def expand(sequence: np.ndarray, rules: np.ndarray, base: int) -> np.ndarray:
     return sequence
 
 
+def expand(sequence: np.ndarray, rules: np.ndarray, base: int, lengths: np.ndarray | None = None) -> np.ndarray:
+    """Undo the replacements; ``lengths`` are the numbers of ids that the rules stand for, if known."""
+    if len(sequence) <= base + len(rules):
+        return _unfold(sequence.astype(np.uint32), rules, base)
+    # Every symbol is unfolded once, and then copied to all its places.
+    ids = _unfold(np.arange(base + len(rules), dtype=np.uint32), rules, base)
+    size = np.concatenate((np.ones(base, np.int64), _lengths(rules, base) if lengths is None else lengths))
+    begin = np.cumsum(size) - size
+    size, begin = size[sequence], begin[sequence]
+    return ids.take(np.repeat(begin - (np.cumsum(size) - size), size) + np.arange(size.sum()))
+
+
 def _lengths(rules: np.ndarray, base: int) -> np.ndarray:
     """The number of ids that each rule stands for."""
     lengths = np.ones(base + len(rules), np.int64)
@@ -127,14 +144,14 @@ def read_shard(shard: bytes, start: int = 0, count: int | None = None) -> np.nda
     lengths = np.frombuffer(shard, "<u4", n_rules, at + 4 * n_rules)
     sequence = np.frombuffer(shard, "<u2", n, at + 8 * n_rules)
     if start == 0 and count is None:
-        return expand(sequence, rules, base)
+        return expand(sequence, rules, base, lengths)
     size = np.ones(n, np.int64)
     size[sequence >= base] = lengths[sequence[sequence >= base] - base]
     ends = np.cumsum(size)
     stop = (ends[-1] if n else 0) if count is None else start + count
     first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
     skipped = ends[first - 1] if first else 0
-    return expand(sequence[first:last], rules, base)[start - skipped:stop - skipped]
+    return expand(sequence[first:last], rules, base, lengths)[start - skipped:stop - skipped]
 
 
 def _collect(path: str, end_id: int, shard_tokens: int):

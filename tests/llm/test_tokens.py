@@ -83,6 +83,15 @@ def test_runs_and_deep_repeats_shrink_fully():
     assert len(token_files.write_shard(np.full(30_000, 7, np.uint32))) < 300
 
 
+def test_a_whole_shard_unfolds_each_symbol_only_once(monkeypatch):
+    data = np.random.default_rng(4).integers(0, 9, 30_000).astype(np.uint32)
+    shard, unfold, seen = token_files.write_shard(data), token_files._unfold, []
+    monkeypatch.setattr(token_files, "_unfold", lambda symbols, *rest: seen.append(len(symbols)) or unfold(symbols, *rest))
+    assert np.array_equal(token_files.read_shard(shard), data)
+    base, rules = token_files._HEAD.unpack_from(shard)[3:5]
+    assert seen == [base + rules]
+
+
 def test_packing_places_every_token_once(spark, texts, expected):
     for shares in (None, {"s0": 5, "s1": 1}):
         rows = packing.pack_documents(table(spark, texts), default_tokenizer(), shares, length=128, window=8).collect()
