@@ -44,25 +44,27 @@ def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
     Each round counts all adjacent pairs and replaces the most frequent ones, a more
     frequent pair before an overlapping rarer one, and every second one in a run of equal
     pairs. Rounds end when no pair is frequent or the symbols run out, which the first ``ROUNDS`` share.
+    A pair that was not frequent never becomes so; later rounds only count the others and those with new symbols.
     """
     base = int(ids.max()) + 1 if len(ids) else 0
     if base > SYMBOLS:
         raise ValueError(f"token id {base - 1} does not fit a shard, whose symbols have 16 bits")
     sequence, rules = ids.astype(np.uint32), np.zeros((0, 2), np.uint32)
+    live = np.arange(len(sequence) - 1)  # places of the pairs to count
     for turn in itertools.count():
         room = -(-(SYMBOLS - base - len(rules)) // max(ROUNDS - turn, 1))
-        if len(sequence) < 2 or room < 1:
+        if room < 1:
             break
-        pairs = (sequence[:-1] << np.uint32(16)) | sequence[1:]
+        pairs = (sequence.take(live) << np.uint32(16)) | sequence.take(live + 1)
         ordered = np.sort(pairs)
-        start = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1])))
-        uses = np.diff(np.append(start, len(ordered)))
-        often = np.flatnonzero(uses >= LEAST_USES)
+        # A frequent pair is one that the same pair follows so many places later.
+        often = ordered[:1 - LEAST_USES][ordered[LEAST_USES - 1:] == ordered[:1 - LEAST_USES]]
         if not len(often):
             break
+        start = np.flatnonzero(np.concatenate(([True], often[1:] != often[:-1])))
+        uses, often = np.diff(np.append(start, len(often))), often[start]
         # Equally frequent pairs in no particular order: neighbours would block each other.
-        often = often[np.lexsort((_slot(ordered[start[often]]), -uses[often]))][:room]
-        chosen = ordered[start[often]]
+        chosen = often[np.lexsort((_slot(often), -uses))][:room]
         # Tables from slot to pair and rank; of pairs that meet in a slot the most frequent stays.
         slots = _slot(chosen[::-1])
         pair = np.zeros(1 << _TABLE_BITS, np.uint32)
@@ -72,8 +74,8 @@ def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         rank[slots] = np.arange(len(chosen) - 1, -1, -1, dtype=np.int32)
         slots = _slot(pairs)
         hits = np.flatnonzero(pair.take(slots) == pairs)
-        kind = rank[slots[hits]]
-        found = np.full(len(pairs) + 2, len(chosen), np.int32)  # with an edge on both sides
+        kind, hits = rank.take(slots.take(hits)), live.take(hits)
+        found = np.full(len(sequence) + 1, len(chosen), np.int32)  # with an edge on both sides
         found[hits + 1] = kind
         # Runs of equal pairs; a run leaves the symbols at its ends to neighbours that are more frequent.
         first = np.flatnonzero(found[hits] != kind)
@@ -87,9 +89,14 @@ def replace_pairs(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
         used, new = np.flatnonzero(is_used), (np.cumsum(is_used) - 1)[kind]
         sequence[at] = base + len(rules) + new
         rules = np.concatenate((rules, np.stack((chosen[used] >> np.uint32(16), chosen[used] & np.uint32(0xFFFF)), 1)))
+        frequent = np.zeros(1 << _TABLE_BITS, bool)
+        frequent[_slot(often)] = True
+        count = np.zeros(len(sequence), bool)
+        count[live[frequent.take(slots)]] = True
+        count[at] = count[np.maximum(at - 1, 0)] = True
         keep = np.ones(len(sequence), bool)
         keep[at + 1] = False
-        sequence = sequence.take(np.flatnonzero(keep))
+        sequence, live = sequence[keep], np.flatnonzero(count[keep][:-1])
     return sequence, rules, base
 
 

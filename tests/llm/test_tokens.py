@@ -83,6 +83,17 @@ def test_runs_and_deep_repeats_shrink_fully():
     assert len(token_files.write_shard(np.full(30_000, 7, np.uint32))) < 300
 
 
+def test_later_rounds_count_only_pairs_that_can_be_frequent(monkeypatch):
+    rng = np.random.default_rng(4)
+    data = rng.integers(0, 50_000, 40_000).astype(np.uint32)
+    data[:4000] = np.tile(np.arange(40), 100)
+    sort, sizes = np.sort, []
+    monkeypatch.setattr(np, "sort", lambda x: sizes.append(len(x)) or sort(x))
+    sequence, rules, base = token_files.replace_pairs(data)
+    assert np.array_equal(token_files.expand(sequence, rules, base), data)
+    assert len(sizes) > 3 and max(sizes[1:]) < sizes[0] / 5
+
+
 def test_a_whole_shard_unfolds_each_symbol_only_once(monkeypatch):
     data = np.random.default_rng(4).integers(0, 9, 30_000).astype(np.uint32)
     shard, unfold, seen = token_files.write_shard(data), token_files._unfold, []
