@@ -123,6 +123,15 @@ def test_lines_keep_one_of_each_group(spark):
     assert all(cleaned[i].text == "\n".join(kept[i]) for i, t in enumerate(texts) if t is not None)
 
 
+def test_lines_need_no_python_on_executors(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("line classes are built-in expressions only")
+    documents = table(spark, ["\n".join(f"the same line of some length but for its end {i}" for i in range(n, n + 5)) for n in range(0, 20, 5)])
+    monkeypatch.setattr(type(documents), "mapInPandas", refuse)
+    found = line_dedup.line_classes(documents).collect()
+    assert len(found) == 20 and {(r.keep_doc_id, r.keep_line_no) for r in found} == {(0, 0)}
+
+
 def test_lines_near_the_limit_share_a_key(spark):
     rng = random.Random(14)
     letters = "abcdefghijklmnopqrstuvwxyz "

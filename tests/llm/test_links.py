@@ -32,6 +32,14 @@ def test_groups_equal_brute_force(spark, monkeypatch, held):
     assert sorted(map(tuple, got.collect())) == sorted(brute_groups(pairs).items())
 
 
+def test_groups_without_python_equal_brute_force(spark):
+    rng = random.Random(6)
+    pairs = [(i, i + 1) for i in range(20)] + [(rng.randrange(100, 140), rng.randrange(100, 140)) for _ in range(25)]
+    pairs = [(a, b) for a, b in pairs if a != b]
+    edges = spark.createDataFrame(pairs, "a long, b long").repartition(3)
+    assert sorted(map(tuple, links.connected_groups(edges, python=False).collect())) == sorted(brute_groups(pairs).items())
+
+
 def test_a_chain_is_merged_by_the_tasks_that_hold_it(spark, monkeypatch):
     stored = []
     monkeypatch.setattr(links, "materialize", lambda df, purpose: stored.append(purpose) or work.materialize(df, purpose))
